@@ -82,7 +82,7 @@ def parse_pageviews(lines: DataFrame) -> DataFrame:
                       piece(p, 1).alias("page_title"),
                       piece(p, 2).alias("page_hits_text"),
                       piece(p, 3).alias("page_size_text")))
-    return parsed.dropDuplicates(["line_id"])
+    return parsed.distinct()
 
 
 def cast_pageviews(parsed: DataFrame) -> DataFrame:
@@ -102,14 +102,18 @@ def valid_records(lines: DataFrame) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per ``line_id``."""
-    return records.dropDuplicates(["line_id"])
+    """One row per ``line_id``.
+
+    Copies are identical rows, so a plain ``distinct`` removes them: it groups
+    on the row itself (a hash aggregate, no per-column buffers), and filters
+    written after it still reach below it."""
+    return records.distinct()
 
 
 def pageview_quarantine(lines: DataFrame) -> DataFrame:
     """Every invalid line once, with the first reason it fails."""
     bad = classify_lines(lines).where(F.col("reason").isNotNull())
-    return bad.select("line_id", "source_file", "line", "reason").dropDuplicates(["line_id"])
+    return bad.select("line_id", "source_file", "line", "reason").distinct()
 
 
 def malformed_line_counts(quarantine: DataFrame, lines: DataFrame) -> DataFrame:
@@ -128,15 +132,13 @@ def dedupe_lines(lines: DataFrame, num_partitions: int | None = None) -> DataFra
     so the written table keeps the dump order with a single shuffle."""
     ranged = (lines.repartitionByRange(num_partitions, "line_id") if num_partitions
               else lines.repartitionByRange("line_id"))
-    return (ranged.dropDuplicates(["line_id"])
-            .sortWithinPartitions("line_id")
-            .select("line_id", "source_file", "line"))
+    return (ranged.select("line_id", "source_file", "line").distinct()
+            .sortWithinPartitions("line_id"))
 
 
 def read_lines_once(lines: DataFrame) -> DataFrame:
     """The dump with each line once and its text untouched, as ``value``."""
-    return lines.dropDuplicates(["line_id"]).select(
-        "line_id", "source_file", F.col("line").alias("value"))
+    return lines.select("line_id", "source_file", F.col("line").alias("value")).distinct()
 
 
 # --------------------------------------------------------------------------
@@ -146,7 +148,7 @@ def read_lines_once(lines: DataFrame) -> DataFrame:
 def _once(records: DataFrame, *columns: str) -> DataFrame:
     """Narrow projection with one row per line (the shuffle carries only the
     listed columns)."""
-    return records.select("line_id", *columns).dropDuplicates(["line_id"])
+    return records.select("line_id", *columns).distinct()
 
 
 def rows_at_max(df: DataFrame, value: Column | str) -> DataFrame:
@@ -301,7 +303,7 @@ def first_records(records: DataFrame, n: int = 15) -> DataFrame:
     head = (records.withColumn("_r", F.dense_rank().over(w))
             .where(F.col("_r") <= n)
             .drop("_r"))
-    return head.dropDuplicates(["line_id"]).select(*RECORD_COLUMNS)
+    return head.select(*RECORD_COLUMNS).distinct()
 
 
 def largest_pages(records: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def title_terms(records: DataFrame, form: str = "unicode") -> DataFrame:
 
     Titles are deduplicated by line before exploding, on a narrow projection."""
     titles = records.select("line_id", "page_title", F.lit(None).cast("bigint").alias("page_hits"))
-    titles = titles.dropDuplicates(["line_id"])
+    titles = titles.distinct()
     return _exploded(titles, form).select("line_id", "term_index", "term")
 
 

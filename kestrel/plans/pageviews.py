@@ -48,7 +48,7 @@ def write_pageview_tables(raw_lines: DataFrame, output: str) -> None:
         "reason",
         F.when(is_record, F.lit("record")).otherwise(F.lit("quarantine")).alias("status"),
     )
-    (out.dropDuplicates(["line_id"])
+    (out.distinct()
      .write.mode("overwrite").partitionBy("status").parquet(output))
 
 
