@@ -6,7 +6,10 @@ DataFrames alike.
 """
 
 from kestrel.functions.text import (
+    BIGINT_DIGITS,
+    INT_TEXT,
     ascii_term,
+    digits_at_most,
     double_text,
     piece,
     pieces,
@@ -17,7 +20,10 @@ from kestrel.functions.text import (
 )
 
 __all__ = [
+    "BIGINT_DIGITS",
+    "INT_TEXT",
     "ascii_term",
+    "digits_at_most",
     "double_text",
     "piece",
     "pieces",

@@ -18,6 +18,30 @@ ANY_UNSIGNED_DIGITS = r"^[0-9]+\z"           # match ids
 SIGNED_DIGITS = r"^-?[0-9]+\z"               # integer statistics and values
 DECIMAL_DIGITS = r"^[0-9]+(\.[0-9]+)?\z"     # champion levels such as 7.0
 
+
+
+def digits_at_most(bound: int) -> str:
+    """Regular expression (no anchors) for 1 up to ``len(str(bound))`` ASCII
+    digits whose value is at most ``bound``.
+
+    Shorter strings always fit; a string of the full length fits when it is
+    lexicographically at most the bound, so the pattern is built from the
+    bound's digits: for each position, the bound's prefix, then a smaller
+    digit, then any digits."""
+    text = str(bound)
+    n = len(text)
+    smaller = [f"{text[:i]}[0-{int(text[i]) - 1}][0-9]{{{n - i - 1}}}"
+               for i in range(n) if text[i] != "0"]
+    return "(?:[0-9]{1,%d}|%s|%s)" % (n - 1, "|".join(smaller), text)
+
+
+# 1 to 19 digits that fit in a signed 64-bit integer.
+BIGINT_DIGITS = digits_at_most(2**63 - 1)
+
+# An optional minus sign and digits (leading zeros allowed) within the range of
+# a signed 32-bit integer.
+INT_TEXT = rf"(?:0*{digits_at_most(2**31 - 1)}|-0*{digits_at_most(2**31)})"
+
 # Characters removed from title terms: anything but a Unicode letter or number,
 # or, in the ASCII form, anything but an ASCII letter, digit or underscore.
 NON_UNICODE_WORD = r"[^\p{L}\p{N}]"

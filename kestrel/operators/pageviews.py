@@ -28,7 +28,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions import piece, pieces, strict_bigint
+from kestrel.functions import BIGINT_DIGITS, piece, strict_bigint
 from kestrel.schemas import RECORD_COLUMNS
 
 # Quarantine reasons, in the order they are tested.
@@ -43,45 +43,58 @@ NOTEBOOK_MEAN_SIZE = 132239.56957446598
 # Parsing and validation
 # --------------------------------------------------------------------------
 
-def _split(lines: DataFrame) -> DataFrame:
-    return lines.select("line_id", "source_file", "line",
-                        pieces("line", " ").alias("_pieces"))
+# A valid line: project and title (any text without a space, possibly empty),
+# then hits and size as 1 to 19 digits that fit in bigint, then the end of the
+# line or a space before ignored extra fields. Matching this one pattern is the
+# whole validity test, so valid lines are split once and cast without checks.
+VALID_LINE = rf"^[^ ]* [^ ]* {BIGINT_DIGITS} {BIGINT_DIGITS}(?: |\z)"
+
+
+def _pieces(line: str = "line") -> Column:
+    """Split at single spaces; a fifth piece holds the ignored remainder."""
+    return F.split(F.col(line), " ", 5)
+
+
+def _typed_fields(p: Column, valid: Column | None = None) -> list[Column]:
+    """Record fields from the pieces; with ``valid``, null unless it holds."""
+    fields = {"project_code": piece(p, 0), "page_title": piece(p, 1),
+              "page_hits": piece(p, 2).cast("bigint"), "page_size": piece(p, 3).cast("bigint")}
+    if valid is None:
+        return [c.alias(name) for name, c in fields.items()]
+    return [F.when(valid, c).alias(name) for name, c in fields.items()]
+
+
+def _failure(p: Column) -> Column:
+    """First failing rule of an invalid line (evaluated only for those)."""
+    return (F.when(F.col("line") == "", F.lit("empty"))
+            .when(F.size(p) < 4, F.lit("too_few_fields"))
+            .when(strict_bigint(piece(p, 2)).isNull(), F.lit("bad_hits"))
+            .otherwise(F.lit("bad_size")))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every stored line with its typed fields and ``reason``: null for a
-    valid record, else the first failing rule of :data:`LINE_REASONS`.
-    Copies are kept."""
-    split = _split(lines)
-    p = F.col("_pieces")
-    hits = strict_bigint(piece(p, 2))
-    size = strict_bigint(piece(p, 3))
-    typed = split.select(
-        "line_id", "source_file", "line",
-        piece(p, 0).alias("project_code"),
-        piece(p, 1).alias("page_title"),
-        hits.alias("page_hits"),
-        size.alias("page_size"),
-        F.size(p).alias("_n"),
-    )
-    reason = (F.when(F.col("line") == "", F.lit("empty"))
-              .when(F.col("_n") < 4, F.lit("too_few_fields"))
-              .when(F.col("page_hits").isNull(), F.lit("bad_hits"))
-              .when(F.col("page_size").isNull(), F.lit("bad_size")))
-    return typed.withColumn("reason", reason).drop("_n")
+    """Every stored line with its typed fields (null unless valid) and
+    ``reason``: null for a valid record, else the first failing rule of
+    :data:`LINE_REASONS`. Copies are kept."""
+    flagged = lines.select("line_id", "source_file", "line",
+                           F.col("line").rlike(VALID_LINE).alias("_valid"),
+                           _pieces().alias("_p"))
+    valid, p = F.col("_valid"), F.col("_p")
+    return flagged.select("line_id", "source_file", "line", *_typed_fields(p, valid),
+                          F.when(~valid, _failure(p)).alias("reason"))
 
 
 def parse_pageviews(lines: DataFrame) -> DataFrame:
     """First four space-separated pieces of every line that has at least
     four, verbatim and untyped; one row per ``line_id``."""
-    p = F.col("_pieces")
-    parsed = (_split(lines)
-              .where(F.size(p) >= 4)
+    p = _pieces()
+    parsed = (lines.where(F.size(p) >= 4)
+              .select("line_id", p.alias("_p"))
               .select("line_id",
-                      piece(p, 0).alias("project_code"),
-                      piece(p, 1).alias("page_title"),
-                      piece(p, 2).alias("page_hits_text"),
-                      piece(p, 3).alias("page_size_text")))
+                      piece("_p", 0).alias("project_code"),
+                      piece("_p", 1).alias("page_title"),
+                      piece("_p", 2).alias("page_hits_text"),
+                      piece("_p", 3).alias("page_size_text")))
     return parsed.distinct()
 
 
@@ -97,8 +110,13 @@ def cast_pageviews(parsed: DataFrame) -> DataFrame:
 
 def valid_records(lines: DataFrame) -> DataFrame:
     """Typed rows of the valid lines. Copies of a line are kept; the
-    record operators below remove them."""
-    return classify_lines(lines).where(F.col("reason").isNull()).select(*RECORD_COLUMNS)
+    record operators below remove them.
+
+    The validity test is one regular expression over the line, evaluated
+    before the single split, so the filter that reaches the scan does not
+    repeat the split."""
+    ok = lines.where(F.col("line").rlike(VALID_LINE)).select("line_id", _pieces().alias("_p"))
+    return ok.select("line_id", *_typed_fields(F.col("_p")))
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -112,8 +130,9 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 def pageview_quarantine(lines: DataFrame) -> DataFrame:
     """Every invalid line once, with the first reason it fails."""
-    bad = classify_lines(lines).where(F.col("reason").isNotNull())
-    return bad.select("line_id", "source_file", "line", "reason").distinct()
+    bad = lines.where(~F.col("line").rlike(VALID_LINE))
+    return bad.select("line_id", "source_file", "line",
+                      _failure(_pieces()).alias("reason")).distinct()
 
 
 def malformed_line_counts(quarantine: DataFrame, lines: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators.pageviews import classify_lines
-from kestrel.schemas import PAGEVIEW_LINES, RECORD_COLUMNS
+from kestrel.operators.pageviews import classify_lines, valid_records
+from kestrel.schemas import PAGEVIEW_LINES
 from kestrel.session import work_path
 from kestrel.streaming import runner
 
@@ -27,8 +27,7 @@ def project_totals(lines: DataFrame) -> DataFrame:
     """Running hit total per project. A line id seen before (a chunk read
     twice) is dropped by the state store before it reaches the sums; partial
     sums are taken per task before the state update."""
-    records = (classify_lines(lines).where(F.col("reason").isNull())
-               .select(*RECORD_COLUMNS).dropDuplicates(["line_id"]))
+    records = valid_records(lines).dropDuplicates(["line_id"])
     return records.groupBy("project_code").agg(F.sum("page_hits").alias("total_hits"))
 
 
