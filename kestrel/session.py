@@ -87,3 +87,16 @@ def work_path(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of one Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_source(data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file pattern a file stream reads for one table.
+
+    A table stored as a folder of files is read as that folder. A table
+    stored as one local file is read from its parent folder, restricted to
+    that file name (file streams read folders, not single files)."""
+    path = table_path(data_dir, name)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in path and os.path.isfile(local):
+        return data_dir.rstrip("/"), f"{name}.parquet"
+    return path, None

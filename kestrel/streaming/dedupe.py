@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.schemas import MESSAGE_COLUMNS
-from kestrel.session import work_path
+from kestrel.session import stream_source, work_path
 from kestrel.sources.messages import read_topic_stream
 from kestrel.streaming import runner
 
@@ -29,6 +29,6 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate the stored value topic as a stream into a table and return it."""
     output = work_path(spark, "deduped-messages")
     checkpoint = work_path(spark, "deduped-messages-checkpoint")
-    runner.finish(start_dedupe(spark, data_dir.rstrip("/"), output, checkpoint,
-                               file_glob="keyed_messages.parquet"))
+    source, pattern = stream_source(data_dir, "keyed_messages")
+    runner.finish(start_dedupe(spark, source, output, checkpoint, file_glob=pattern))
     return spark.read.parquet(output)

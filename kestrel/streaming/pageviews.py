@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.pageviews import classify_lines, valid_records
 from kestrel.schemas import PAGEVIEW_LINES
-from kestrel.session import work_path
+from kestrel.session import stream_source, work_path
 from kestrel.streaming import runner
 
-TABLE_FILE = "pageview_lines.parquet"
 
 
 def read_line_stream(spark: SparkSession, source: str, *, file_glob: str | None = None,
@@ -61,6 +60,6 @@ def current_totals(spark: SparkSession, output: str) -> DataFrame:
 def stream_hits_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
     output = work_path(spark, "project-totals")
     checkpoint = work_path(spark, "project-totals-checkpoint")
-    runner.finish(*start_project_totals(spark, data_dir.rstrip("/"), output, checkpoint,
-                                        file_glob=TABLE_FILE))
+    source, pattern = stream_source(data_dir, "pageview_lines")
+    runner.finish(*start_project_totals(spark, source, output, checkpoint, file_glob=pattern))
     return current_totals(spark, output)

@@ -17,11 +17,11 @@ from kestrel.functions import double_text
 from kestrel.operators import matches as mt
 from kestrel.operators import model as ml
 from kestrel.plans.matches import model_path
-from kestrel.session import work_path
+from kestrel.session import stream_source, work_path
 from kestrel.sources.messages import read_topic_stream
 from kestrel.streaming import runner
 
-TOPIC_FILE = "match_messages.parquet"
+TOPIC = "match_messages"
 
 
 def score_stream(messages: DataFrame, model: PipelineModel) -> DataFrame:
@@ -96,9 +96,10 @@ def stream_score_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     folder's export, and return the store's current rows."""
     out = work_path(spark, "scoring")
     checkpoint = work_path(spark, "scoring-checkpoint")
-    runner.finish(*start_scoring(spark, data_dir.rstrip("/"), model_path(spark, data_dir),
+    source, pattern = stream_source(data_dir, TOPIC)
+    runner.finish(*start_scoring(spark, source, model_path(spark, data_dir),
                                  f"{out}/store", f"{out}/quarantine", checkpoint,
-                                 file_glob=TOPIC_FILE))
+                                 file_glob=pattern))
     return current_store(spark, f"{out}/store")
 
 
@@ -107,7 +108,8 @@ def stream_write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     in its text layout; return the rows written."""
     out = work_path(spark, "prediction-writes")
     checkpoint = work_path(spark, "prediction-writes-checkpoint")
-    runner.finish(*start_scoring(spark, data_dir.rstrip("/"), model_path(spark, data_dir),
+    source, pattern = stream_source(data_dir, TOPIC)
+    runner.finish(*start_scoring(spark, source, model_path(spark, data_dir),
                                  f"{out}/store", f"{out}/quarantine", checkpoint,
-                                 file_glob=TOPIC_FILE, as_text=True))
+                                 file_glob=pattern, as_text=True))
     return spark.read.parquet(f"{out}/store")
