@@ -25,15 +25,19 @@ TOPIC = "match_messages"
 
 
 def score_stream(messages: DataFrame, model: PipelineModel) -> DataFrame:
-    """Valid messages as ``msg_id, match_id, blue_win, win_probability``."""
-    snapshots = mt.match_snapshots_from_messages(messages)
+    """Valid messages as ``msg_id, match_id, blue_win, win_probability``.
+
+    A redelivered message (same ``msg_id``) is dropped by the state store
+    before scoring, so every message is written once."""
+    snapshots = mt.match_snapshots_from_messages(messages).dropDuplicates(["msg_id"])
     scored = ml.score(model, mt.match_features(snapshots))
     return scored.select("msg_id", "match_id", "blue_win", "win_probability")
 
 
 def quarantine_stream(messages: DataFrame) -> DataFrame:
     bad = mt.classify_match_messages(messages).where(F.col("reason").isNotNull())
-    return bad.select("msg_id", "msg_key", "payload", "reason", "bad_position")
+    return (bad.select("msg_id", "msg_key", "payload", "reason", "bad_position")
+            .dropDuplicates(["msg_id"]))
 
 
 def as_store_rows(predictions: DataFrame) -> DataFrame:
