@@ -163,11 +163,25 @@ def read_lines_once(lines: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 # Helpers
 # --------------------------------------------------------------------------
+#
+# Every record operator takes ``copies``: True (the default) when the records
+# may repeat a line id, as records parsed straight from the dump do; False for
+# records that are already unique, such as the table written by
+# ``load_pageviews``, which skips every deduplication shuffle.
 
-def _once(records: DataFrame, *columns: str) -> DataFrame:
+def _once(records: DataFrame, *columns: str, copies: bool = True) -> DataFrame:
     """Narrow projection with one row per line (the shuffle carries only the
     listed columns)."""
-    return records.select("line_id", *columns).distinct()
+    rows = records.select("line_id", *columns)
+    return rows.distinct() if copies else rows
+
+
+def _unique(records: DataFrame, copies: bool) -> DataFrame:
+    return distinct_records(records) if copies else records
+
+
+def _lines(records: DataFrame, copies: bool) -> Column:
+    return F.count_distinct("line_id") if copies else F.count("*")
 
 
 def rows_at_max(df: DataFrame, value: Column | str) -> DataFrame:
@@ -194,45 +208,63 @@ def _ranked_top(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
 # Counting and statistics
 # --------------------------------------------------------------------------
 
-def record_count(records: DataFrame) -> DataFrame:
-    return records.agg(F.count_distinct("line_id").alias("records"))
+def record_count(records: DataFrame, copies: bool = True) -> DataFrame:
+    return records.agg(_lines(records, copies).alias("records"))
 
 
-def page_size_stats(records: DataFrame) -> DataFrame:
+def page_size_stats(records: DataFrame, copies: bool = True) -> DataFrame:
     """Minimum, maximum and mean page size (mean as double; all null when
     there are no records)."""
-    sizes = _once(records, "page_size")
+    sizes = _once(records, "page_size", copies=copies)
     return sizes.agg(F.min("page_size").alias("min_size"),
                      F.max("page_size").alias("max_size"),
                      F.avg("page_size").alias("mean_size"))
 
 
-def single_view_share(records: DataFrame) -> DataFrame:
-    hits = _once(records, "page_hits")
+def single_view_share(records: DataFrame, copies: bool = True) -> DataFrame:
+    hits = _once(records, "page_hits", copies=copies)
     return hits.agg(F.try_divide(F.count_if(F.col("page_hits") == 1).cast("double"),
                                  F.count("*")).alias("share"))
 
 
-def title_prefix_count(records: DataFrame, prefix: str = "The") -> DataFrame:
-    """Records whose title starts with ``prefix`` (case-sensitive)."""
+def title_prefix_count(records: DataFrame, prefix: str = "The", copies: bool = True) -> DataFrame:
+    """Records whose title starts with ``prefix`` (case-sensitive). The
+    filter runs first, so only matching lines are deduplicated."""
     hit = records.where(F.col("page_title").startswith(prefix))
-    return hit.agg(F.count_distinct("line_id").alias("prefix_records"))
+    return hit.agg(_lines(hit, copies).alias("prefix_records"))
 
 
 def title_prefix_outside_project(records: DataFrame, prefix: str = "The",
-                                 project: str = "en") -> DataFrame:
+                                 project: str = "en", copies: bool = True) -> DataFrame:
     """Records whose title starts with ``prefix`` and whose project code is
     not exactly ``project``."""
     hit = records.where(F.col("page_title").startswith(prefix)
                         & (F.col("project_code") != project))
-    return hit.agg(F.count_distinct("line_id").alias("outside_records"))
+    return hit.agg(_lines(hit, copies).alias("outside_records"))
+
+
+def scalar_digest(records: DataFrame, prefix: str = "The", project: str = "en",
+                  copies: bool = True) -> DataFrame:
+    """Record count, size statistics, single-view share and the two prefix
+    counts in one aggregation over one deduplicated projection."""
+    rows = _once(records, "project_code", "page_title", "page_hits", "page_size", copies=copies)
+    prefixed = F.col("page_title").startswith(prefix)
+    return rows.agg(
+        F.count("*").alias("records"),
+        F.min("page_size").alias("min_size"),
+        F.max("page_size").alias("max_size"),
+        F.avg("page_size").alias("mean_size"),
+        F.try_divide(F.count_if(F.col("page_hits") == 1).cast("double"), F.count("*")).alias("single_view_share"),
+        F.count_if(prefixed).alias("the_prefix"),
+        F.count_if(prefixed & (F.col("project_code") != project)).alias("the_prefix_outside_en"),
+    )
 
 
-def hits_per_project(records: DataFrame) -> DataFrame:
+def hits_per_project(records: DataFrame, copies: bool = True) -> DataFrame:
     """Total hits per exact project code. Partial sums are taken in every
     task before the exchange, so a project holding a large share of the
     lines does not overload one task."""
-    rows = _once(records, "project_code", "page_hits")
+    rows = _once(records, "project_code", "page_hits", copies=copies)
     return rows.groupBy("project_code").agg(F.sum("page_hits").alias("total_hits"))
 
 
@@ -241,22 +273,22 @@ def top_projects(project_hits: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("rank", "project_code", "total_hits")
 
 
-def top_pages_by_hits(records: DataFrame, k: int = 10) -> DataFrame:
+def top_pages_by_hits(records: DataFrame, k: int = 10, copies: bool = True) -> DataFrame:
     """The ``k`` (project, title) pages with the most hits."""
-    rows = _once(records, "project_code", "page_title", "page_hits")
+    rows = _once(records, "project_code", "page_title", "page_hits", copies=copies)
     pages = rows.groupBy("project_code", "page_title").agg(F.sum("page_hits").alias("total_hits"))
     ranked = _ranked_top(pages, k, [F.desc("total_hits"), F.asc("project_code"),
                                     F.asc("page_title")])
     return ranked.select("rank", "project_code", "page_title", "total_hits")
 
 
-def top_titles_per_project(records: DataFrame, k: int = 3) -> DataFrame:
+def top_titles_per_project(records: DataFrame, k: int = 3, copies: bool = True) -> DataFrame:
     """The ``k`` most viewed titles of every project.
 
     The rank filter lets Spark keep only the top ``k`` rows of each project in
     every task before the exchange (a partial window group limit), so even a
     project with most of the titles sends only ``k`` rows per task."""
-    rows = _once(records, "project_code", "page_title", "page_hits")
+    rows = _once(records, "project_code", "page_title", "page_hits", copies=copies)
     titles = rows.groupBy("project_code", "page_title").agg(F.sum("page_hits").alias("total_hits"))
     w = Window.partitionBy("project_code").orderBy(F.desc("total_hits"), F.asc("page_title"))
     return (titles.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -264,8 +296,8 @@ def top_titles_per_project(records: DataFrame, k: int = 3) -> DataFrame:
             .select("project_code", "rank", "page_title", "total_hits"))
 
 
-def project_size_stats(records: DataFrame) -> DataFrame:
-    rows = _once(records, "project_code", "page_hits", "page_size")
+def project_size_stats(records: DataFrame, copies: bool = True) -> DataFrame:
+    rows = _once(records, "project_code", "page_hits", "page_size", copies=copies)
     return rows.groupBy("project_code").agg(
         F.count("*").alias("records"),
         F.sum("page_hits").alias("total_hits"),
@@ -275,8 +307,8 @@ def project_size_stats(records: DataFrame) -> DataFrame:
     )
 
 
-def single_view_share_by_project(records: DataFrame) -> DataFrame:
-    rows = _once(records, "project_code", "page_hits")
+def single_view_share_by_project(records: DataFrame, copies: bool = True) -> DataFrame:
+    rows = _once(records, "project_code", "page_hits", copies=copies)
     counts = rows.groupBy("project_code").agg(
         F.count("*").alias("records"),
         F.count_if(F.col("page_hits") == 1).alias("single_view_records"))
@@ -290,18 +322,18 @@ def language_of(project_code: Column | str) -> Column:
     return F.substring_index(c, ".", 1)
 
 
-def hits_per_language(records: DataFrame) -> DataFrame:
+def hits_per_language(records: DataFrame, copies: bool = True) -> DataFrame:
     """Hits per (language, project), per language and in total (a rollup)."""
-    rows = _once(records, "project_code", "page_hits").withColumn(
+    rows = _once(records, "project_code", "page_hits", copies=copies).withColumn(
         "language", language_of("project_code"))
     return (rows.rollup("language", "project_code")
             .agg(F.sum("page_hits").alias("total_hits"))
             .select("language", "project_code", "total_hits"))
 
 
-def page_size_histogram(records: DataFrame) -> DataFrame:
+def page_size_histogram(records: DataFrame, copies: bool = True) -> DataFrame:
     """Records and hits by number of decimal digits of the size (0 for 0)."""
-    rows = _once(records, "page_hits", "page_size")
+    rows = _once(records, "page_hits", "page_size", copies=copies)
     digits = F.when(F.col("page_size") == 0, F.lit(0)).otherwise(
         F.length(F.col("page_size").cast("string"))).cast("int")
     return (rows.groupBy(digits.alias("size_digits"))
@@ -312,7 +344,7 @@ def page_size_histogram(records: DataFrame) -> DataFrame:
 # Record sets
 # --------------------------------------------------------------------------
 
-def first_records(records: DataFrame, n: int = 15) -> DataFrame:
+def first_records(records: DataFrame, n: int = 15, copies: bool = True) -> DataFrame:
     """The first ``n`` records in dump order.
 
     ``dense_rank`` gives copies of a line the same rank, and the rank filter
@@ -322,11 +354,11 @@ def first_records(records: DataFrame, n: int = 15) -> DataFrame:
     head = (records.withColumn("_r", F.dense_rank().over(w))
             .where(F.col("_r") <= n)
             .drop("_r"))
-    return head.select(*RECORD_COLUMNS).distinct()
+    return _unique(head.select(*RECORD_COLUMNS), copies)
 
 
-def largest_pages(records: DataFrame) -> DataFrame:
-    return distinct_records(rows_at_max(records, "page_size")).select(*RECORD_COLUMNS)
+def largest_pages(records: DataFrame, copies: bool = True) -> DataFrame:
+    return _unique(rows_at_max(records, "page_size"), copies).select(*RECORD_COLUMNS)
 
 
 def _largest_then_hits(records: DataFrame) -> Column:
@@ -334,58 +366,58 @@ def _largest_then_hits(records: DataFrame) -> Column:
     return records.agg(F.max(F.struct("page_size", "page_hits")).alias("m")).scalar()
 
 
-def most_popular_largest_pages(records: DataFrame) -> DataFrame:
+def most_popular_largest_pages(records: DataFrame, copies: bool = True) -> DataFrame:
     """Among the records of the largest size, those with the most hits."""
     top = _largest_then_hits(records)
     hit = records.where((F.col("page_size") == top.getField("page_size"))
                         & (F.col("page_hits") == top.getField("page_hits")))
-    return distinct_records(hit).select(*RECORD_COLUMNS)
+    return _unique(hit, copies).select(*RECORD_COLUMNS)
 
 
-def most_popular_largest_pages_as_written(records: DataFrame) -> DataFrame:
+def most_popular_largest_pages_as_written(records: DataFrame, copies: bool = True) -> DataFrame:
     """Every record, of any size, whose hits equal the top hit count among
     the largest pages (the literal form of the original question)."""
     top = _largest_then_hits(records)
     hit = records.where(F.col("page_hits") == top.getField("page_hits"))
-    return distinct_records(hit).select(*RECORD_COLUMNS)
+    return _unique(hit, copies).select(*RECORD_COLUMNS)
 
 
-def longest_titles(records: DataFrame) -> DataFrame:
+def longest_titles(records: DataFrame, copies: bool = True) -> DataFrame:
     """Records whose title has the most code points, ties kept."""
     with_len = records.withColumn("title_length", F.length("page_title").cast("int"))
-    return distinct_records(rows_at_max(with_len, "title_length")).select(
+    return _unique(rows_at_max(with_len, "title_length"), copies).select(
         *RECORD_COLUMNS, "title_length")
 
 
-def above_average_size(records: DataFrame) -> DataFrame:
+def above_average_size(records: DataFrame, copies: bool = True) -> DataFrame:
     """Records strictly larger than the mean size.
 
     The comparison is exact: ``size * n > total`` in 38-digit decimals, so a
     size equal to the mean is excluded even where a double would round."""
-    sizes = _once(records, "page_size")
+    sizes = _once(records, "page_size", copies=copies)
     stats = sizes.agg(F.struct(
         F.sum(F.col("page_size").cast("decimal(38,0)")).alias("total"),
         F.count("*").cast("decimal(20,0)").alias("n")).alias("s")).scalar()
     scaled = F.col("page_size").cast("decimal(20,0)") * stats.getField("n")
-    return distinct_records(records.where(scaled > stats.getField("total"))).select(*RECORD_COLUMNS)
+    return _unique(records.where(scaled > stats.getField("total")), copies).select(*RECORD_COLUMNS)
 
 
 def above_fixed_size_threshold(records: DataFrame, threshold: float = NOTEBOOK_MEAN_SIZE,
-                               inclusive: bool = True) -> DataFrame:
+                               inclusive: bool = True, copies: bool = True) -> DataFrame:
     """Records whose size is at least (or above) a fixed threshold, compared
     exactly against integer sizes."""
     cond = (F.col("page_size") >= math.ceil(threshold) if inclusive
             else F.col("page_size") > math.floor(threshold))
-    return distinct_records(records.where(cond)).select(*RECORD_COLUMNS)
+    return _unique(records.where(cond), copies).select(*RECORD_COLUMNS)
 
 
 # --------------------------------------------------------------------------
 # Titles
 # --------------------------------------------------------------------------
 
-def title_frequencies(records: DataFrame) -> DataFrame:
+def title_frequencies(records: DataFrame, copies: bool = True) -> DataFrame:
     """Records per exact title across all projects (not weighted by hits)."""
-    rows = _once(records, "page_title")
+    rows = _once(records, "page_title", copies=copies)
     return rows.groupBy("page_title").agg(F.count("*").alias("records"))
 
 

@@ -20,10 +20,10 @@ from kestrel.operators.pageviews import _once
 
 
 def approx_page_size_quantiles(records: DataFrame, quantiles=(0.5, 0.9, 0.99),
-                               accuracy: int = 10000) -> DataFrame:
+                               accuracy: int = 10000, copies: bool = True) -> DataFrame:
     """One row per requested quantile with a page size that occurs in the
     data; its rank is within ``n / accuracy`` of ``quantile * n``."""
-    sizes = _once(records, "page_size")
+    sizes = _once(records, "page_size", copies=copies)
     q = sizes.agg(F.percentile_approx("page_size", list(quantiles), accuracy).alias("q"))
     levels = F.array(*[F.lit(float(x)) for x in quantiles])
     return q.select(F.posexplode(levels).alias("pos", "quantile"), "q").select(
@@ -61,8 +61,11 @@ def heavy_hitters(values: DataFrame, column: str, k: int, error: float = 0.0005)
     return merged.orderBy(F.desc("estimate"), F.asc(column)).limit(k)
 
 
-def approx_top_titles(records: DataFrame, k: int = 20, error: float = 0.0005) -> DataFrame:
-    """Approximate ``k`` titles found in the most records."""
-    titles = _once(records, "page_title")
+def approx_top_titles(records: DataFrame, k: int = 20, error: float = 0.0005,
+                      copies: bool = True) -> DataFrame:
+    """Approximate ``k`` titles found in the most records. On unique records
+    (``copies=False``) this is one pass over the titles with no shuffle
+    before the summaries."""
+    titles = _once(records, "page_title", copies=copies)
     top = heavy_hitters(titles, "page_title", k, error)
     return top.select("page_title", F.col("estimate").cast("bigint").alias("est_records"))

@@ -32,15 +32,27 @@ def _exploded(records: DataFrame, form: str) -> DataFrame:
     return exploded.select("line_id", "page_hits", F.col("term_index").cast("int"), term.alias("term"))
 
 
-def title_terms(records: DataFrame, form: str = "unicode") -> DataFrame:
+def title_terms(records: DataFrame, form: str = "unicode", copies: bool = True) -> DataFrame:
     """One row per term occurrence: ``line_id``, ``term_index``, ``term``.
 
     Titles are deduplicated by line before exploding, on a narrow projection."""
     titles = records.select("line_id", "page_title", F.lit(None).cast("bigint").alias("page_hits"))
-    titles = titles.distinct()
+    titles = titles.distinct() if copies else titles
     return _exploded(titles, form).select("line_id", "term_index", "term")
 
 
+def distinct_terms_both(records: DataFrame) -> DataFrame:
+    """Distinct terms of both forms in one pass: ``unicode`` and ``ascii``."""
+    titles = records.select("line_id", "page_title", F.lit(None).cast("bigint").alias("page_hits"))
+    unicode_terms = _exploded(titles, "unicode").select(F.lit("unicode").alias("form"), "term")
+    ascii_terms = _exploded(titles, "ascii").select(F.lit("ascii").alias("form"), "term")
+    counts = unicode_terms.unionByName(ascii_terms).groupBy("form").agg(
+        F.count_distinct("term").alias("n"))
+    return counts.agg(
+        F.coalesce(F.max(F.when(F.col("form") == "unicode", F.col("n"))), F.lit(0)).alias("unicode"),
+        F.coalesce(F.max(F.when(F.col("form") == "ascii", F.col("n"))), F.lit(0)).alias("ascii"))
+
+
 def distinct_terms(records: DataFrame, form: str = "unicode") -> DataFrame:
     """Exact number of distinct terms. Copies of a line add no new term, so
     no deduplication of lines is needed; each task pre-aggregates its terms

@@ -239,21 +239,23 @@ def _scalar_struct(df: DataFrame):
 
 
 def pageview_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row combining the scalar answers of the hour."""
+    """One row combining the scalar answers of the hour.
+
+    Three passes over the lines: one aggregation over the deduplicated
+    records for counts, sizes, shares and prefixes; one for the distinct terms
+    of both forms; one counting the quarantined lines."""
     raw = lines(spark, data_dir)
     recs = pv.valid_records(raw)
-    size = _scalar_struct(pv.page_size_stats(recs))
+    digest = _scalar_struct(pv.scalar_digest(recs))
+    terms = _scalar_struct(tm.distinct_terms_both(recs))
+    invalid = pv.pageview_quarantine(raw).agg(F.count("*")).scalar()
     return spark.range(1).select(
-        pv.record_count(recs).scalar().alias("records"),
-        size.getField("min_size").alias("min_size"),
-        size.getField("max_size").alias("max_size"),
-        size.getField("mean_size").alias("mean_size"),
-        pv.single_view_share(recs).scalar().alias("single_view_share"),
-        pv.title_prefix_count(recs).scalar().alias("the_prefix"),
-        pv.title_prefix_outside_project(recs).scalar().alias("the_prefix_outside_en"),
-        tm.distinct_terms(recs, "unicode").scalar().alias("distinct_terms"),
-        tm.distinct_terms(recs, "ascii").scalar().alias("distinct_terms_ascii"),
-        pv.pageview_quarantine(raw).agg(F.count("*")).scalar().alias("invalid_lines"),
+        *[digest.getField(c).alias(c) for c in
+          ("records", "min_size", "max_size", "mean_size", "single_view_share",
+           "the_prefix", "the_prefix_outside_en")],
+        terms.getField("unicode").alias("distinct_terms"),
+        terms.getField("ascii").alias("distinct_terms_ascii"),
+        invalid.alias("invalid_lines"),
     )
 
 
@@ -274,20 +276,21 @@ def pageview_question_report(spark: SparkSession, data_dir: str, output: str | N
     ``(question, item, answer)``; record-set answers keep all their rows.
     With ``show`` the report is printed, question by question."""
     recs = load_pageviews(spark, data_dir, output)
-    freq = pv.title_frequencies(recs)
+    once = {"copies": False}
+    freq = pv.title_frequencies(recs, **once)
     parts = [
-        _answer_rows(1, pv.first_records(recs, 15), "line_id"),
-        _answer_rows(2, pv.record_count(recs)),
-        _answer_rows(3, pv.page_size_stats(recs)),
-        _answer_rows(4, pv.largest_pages(recs), "line_id"),
-        _answer_rows(5, pv.most_popular_largest_pages(recs), "line_id"),
-        _answer_rows(6, pv.longest_titles(recs), "line_id"),
-        _answer_rows(7, pv.above_average_size(recs), "line_id"),
-        _answer_rows(8, pv.hits_per_project(recs)),
-        _answer_rows(9, pv.top_projects(pv.hits_per_project(recs), 10), "rank"),
-        _answer_rows(10, pv.title_prefix_count(recs)),
-        _answer_rows(10, pv.title_prefix_outside_project(recs)),
-        _answer_rows(11, pv.single_view_share(recs)),
+        _answer_rows(1, pv.first_records(recs, 15, **once), "line_id"),
+        _answer_rows(2, pv.record_count(recs, **once)),
+        _answer_rows(3, pv.page_size_stats(recs, **once)),
+        _answer_rows(4, pv.largest_pages(recs, **once), "line_id"),
+        _answer_rows(5, pv.most_popular_largest_pages(recs, **once), "line_id"),
+        _answer_rows(6, pv.longest_titles(recs, **once), "line_id"),
+        _answer_rows(7, pv.above_average_size(recs, **once), "line_id"),
+        _answer_rows(8, pv.hits_per_project(recs, **once)),
+        _answer_rows(9, pv.top_projects(pv.hits_per_project(recs, **once), 10), "rank"),
+        _answer_rows(10, pv.title_prefix_count(recs, **once)),
+        _answer_rows(10, pv.title_prefix_outside_project(recs, **once)),
+        _answer_rows(11, pv.single_view_share(recs, **once)),
         _answer_rows(12, tm.distinct_terms(recs, "unicode")),
         _answer_rows(12, tm.distinct_terms(recs, "ascii")),
         _answer_rows(13, pv.most_frequent_titles(freq)),

@@ -7,7 +7,7 @@ import pytest
 from kestrel.operators import pageviews as pv
 from kestrel.plans import pageviews as jobs
 from kestrel.plans.pageview_sql import PAGEVIEW_SQL
-from tests.oracle import assert_matches_sql
+from tests.oracle import assert_matches_sql, normalized
 from tests.tables import lines_table
 
 HOUR = [
@@ -169,3 +169,19 @@ def test_valid_line_pattern_agrees_with_piece_rules(spark):
 
     for s in samples:
         assert (reasons[s] is None) == python_rule(s), s
+
+
+def test_unique_records_give_the_same_answers(spark, damaged_dir):
+    """Operators told the records are unique skip deduplication and agree
+    with the default path on raw records."""
+    raw = jobs.records(spark, damaged_dir)
+    unique = jobs.load_pageviews(spark, damaged_dir)
+    for op in (pv.record_count, pv.page_size_stats, pv.hits_per_project, pv.largest_pages,
+               pv.above_average_size, pv.first_records, pv.title_frequencies,
+               pv.top_titles_per_project, pv.scalar_digest):
+        assert normalized(op(raw).collect()) == normalized(op(unique, copies=False).collect()), op
+
+
+def test_question_report_covers_every_question(spark, hour_dir):
+    report = jobs.pageview_question_report(spark, hour_dir)
+    assert {r.question for r in report.collect()} == set(range(1, 14))
