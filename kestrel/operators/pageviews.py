@@ -423,3 +423,27 @@ def title_frequencies(records: DataFrame, copies: bool = True) -> DataFrame:
 
 def most_frequent_titles(frequencies: DataFrame) -> DataFrame:
     return rows_at_max(frequencies, "records").select("page_title", "records")
+
+
+# --------------------------------------------------------------------------
+# Dump quality
+# --------------------------------------------------------------------------
+
+def source_file_quality(lines: DataFrame) -> DataFrame:
+    """Per dump chunk: stored rows, distinct lines, rows stored again by a
+    chunk read twice, invalid lines and their share of the chunk's lines.
+
+    Lines are first reduced per (chunk, line id), which also collapses the
+    copies, then summed per chunk, so no chunk's lines meet in one task."""
+    per_line = (lines.select("source_file", "line_id",
+                             (~F.col("line").rlike(VALID_LINE)).cast("int").alias("_bad"))
+                .groupBy("source_file", "line_id")
+                .agg(F.count("*").alias("_stored"), F.max("_bad").alias("_bad")))
+    return (per_line.groupBy("source_file")
+            .agg(F.sum("_stored").alias("stored_rows"),
+                 F.count("*").alias("distinct_lines"),
+                 F.sum("_bad").alias("invalid_lines"))
+            .select("source_file", "stored_rows", "distinct_lines",
+                    (F.col("stored_rows") - F.col("distinct_lines")).alias("repeated_rows"),
+                    "invalid_lines",
+                    (F.col("invalid_lines") / F.col("distinct_lines")).alias("invalid_share")))

@@ -52,6 +52,21 @@ KEY_AVERAGES_SQL = KEYED_CLASSIFIED_CTE + """
 SELECT key, CAST(sum(value) AS DOUBLE) / count(*) AS average FROM vals GROUP BY key
 """
 
+LATE_MESSAGES_SQL = """
+WITH msgs AS (
+  SELECT DISTINCT kafka_partition, kafka_offset, broker_ts FROM keyed_messages
+), prior AS (
+  SELECT *, max(broker_ts) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM msgs
+)
+SELECT kafka_partition, count(*) AS messages,
+       count(*) FILTER (WHERE prior_max > broker_ts) AS late_messages,
+       coalesce(max(CASE WHEN prior_max > broker_ts
+                         THEN epoch(prior_max) - epoch(broker_ts) END), 0.0) AS max_lag_seconds
+FROM prior GROUP BY kafka_partition
+"""
+
 # Every keyed job with an exact answer, by job name.
 KEYED_SQL = {
     "read_messages": READ_MESSAGES_SQL,
@@ -64,4 +79,5 @@ KEYED_SQL = {
     "stream_average_complete": KEY_AVERAGES_SQL,
     "stream_average_update": KEY_AVERAGES_SQL,
     "stream_checkpointed": KEY_AVERAGES_SQL,
+    "late_messages": LATE_MESSAGES_SQL,
 }

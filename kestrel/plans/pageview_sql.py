@@ -240,6 +240,21 @@ SELECT (SELECT count(*) FROM records) AS records,
        (SELECT count(*) FROM judged WHERE reason IS NOT NULL) AS invalid_lines
 """
 
+SOURCE_FILE_QUALITY_SQL = r"""
+WITH per_line AS (
+  SELECT source_file, line_id, count(*) AS stored,
+         max(CASE WHEN regexp_full_match(line, '[^ ]* [^ ]* [0-9]{1,19} [0-9]{1,19}( .*)?', 's')
+                   AND TRY_CAST(string_split(line, ' ')[3] AS BIGINT) IS NOT NULL
+                   AND TRY_CAST(string_split(line, ' ')[4] AS BIGINT) IS NOT NULL
+                  THEN 0 ELSE 1 END) AS bad
+  FROM pageview_lines GROUP BY source_file, line_id
+)
+SELECT source_file, CAST(sum(stored) AS BIGINT) AS stored_rows, count(*) AS distinct_lines,
+       CAST(sum(stored) AS BIGINT) - count(*) AS repeated_rows,
+       CAST(sum(bad) AS BIGINT) AS invalid_lines, sum(bad) / count(*) AS invalid_share
+FROM per_line GROUP BY source_file
+"""
+
 # Every page-view job with an exact answer, by job name.
 PAGEVIEW_SQL = {
     "read_lines": READ_LINES_SQL,
@@ -279,4 +294,5 @@ PAGEVIEW_SQL = {
     "most_frequent_terms": MOST_FREQUENT_TERMS_SQL,
     "pageview_summary": PAGEVIEW_SUMMARY_SQL,
     "stream_hits_per_project": HITS_PER_PROJECT_SQL,
+    "source_file_quality": SOURCE_FILE_QUALITY_SQL,
 }

@@ -97,6 +97,10 @@ def pageview_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return pv.pageview_quarantine(lines(spark, data_dir))
 
 
+def source_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pv.source_file_quality(lines(spark, data_dir))
+
+
 def malformed_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = lines(spark, data_dir)
     return pv.malformed_line_counts(pv.pageview_quarantine(raw), raw)

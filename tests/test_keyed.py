@@ -138,3 +138,8 @@ def test_stream_jobs_over_a_folder(spark, tmp_path):
     write_table(spark, folder, "keyed_messages", messages(BATCH_1 + BATCH_2 + ["q,", None], copies=(0,)))
     assert sorted(tuple(r) for r in streams.stream_average_complete(spark, folder).collect()) == [
         ("a", 3.0), ("b", 10.0), ("c", 0.0)]
+
+
+def test_late_messages_split_partitions_into_blocks(spark, odd_dir):
+    from kestrel.plans.keyed_sql import LATE_MESSAGES_SQL
+    assert_matches_sql(jobs.late_messages(spark, odd_dir, block_width=3), LATE_MESSAGES_SQL, odd_dir)
