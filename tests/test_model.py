@@ -72,3 +72,14 @@ def test_stream_scores_equal_batch_scores(spark, mid_dir, fitted, scratch):
     written = spark.read.parquet(store)
     assert written.count() == written.select("msg_id").distinct().count()
     assert spark.read.parquet(quarantine).count() == jobs.match_message_quarantine(spark, mid_dir).count()
+
+
+def test_error_agrees_with_the_mllib_evaluator(spark, mid_dir, fitted):
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.sql import functions as F
+    model, _, _ = fitted
+    scored = ml.score(model, mt.match_features(jobs.parse_matches(spark, mid_dir)))
+    ours = ml.mean_absolute_error(scored).first().mae
+    theirs = RegressionEvaluator(labelCol="label", predictionCol="win_probability", metricName="mae").evaluate(
+        scored.withColumn("label", F.col("blue_win").cast("double")))
+    assert abs(ours - theirs) < 1e-12

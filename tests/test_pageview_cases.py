@@ -185,3 +185,23 @@ def test_unique_records_give_the_same_answers(spark, damaged_dir):
 def test_question_report_covers_every_question(spark, hour_dir):
     report = jobs.pageview_question_report(spark, hour_dir)
     assert {r.question for r in report.collect()} == set(range(1, 14))
+
+
+def test_live_totals_survive_a_restart(spark, scratch):
+    import os
+    from kestrel.streaming import pageviews as live
+    from kestrel.streaming import runner
+    from tests.streams import stage
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    rows = [(i, "chunk-0", line) for i, line in enumerate(HOUR + DAMAGED)]
+    # Line 2 is read again by a later chunk, after the restart.
+    stage(spark, landing, "pageview_lines", rows[:10])
+    runner.finish(*live.start_project_totals(spark, landing, out, ckpt))
+    stage(spark, landing, "pageview_lines", rows[10:] + [rows[2]])
+    runner.finish(*live.start_project_totals(spark, landing, out, ckpt))
+    got = sorted(tuple(r) for r in live.current_totals(spark, out).collect())
+    folder = os.path.join(scratch, "table")
+    lines_table(spark, folder, HOUR + DAMAGED)
+    assert got == sorted(tuple(r) for r in jobs.hits_per_project(spark, folder).collect())
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).count()
+    assert quarantined == jobs.pageview_quarantine(spark, folder).count()
