@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.schemas import PREDICTION_LOG
+from kestrel.sources.messages import DEFAULT_MAX_FILES_PER_TRIGGER
 
 
 def read_prediction_log(spark: SparkSession, path: str, *, fmt: str = "parquet",
@@ -19,7 +20,6 @@ def read_prediction_log(spark: SparkSession, path: str, *, fmt: str = "parquet",
 def read_prediction_log_stream(spark: SparkSession, path: str, *,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of writes as they land in a folder of the store."""
-    reader = spark.readStream.schema(PREDICTION_LOG).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = (spark.readStream.schema(PREDICTION_LOG).format("parquet")
+              .option("maxFilesPerTrigger", str(max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER)))
     return reader.load(path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.pageviews import classify_lines, valid_records
 from kestrel.schemas import PAGEVIEW_LINES
+from kestrel.sources.messages import DEFAULT_MAX_FILES_PER_TRIGGER
 from kestrel.session import stream_source, work_path
 from kestrel.streaming import runner
 
@@ -17,8 +18,8 @@ def read_line_stream(spark: SparkSession, source: str, *, file_glob: str | None
     reader = spark.readStream.schema(PAGEVIEW_LINES).format("parquet")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger",
+                           str(max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER))
     return reader.load(source)
 
 
