@@ -18,8 +18,8 @@ def read_text_dump(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read raw dump files (plain or compressed text) into the same shape.
 
     Each line keeps its exact text, including a trailing carriage return;
-    ``source_file`` is the file name. ``line_id`` is unique per line and
-    increases with the position inside each file."""
+    ``source_file`` is the file name. ``line_id`` is unique per line (it is
+    assigned per input split, without a shuffle)."""
     lines = spark.read.option("lineSep", "\n").text(paths)
     return lines.select(
         F.monotonically_increasing_id().alias("line_id"),
