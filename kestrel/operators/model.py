@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.schemas import FEATURE_COLUMNS
 
-# Forest settings of the original training job (the library defaults).
+# Forest settings of the training job: 20 trees of depth 5 (MLlib's defaults).
 NUM_TREES = 20
 MAX_DEPTH = 5
 DEFAULT_SEED = 7

@@ -34,9 +34,9 @@ from kestrel.schemas import RECORD_COLUMNS
 # Quarantine reasons, in the order they are tested.
 LINE_REASONS = ("empty", "too_few_fields", "bad_hits", "bad_size")
 
-# Threshold pasted into the original notebook's question 7: the mean page size
-# of the hour it was written for.
-NOTEBOOK_MEAN_SIZE = 132239.56957446598
+# Default fixed size threshold of the "large pages" filter: the mean page size
+# of an earlier hour, kept as a constant so the filter needs no aggregation.
+FIXED_SIZE_THRESHOLD = 132239.56957446598
 
 
 # --------------------------------------------------------------------------
@@ -376,7 +376,7 @@ def most_popular_largest_pages(records: DataFrame, copies: bool = True) -> DataF
 
 def most_popular_largest_pages_as_written(records: DataFrame, copies: bool = True) -> DataFrame:
     """Every record, of any size, whose hits equal the top hit count among
-    the largest pages (the literal form of the original question)."""
+    the largest pages, whatever their size."""
     top = _largest_then_hits(records)
     hit = records.where(F.col("page_hits") == top.getField("page_hits"))
     return _unique(hit, copies).select(*RECORD_COLUMNS)
@@ -402,7 +402,7 @@ def above_average_size(records: DataFrame, copies: bool = True) -> DataFrame:
     return _unique(records.where(scaled > stats.getField("total")), copies).select(*RECORD_COLUMNS)
 
 
-def above_fixed_size_threshold(records: DataFrame, threshold: float = NOTEBOOK_MEAN_SIZE,
+def above_fixed_size_threshold(records: DataFrame, threshold: float = FIXED_SIZE_THRESHOLD,
                                inclusive: bool = True, copies: bool = True) -> DataFrame:
     """Records whose size is at least (or above) a fixed threshold, compared
     exactly against integer sizes."""

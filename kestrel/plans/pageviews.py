@@ -142,7 +142,7 @@ def above_average_size(spark, data_dir):
     return pv.above_average_size(records(spark, data_dir))
 
 
-def above_fixed_size_threshold(spark, data_dir, threshold: float = pv.NOTEBOOK_MEAN_SIZE):
+def above_fixed_size_threshold(spark, data_dir, threshold: float = pv.FIXED_SIZE_THRESHOLD):
     return pv.above_fixed_size_threshold(records(spark, data_dir), threshold, inclusive=True)
 
 
