@@ -48,7 +48,12 @@ def write_pageview_tables(raw_lines: DataFrame, output: str) -> None:
         "reason",
         F.when(is_record, F.lit("record")).otherwise(F.lit("quarantine")).alias("status"),
     )
+    # Rows are sorted inside each file by project and title: Parquet min/max
+    # statistics then let later project filters skip row groups, and the
+    # dictionaries of both columns compress better. The sort is local to
+    # each task, after the one shuffle that removes copies.
     (out.distinct()
+     .sortWithinPartitions("status", "project_code", "page_title")
      .write.mode("overwrite").partitionBy("status").parquet(output))
 
 
