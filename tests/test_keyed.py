@@ -143,3 +143,11 @@ def test_stream_jobs_over_a_folder(spark, tmp_path):
 def test_late_messages_split_partitions_into_blocks(spark, odd_dir):
     from kestrel.plans.keyed_sql import LATE_MESSAGES_SQL
     assert_matches_sql(jobs.late_messages(spark, odd_dir, block_width=3), LATE_MESSAGES_SQL, odd_dir)
+
+
+def test_values_and_quarantine_partition_the_messages(spark, odd_dir):
+    messages_table = jobs.messages(spark, odd_dir)
+    good = {r.msg_id for r in av.parse_keyed_values(messages_table).select("msg_id").collect()}
+    bad = {r.msg_id for r in av.keyed_message_quarantine(messages_table).select("msg_id").collect()}
+    every = {r.msg_id for r in messages_table.select("msg_id").distinct().collect()}
+    assert not good & bad and good | bad == every

@@ -102,3 +102,11 @@ def test_publish_then_parse_round_trip(spark, mid_dir):
     assert sorted(map(tuple, parsed.collect())) == sorted(map(tuple, original.dropna().distinct().collect()))
     # A row with an empty cell is published but cannot be parsed back.
     assert published.count() == original.distinct().count()
+
+
+def test_parsed_and_quarantined_partition_the_messages(spark, odd_dir):
+    table = jobs.match_messages(spark, odd_dir)
+    good = {r.msg_id for r in mt.parse_matches(table).select("msg_id").collect()}
+    bad = {r.msg_id for r in mt.match_message_quarantine(table).select("msg_id").collect()}
+    every = {r.msg_id for r in table.select("msg_id").distinct().collect()}
+    assert not good & bad and good | bad == every
