@@ -1,6 +1,6 @@
 """Command line: run one job over a data folder and write or show its result.
 
-    spark-submit --py-files kestrel.zip -m kestrel top_projects /data/hour --output /out/top
+    spark-submit --py-files kestrel.zip kestrel/__main__.py top_projects /data/hour --output /out/top
     python -m kestrel record_count /data/hour --show
 
 Jobs are the public functions of ``kestrel.plans`` and ``kestrel.streaming``
