@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.schemas import MESSAGE_COLUMNS
+from kestrel.schemas import BROKER_MESSAGE, MESSAGE_COLUMNS
 from kestrel.session import stream_source, work_path
 from kestrel.sources.messages import read_topic_stream
 from kestrel.streaming import runner
@@ -31,4 +31,4 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint = work_path(spark, "deduped-messages-checkpoint")
     source, pattern = stream_source(data_dir, "keyed_messages")
     runner.finish(start_dedupe(spark, source, output, checkpoint, file_glob=pattern))
-    return spark.read.parquet(output)
+    return runner.read_output(spark, output, BROKER_MESSAGE)

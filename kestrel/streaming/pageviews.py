@@ -54,7 +54,7 @@ def start_project_totals(spark: SparkSession, source: str, output: str, checkpoi
 
 def current_totals(spark: SparkSession, output: str) -> DataFrame:
     """Each project's latest emitted total."""
-    emitted = runner.read_epochs(spark, f"{output}/totals")
+    emitted = runner.read_epochs(spark, f"{output}/totals", "project_code string, total_hits bigint")
     return emitted.groupBy("project_code").agg(F.max_by("total_hits", "epoch").alias("total_hits"))
 
 

@@ -22,6 +22,9 @@ from kestrel.sources.messages import read_topic_stream
 from kestrel.streaming import runner
 
 TOPIC = "match_messages"
+SCORED_OUTPUT = "msg_id bigint, match_id bigint, blue_win int, win_probability double"
+STORE_OUTPUT = ("write_id bigint, match_id string, blue_win string, win_probability string, "
+                "written_at timestamp")
 
 
 def score_stream(messages: DataFrame, model: PipelineModel) -> DataFrame:
@@ -91,7 +94,7 @@ def start_scoring(spark: SparkSession, source: str, model_dir: str, store: str,
 
 def current_store(spark: SparkSession, store: str) -> DataFrame:
     """One row per match: the prediction of its highest message id."""
-    written = spark.read.parquet(store)
+    written = runner.read_output(spark, store, SCORED_OUTPUT)
     return mt.latest_per_match(written).select("match_id", "blue_win", "win_probability")
 
 
@@ -116,4 +119,4 @@ def stream_write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     runner.finish(*start_scoring(spark, source, model_path(spark, data_dir),
                                  f"{out}/store", f"{out}/quarantine", checkpoint,
                                  file_glob=pattern, as_text=True))
-    return spark.read.parquet(f"{out}/store")
+    return runner.read_output(spark, f"{out}/store", STORE_OUTPUT)

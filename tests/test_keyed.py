@@ -151,3 +151,12 @@ def test_values_and_quarantine_partition_the_messages(spark, odd_dir):
     bad = {r.msg_id for r in av.keyed_message_quarantine(messages_table).select("msg_id").collect()}
     every = {r.msg_id for r in messages_table.select("msg_id").distinct().collect()}
     assert not good & bad and good | bad == every
+
+
+def test_stream_jobs_over_an_empty_topic(spark, tmp_path):
+    folder = str(tmp_path)
+    write_table(spark, folder, "keyed_messages", [])
+    assert streams.stream_running_average(spark, folder).count() == 0
+    assert streams.stream_average_complete(spark, folder).count() == 0
+    assert streams.stream_average_update(spark, folder).count() == 0
+    assert dedupe.stream_dedupe_messages(spark, folder).count() == 0
