@@ -52,10 +52,11 @@ def heavy_hitters(values: DataFrame, column: str, k: int, error: float = 0.0005)
 
     ``error`` bounds the undercount of every estimate as a fraction of the
     row count. Per-task memory holds ``ceil(1 / error)`` counters plus one
-    Arrow batch."""
+    Arrow batch. Each task's rows are sorted first, so a retried task builds
+    the same summary."""
     capacity = math.ceil(1.0 / error)
     dtype = values.schema[column].dataType.simpleString()
-    summaries = values.select(column).mapInPandas(
+    summaries = values.select(column).sortWithinPartitions(column).mapInPandas(
         _misra_gries(column, capacity), f"{column} {dtype}, estimate bigint")
     merged = summaries.groupBy(column).agg(F.sum("estimate").alias("estimate"))
     return merged.orderBy(F.desc("estimate"), F.asc(column)).limit(k)
