@@ -80,7 +80,7 @@ def test_complete_and_update_modes(spark, scratch):
         out, ckpt = os.path.join(scratch, mode), os.path.join(scratch, f"{mode}-ckpt")
         runner.finish(streams.start_key_averages(spark, landing, out, ckpt, output_mode=mode,
                                                  max_files_per_trigger=1))
-        emitted = runner.read_epochs(spark, out).collect()
+        emitted = runner.read_epochs(spark, out, streams.AVERAGE_OUTPUT).collect()
         per_epoch = {}
         for r in emitted:
             per_epoch.setdefault(r.epoch, []).append((r.key, r.average))
