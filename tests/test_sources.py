@@ -23,3 +23,18 @@ def test_text_dump_round_trip(spark, scratch):
     assert records == {"The_Cat", "Москва"}
     reasons = {r.line: r.reason for r in pv.pageview_quarantine(dump).collect()}
     assert reasons == {"de Straße 1 2\r": "bad_size", "": "empty", "fr x 1": "too_few_fields"}
+
+
+def test_kafka_records_map_to_the_stored_layout(spark):
+    import datetime as dt
+    from kestrel.schemas import MESSAGE_COLUMNS
+    from kestrel.sources.messages import _from_kafka
+    # A made-up record in the layout the Kafka source produces.
+    raw = spark.createDataFrame(
+        [(b"17", b"a,3", "avg", 2, 40, dt.datetime(2026, 11, 4, 14, 0), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    plain = _from_kafka(raw).first()
+    stamped = _from_kafka(raw, sequence_from_key=True).first()
+    assert _from_kafka(raw).columns == MESSAGE_COLUMNS
+    assert (plain.msg_id, plain.kafka_partition, plain.kafka_offset, plain.payload) == (None, 2, 40, "a,3")
+    assert stamped.msg_id == 17
