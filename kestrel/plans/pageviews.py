@@ -115,127 +115,127 @@ def malformed_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Questions over the records
 # --------------------------------------------------------------------------
 
-def first_records(spark, data_dir, n: int = 15):
+def first_records(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
     return pv.first_records(records(spark, data_dir), n)
 
 
-def record_count(spark, data_dir):
+def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return pv.record_count(records(spark, data_dir))
 
 
-def page_size_stats(spark, data_dir):
+def page_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return pv.page_size_stats(records(spark, data_dir))
 
 
-def largest_pages(spark, data_dir):
+def largest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pv.largest_pages(records(spark, data_dir))
 
 
-def most_popular_largest_pages(spark, data_dir):
+def most_popular_largest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pv.most_popular_largest_pages(records(spark, data_dir))
 
 
-def most_popular_largest_pages_as_written(spark, data_dir):
+def most_popular_largest_pages_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     return pv.most_popular_largest_pages_as_written(records(spark, data_dir))
 
 
-def longest_titles(spark, data_dir):
+def longest_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return pv.longest_titles(records(spark, data_dir))
 
 
-def above_average_size(spark, data_dir):
+def above_average_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return pv.above_average_size(records(spark, data_dir))
 
 
-def above_fixed_size_threshold(spark, data_dir, threshold: float = pv.FIXED_SIZE_THRESHOLD):
+def above_fixed_size_threshold(spark: SparkSession, data_dir: str, threshold: float = pv.FIXED_SIZE_THRESHOLD) -> DataFrame:
     return pv.above_fixed_size_threshold(records(spark, data_dir), threshold, inclusive=True)
 
 
-def hits_per_project(spark, data_dir):
+def hits_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
     return pv.hits_per_project(records(spark, data_dir))
 
 
-def top_projects(spark, data_dir, k: int = 10):
+def top_projects(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return pv.top_projects(pv.hits_per_project(records(spark, data_dir)), k)
 
 
-def top_pages_by_hits(spark, data_dir, k: int = 10):
+def top_pages_by_hits(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return pv.top_pages_by_hits(records(spark, data_dir), k)
 
 
-def top_titles_per_project(spark, data_dir, k: int = 3):
+def top_titles_per_project(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return pv.top_titles_per_project(records(spark, data_dir), k)
 
 
-def project_size_stats(spark, data_dir):
+def project_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return pv.project_size_stats(records(spark, data_dir))
 
 
-def single_view_share(spark, data_dir):
+def single_view_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return pv.single_view_share(records(spark, data_dir))
 
 
-def single_view_share_by_project(spark, data_dir):
+def single_view_share_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
     return pv.single_view_share_by_project(records(spark, data_dir))
 
 
-def hits_per_language(spark, data_dir):
+def hits_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return pv.hits_per_language(records(spark, data_dir))
 
 
-def page_size_histogram(spark, data_dir):
+def page_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return pv.page_size_histogram(records(spark, data_dir))
 
 
-def title_prefix_count(spark, data_dir, prefix: str = "The"):
+def title_prefix_count(spark: SparkSession, data_dir: str, prefix: str = "The") -> DataFrame:
     return pv.title_prefix_count(records(spark, data_dir), prefix)
 
 
-def title_prefix_outside_project(spark, data_dir, prefix: str = "The", project: str = "en"):
+def title_prefix_outside_project(spark: SparkSession, data_dir: str, prefix: str = "The", project: str = "en") -> DataFrame:
     return pv.title_prefix_outside_project(records(spark, data_dir), prefix, project)
 
 
-def title_frequencies(spark, data_dir):
+def title_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return pv.title_frequencies(records(spark, data_dir))
 
 
-def most_frequent_titles(spark, data_dir):
+def most_frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return pv.most_frequent_titles(pv.title_frequencies(records(spark, data_dir)))
 
 
-def title_terms(spark, data_dir):
+def title_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.title_terms(records(spark, data_dir), "unicode")
 
 
-def distinct_terms(spark, data_dir):
+def distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.distinct_terms(records(spark, data_dir), "unicode")
 
 
-def distinct_terms_ascii(spark, data_dir):
+def distinct_terms_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.distinct_terms(records(spark, data_dir), "ascii")
 
 
-def most_frequent_terms(spark, data_dir):
+def most_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.most_frequent_terms(records(spark, data_dir), "unicode")
 
 
-def term_frequencies(spark, data_dir):
+def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.term_frequencies(records(spark, data_dir), "unicode")
 
 
-def term_hits(spark, data_dir):
+def term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.term_hits(records(spark, data_dir), "unicode")
 
 
-def approx_distinct_terms(spark, data_dir):
+def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.approx_distinct_terms(records(spark, data_dir))
 
 
-def approx_page_size_quantiles(spark, data_dir):
+def approx_page_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_page_size_quantiles(records(spark, data_dir))
 
 
-def approx_top_titles(spark, data_dir, k: int = 20):
+def approx_top_titles(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return sketches.approx_top_titles(records(spark, data_dir), k)
 
 
