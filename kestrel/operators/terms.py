@@ -76,12 +76,14 @@ def approx_distinct_terms(records: DataFrame, relative_sd: float = 0.01) -> Data
 def _term_lines(records: DataFrame, form: str) -> DataFrame:
     """Per (term, line): occurrences within the title and the line's hits.
 
-    Copies of a line repeat the same term positions, so counting distinct
-    positions per (term, line) removes copies inside the aggregation that is
-    needed anyway, without a separate shuffle of the lines."""
+    Copies of a line repeat the same term positions, so the number of
+    distinct positions per (term, line) removes copies inside the aggregation
+    that is needed anyway. The set of positions is a few numbers per title
+    and is merged map-side, so this costs one exchange, not a separate
+    shuffle of the lines."""
     terms = _exploded(records.select("line_id", "page_title", "page_hits"), form)
     return (terms.groupBy("term", "line_id")
-            .agg(F.count_distinct("term_index").alias("occurrences"),
+            .agg(F.size(F.collect_set("term_index")).cast("bigint").alias("occurrences"),
                  F.max("page_hits").alias("page_hits")))
 
 

@@ -32,7 +32,7 @@ def key_value_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_average(spark: SparkSession, data_dir: str,
                     block_width: int = av.DEFAULT_BLOCK_WIDTH) -> DataFrame:
-    return av.running_average(av.parse_keyed_values(messages(spark, data_dir)), block_width)
+    return av.running_average(av.keyed_values(messages(spark, data_dir)), block_width)
 
 
 def late_messages(spark: SparkSession, data_dir: str, topic: str = "keyed_messages",

@@ -160,3 +160,16 @@ def test_stream_jobs_over_an_empty_topic(spark, tmp_path):
     assert streams.stream_average_complete(spark, folder).count() == 0
     assert streams.stream_average_update(spark, folder).count() == 0
     assert dedupe.stream_dedupe_messages(spark, folder).count() == 0
+
+
+def test_running_average_removes_copies_inside_blocks(spark, odd_dir):
+    values = av.keyed_values(jobs.messages(spark, odd_dir))
+    assert_matches_sql(av.running_average(values, block_width=5), RUNNING_AVERAGE_SQL, odd_dir)
+
+
+def test_running_average_shuffles_the_rows_once(spark, mid_dir):
+    df = jobs.running_average(spark, mid_dir)
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    final = text.split("== Initial Plan ==")[0]
+    assert final.count("REPARTITION_BY_COL") == 2 and "ReusedExchange" in final
