@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import matches as mt
 from kestrel.operators import model as ml
+from kestrel.schemas import SNAPSHOT_COLUMNS
 from kestrel.session import work_path
 from kestrel.sources.messages import publish_messages as publish
 from kestrel.sources.snapshots import read_snapshot_export
@@ -39,13 +40,28 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_snapshot_export(spark: SparkSession, export: str, output: str, *,
                            fmt: str = "csv") -> DataFrame:
     """Read the export (headed CSV by default), bind its columns by name
-    (failing when one is missing), write invalid rows with the first failing
-    column to ``<output>/quarantine`` and the distinct valid rows to
-    ``<output>/training``; return the training table."""
+    (failing when one is missing), and write it once, partitioned by status:
+    ``<output>/status=training`` holds the distinct valid rows and
+    ``<output>/status=quarantine`` the invalid ones with ``failed_column``,
+    the first failing column. The export is parsed once for both. Returns
+    the training table."""
     bound = mt.conform_schema(read_snapshot_export(spark, export, fmt=fmt))
-    mt.snapshot_quarantine(bound).write.mode("overwrite").parquet(f"{output}/quarantine")
-    mt.valid_snapshots(bound).write.mode("overwrite").parquet(f"{output}/training")
-    return spark.read.parquet(f"{output}/training")
+    failed = mt.snapshot_failure(bound)
+    classified = bound.select(
+        "*", failed.alias("failed_column"),
+        F.when(failed.isNull(), F.lit("training")).otherwise(F.lit("quarantine")).alias("status"))
+    classified.distinct().write.mode("overwrite").partitionBy("status").parquet(output)
+    return read_training_table(spark, output)
+
+
+def read_training_table(spark: SparkSession, output: str) -> DataFrame:
+    return (spark.read.parquet(output).where(F.col("status") == "training")
+            .select(*SNAPSHOT_COLUMNS))
+
+
+def read_snapshot_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    return (spark.read.parquet(output).where(F.col("status") == "quarantine")
+            .select(*SNAPSHOT_COLUMNS, "failed_column"))
 
 
 def load_match_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -85,7 +85,7 @@ def test_validation(spark, tmp_path):
     clean = jobs.load_match_snapshots(spark, folder, output=os.path.join(folder, "out"))
     assert sorted(r.match_id for r in clean.collect()) == [4000000001, 4000000001, 4000000002]
     quarantine = {r.match_id: r.failed_column
-                  for r in spark.read.parquet(os.path.join(folder, "out", "quarantine")).collect()}
+                  for r in jobs.read_snapshot_quarantine(spark, os.path.join(folder, "out")).collect()}
     assert quarantine == {4000000003: "blue_win", 4000000004: "blue_gold",
                           4000000005: "blue_minions_killed"}
 
