@@ -17,11 +17,9 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["msg_id"]).select(*MESSAGE_COLUMNS)
 
 
-def start_dedupe(spark: SparkSession, source: str, output: str, checkpoint: str, *,
-                 file_glob: str | None = None, max_files_per_trigger: int | None = None,
+def start_dedupe(messages: DataFrame, output: str, checkpoint: str, *,
                  trigger: str | float | None = "available-now"):
-    messages = read_topic_stream(spark, source, file_glob=file_glob,
-                                 max_per_trigger=max_files_per_trigger)
+    """Append the deduplicated stream to the table at ``output``."""
     return runner.append_to_table(dedupe_messages(messages), output, checkpoint, trigger=trigger)
 
 
@@ -30,5 +28,6 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     output = work_path(spark, "deduped-messages")
     checkpoint = work_path(spark, "deduped-messages-checkpoint")
     source, pattern = stream_source(data_dir, "keyed_messages")
-    runner.finish(start_dedupe(spark, source, output, checkpoint, file_glob=pattern))
+    messages = read_topic_stream(spark, source, file_glob=pattern)
+    runner.finish(start_dedupe(messages, output, checkpoint))
     return runner.read_output(spark, output, BROKER_MESSAGE)

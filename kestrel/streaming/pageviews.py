@@ -36,17 +36,12 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
     return bad.select("line_id", "source_file", "line", "reason").dropDuplicates(["line_id"])
 
 
-def start_project_totals(spark: SparkSession, source: str, output: str, checkpoint: str, *,
-                         file_glob: str | None = None, max_files_per_trigger: int | None = None,
+def start_project_totals(lines: DataFrame, output: str, checkpoint: str, *,
                          trigger: str | float | None = "available-now"):
     """Totals of the projects each trigger changed go to
     ``<output>/totals/epoch=<id>``; invalid lines to ``<output>/quarantine``."""
-    lines = read_line_stream(spark, source, file_glob=file_glob,
-                             max_files_per_trigger=max_files_per_trigger)
     totals = runner.emit_by_epoch(project_totals(lines), f"{output}/totals",
                                   f"{checkpoint}/totals", output_mode="update", trigger=trigger)
-    lines = read_line_stream(spark, source, file_glob=file_glob,
-                             max_files_per_trigger=max_files_per_trigger)
     side = runner.append_to_table(invalid_lines(lines), f"{output}/quarantine",
                                   f"{checkpoint}/quarantine", trigger=trigger)
     return totals, side
@@ -62,5 +57,6 @@ def stream_hits_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
     output = work_path(spark, "project-totals")
     checkpoint = work_path(spark, "project-totals-checkpoint")
     source, pattern = stream_source(data_dir, "pageview_lines")
-    runner.finish(*start_project_totals(spark, source, output, checkpoint, file_glob=pattern))
+    lines = read_line_stream(spark, source, file_glob=pattern)
+    runner.finish(*start_project_totals(lines, output, checkpoint))
     return current_totals(spark, output)

@@ -73,25 +73,26 @@ def write_predictions(predictions: DataFrame, store: str, checkpoint: str, *,
     return runner.with_trigger(writer, trigger).start()
 
 
-def start_scoring(spark: SparkSession, source: str, model_dir: str, store: str, quarantine: str,
-                  checkpoint: str, *, file_glob: str | None = None,
-                  max_files_per_trigger: int | None = None,
-                  trigger: str | float | None = "available-now", as_text: bool = False):
-    """Start the scoring job and its quarantine side job."""
+def start_scoring(messages: DataFrame, model_dir: str, store: str, quarantine: str,
+                  checkpoint: str, *, trigger: str | float | None = "available-now",
+                  as_text: bool = False):
+    """Start the scoring job and its quarantine side job on a stream of
+    match-topic records. The model is loaded once, here."""
     model = ml.load_model(model_dir)
-    messages = read_topic_stream(spark, source, file_glob=file_glob,
-                                 max_per_trigger=max_files_per_trigger)
     predictions = score_stream(messages, model)
     if as_text:
         predictions = as_store_rows(predictions)
     scoring = write_predictions(predictions, store, f"{checkpoint}/predictions", trigger=trigger)
-    messages = read_topic_stream(spark, source, file_glob=file_glob,
-                                 max_per_trigger=max_files_per_trigger)
     side = runner.append_to_table(quarantine_stream(messages), quarantine,
                                   f"{checkpoint}/quarantine", trigger=trigger)
     return scoring, side
 
 
+def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    source, pattern = stream_source(data_dir, TOPIC)
+    return read_topic_stream(spark, source, file_glob=pattern)
+
+
 def current_store(spark: SparkSession, store: str) -> DataFrame:
     """One row per match: the prediction of its highest message id."""
     written = runner.read_output(spark, store, SCORED_OUTPUT)
@@ -103,10 +104,8 @@ def stream_score_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     folder's export, and return the store's current rows."""
     out = work_path(spark, "scoring")
     checkpoint = work_path(spark, "scoring-checkpoint")
-    source, pattern = stream_source(data_dir, TOPIC)
-    runner.finish(*start_scoring(spark, source, model_path(spark, data_dir),
-                                 f"{out}/store", f"{out}/quarantine", checkpoint,
-                                 file_glob=pattern))
+    runner.finish(*start_scoring(_topic(spark, data_dir), model_path(spark, data_dir),
+                                 f"{out}/store", f"{out}/quarantine", checkpoint))
     return current_store(spark, f"{out}/store")
 
 
@@ -115,8 +114,6 @@ def stream_write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     in its text layout; return the rows written."""
     out = work_path(spark, "prediction-writes")
     checkpoint = work_path(spark, "prediction-writes-checkpoint")
-    source, pattern = stream_source(data_dir, TOPIC)
-    runner.finish(*start_scoring(spark, source, model_path(spark, data_dir),
-                                 f"{out}/store", f"{out}/quarantine", checkpoint,
-                                 file_glob=pattern, as_text=True))
+    runner.finish(*start_scoring(_topic(spark, data_dir), model_path(spark, data_dir),
+                                 f"{out}/store", f"{out}/quarantine", checkpoint, as_text=True))
     return runner.read_output(spark, f"{out}/store", STORE_OUTPUT)

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from kestrel.operators import averages as av
 from kestrel.plans import keyed as jobs
 from kestrel.plans.keyed_sql import RUNNING_AVERAGE_SQL
+from kestrel.sources.messages import read_topic_stream
 from kestrel.streaming import averages as streams
 from kestrel.streaming import dedupe
 from kestrel.streaming import runner
@@ -65,7 +66,7 @@ def test_stream_emits_one_row_per_message(spark, scratch):
     first, second = _two_batches()
     stage(spark, landing, "keyed_messages", first)
     stage(spark, landing, "keyed_messages", second)
-    runner.finish(*streams.start_running_average(spark, landing, out, ckpt, max_files_per_trigger=1))
+    runner.finish(*streams.start_running_average(read_topic_stream(spark, landing, max_per_trigger=1), out, ckpt))
     rows = sorted((r.msg_id, r.key, r.average) for r in spark.read.parquet(f"{out}/averages").collect())
     assert rows == [(0, "a", 1.0), (1, "b", 10.0), (2, "a", 1.5), (3, "a", 3.0), (4, "c", 0.0)]
 
@@ -78,8 +79,8 @@ def test_complete_and_update_modes(spark, scratch):
     for mode, expected in [("complete", [[("a", 1.5), ("b", 10.0)], [("a", 3.0), ("b", 10.0), ("c", 0.0)]]),
                            ("update", [[("a", 1.5), ("b", 10.0)], [("a", 3.0), ("c", 0.0)]])]:
         out, ckpt = os.path.join(scratch, mode), os.path.join(scratch, f"{mode}-ckpt")
-        runner.finish(streams.start_key_averages(spark, landing, out, ckpt, output_mode=mode,
-                                                 max_files_per_trigger=1))
+        runner.finish(streams.start_key_averages(read_topic_stream(spark, landing, max_per_trigger=1),
+                                                 out, ckpt, output_mode=mode))
         emitted = runner.read_epochs(spark, out, streams.AVERAGE_OUTPUT).collect()
         per_epoch = {}
         for r in emitted:
@@ -91,11 +92,11 @@ def test_restart_resumes_without_loss_or_repeats(spark, scratch):
     landing, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
     rows = messages(["a,1", "b,2", "a,3", "c,4", "a,5", "b,6", "x", "c,8"], copies=(1, 2))
     stage(spark, landing, "keyed_messages", rows[:3])
-    runner.finish(*streams.start_running_average(spark, landing, out, ckpt))
+    runner.finish(*streams.start_running_average(read_topic_stream(spark, landing), out, ckpt))
     # The copies of messages 1 and 2 arrive after the restart, in a later file.
     stage(spark, landing, "keyed_messages", rows[3:6])
     stage(spark, landing, "keyed_messages", rows[6:])
-    runner.finish(*streams.start_running_average(spark, landing, out, ckpt, max_files_per_trigger=1))
+    runner.finish(*streams.start_running_average(read_topic_stream(spark, landing, max_per_trigger=1), out, ckpt))
     got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/averages").select("msg_id", "key", "average").collect())
     batch = av.running_average(av.parse_keyed_values(spark.createDataFrame(rows, "msg_id long, kafka_partition int, kafka_offset long, msg_key string, payload string, broker_ts timestamp")))
     assert got == sorted(tuple(r) for r in batch.collect())
@@ -108,7 +109,7 @@ def test_dedupe_drops_late_copies(spark, scratch):
     rows = messages(["a,1", "b,2", "c,3", "d,4"], copies=(0, 2))
     stage(spark, landing, "keyed_messages", rows[:2])
     stage(spark, landing, "keyed_messages", rows[2:])
-    runner.finish(dedupe.start_dedupe(spark, landing, out, ckpt, max_files_per_trigger=1))
+    runner.finish(dedupe.start_dedupe(read_topic_stream(spark, landing, max_per_trigger=1), out, ckpt))
     assert sorted(r.msg_id for r in spark.read.parquet(out).collect()) == [0, 1, 2, 3]
 
 
@@ -124,7 +125,7 @@ def test_batching_does_not_change_results(spark, values, cuts):
     for lo, hi in zip(edges, edges[1:]):
         if hi > lo:
             stage(spark, landing, "keyed_messages", rows[lo:hi])
-    runner.finish(*streams.start_running_average(spark, landing, out, ckpt, max_files_per_trigger=1))
+    runner.finish(*streams.start_running_average(read_topic_stream(spark, landing, max_per_trigger=1), out, ckpt))
     got = {r.msg_id: r.average for r in spark.read.parquet(f"{out}/averages").collect()}
     sums: dict[str, list[int]] = {}
     for i, (k, v) in enumerate(values):

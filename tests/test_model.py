@@ -12,6 +12,7 @@ from kestrel.operators import matches as mt
 from kestrel.operators import model as ml
 from kestrel.plans import matches as jobs
 from kestrel.schemas import FEATURE_COLUMNS
+from kestrel.sources.messages import read_topic_stream
 from kestrel.streaming import runner, scoring
 from tests.streams import stage
 
@@ -62,9 +63,9 @@ def test_stream_scores_equal_batch_scores(spark, mid_dir, fitted, scratch):
     half = len(raw) // 2
     stage(spark, landing, "match_messages", [tuple(r) for r in raw[:half]])
     store, quarantine, ckpt = (os.path.join(scratch, d) for d in ("store", "quarantine", "ckpt"))
-    runner.finish(*scoring.start_scoring(spark, landing, path, store, quarantine, ckpt))
+    runner.finish(*scoring.start_scoring(read_topic_stream(spark, landing), path, store, quarantine, ckpt))
     stage(spark, landing, "match_messages", [tuple(r) for r in raw[half:]])
-    runner.finish(*scoring.start_scoring(spark, landing, path, store, quarantine, ckpt))
+    runner.finish(*scoring.start_scoring(read_topic_stream(spark, landing), path, store, quarantine, ckpt))
     streamed = scoring.current_store(spark, store)
     batch = ml.score(model, mt.match_features(mt.latest_per_match(jobs.parse_matches(spark, mid_dir))))
     assert sorted(map(tuple, streamed.collect())) == sorted(

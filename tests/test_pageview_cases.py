@@ -196,9 +196,9 @@ def test_live_totals_survive_a_restart(spark, scratch):
     rows = [(i, "chunk-0", line) for i, line in enumerate(HOUR + DAMAGED)]
     # Line 2 is read again by a later chunk, after the restart.
     stage(spark, landing, "pageview_lines", rows[:10])
-    runner.finish(*live.start_project_totals(spark, landing, out, ckpt))
+    runner.finish(*live.start_project_totals(live.read_line_stream(spark, landing), out, ckpt))
     stage(spark, landing, "pageview_lines", rows[10:] + [rows[2]])
-    runner.finish(*live.start_project_totals(spark, landing, out, ckpt))
+    runner.finish(*live.start_project_totals(live.read_line_stream(spark, landing), out, ckpt))
     got = sorted(tuple(r) for r in live.current_totals(spark, out).collect())
     folder = os.path.join(scratch, "table")
     lines_table(spark, folder, HOUR + DAMAGED)

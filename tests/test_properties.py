@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from kestrel.operators import averages as av
 from kestrel.operators import matches as mt
 from kestrel.schemas import BROKER_MESSAGE, MATCH_SNAPSHOT
+from kestrel.sources.messages import read_topic_stream
 from kestrel.streaming import averages as streams
 from kestrel.streaming import runner
 from tests.streams import stage
@@ -43,8 +44,8 @@ def test_key_means_do_not_depend_on_batching(spark, values, cuts):
     for lo, hi in zip(edges, edges[1:]):
         if hi > lo:
             stage(spark, landing, "keyed_messages", rows[lo:hi])
-    runner.finish(streams.start_key_averages(spark, landing, out, ckpt, output_mode="update",
-                                             max_files_per_trigger=1))
+    runner.finish(streams.start_key_averages(read_topic_stream(spark, landing, max_per_trigger=1),
+                                             out, ckpt, output_mode="update"))
     streamed = sorted(tuple(r) for r in streams.final_update_averages(spark, out).collect())
     batch = av.key_averages(av.parse_keyed_values(spark.createDataFrame(rows, BROKER_MESSAGE)))
     assert streamed == sorted(tuple(r) for r in batch.collect())
