@@ -15,10 +15,10 @@ import sys
 
 from kestrel.plans import keyed, matches, pageviews, predictions
 from kestrel.session import build_session
-from kestrel.streaming import averages, dedupe, scoring
+from kestrel.streaming import averages, dedupe, lateness, scoring
 from kestrel.streaming import pageviews as live_pageviews
 
-MODULES = (pageviews, keyed, matches, predictions, averages, dedupe, live_pageviews, scoring)
+MODULES = (pageviews, keyed, matches, predictions, averages, dedupe, lateness, live_pageviews, scoring)
 
 
 def jobs() -> dict[str, object]:

@@ -80,4 +80,5 @@ KEYED_SQL = {
     "stream_average_update": KEY_AVERAGES_SQL,
     "stream_checkpointed": KEY_AVERAGES_SQL,
     "late_messages": LATE_MESSAGES_SQL,
+    "stream_late_message_report": LATE_MESSAGES_SQL,
 }

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from kestrel.operators import averages as av
 from kestrel.plans import keyed as jobs
 from kestrel.plans.keyed_sql import RUNNING_AVERAGE_SQL
+from kestrel.schemas import BROKER_MESSAGE
 from kestrel.sources.messages import read_topic_stream
 from kestrel.streaming import averages as streams
 from kestrel.streaming import dedupe
@@ -174,3 +175,21 @@ def test_running_average_shuffles_the_rows_once(spark, mid_dir):
     text = df._jdf.queryExecution().executedPlan().toString()
     final = text.split("== Initial Plan ==")[0]
     assert final.count("REPARTITION_BY_COL") == 2 and "ReusedExchange" in final
+
+
+def test_live_late_report_matches_the_batch_report(spark, scratch):
+    import datetime as dt
+    from kestrel.streaming import lateness
+    from tests.tables import T0
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    # Made-up broker records: partition 0 gets a late record in each chunk,
+    # and a record of the first chunk is delivered again after the restart.
+    seconds = [0, 10, 5, 20, 30, 12, 40, 41, 39, 50]
+    rows = [(i, i % 2, i // 2, None, "a,1", T0 + dt.timedelta(seconds=s)) for i, s in enumerate(seconds)]
+    stage(spark, landing, "keyed_messages", rows[:5])
+    runner.finish(lateness.start_late_message_report(read_topic_stream(spark, landing), out, ckpt))
+    stage(spark, landing, "keyed_messages", rows[5:] + [rows[2]])
+    runner.finish(lateness.start_late_message_report(read_topic_stream(spark, landing), out, ckpt))
+    live = sorted(tuple(r) for r in lateness.current_report(spark, out).collect())
+    batch = av.late_messages(spark.createDataFrame(rows, BROKER_MESSAGE))
+    assert live == sorted(tuple(r) for r in batch.collect())

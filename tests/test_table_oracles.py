@@ -11,6 +11,7 @@ from kestrel.plans.match_sql import MATCH_SQL
 from kestrel.plans.prediction_sql import PREDICTION_SQL
 from kestrel.streaming import averages as average_streams
 from kestrel.streaming import dedupe as dedupe_streams
+from kestrel.streaming import lateness
 from kestrel.streaming import pageviews as pageview_streams
 from kestrel.plans.pageview_sql import PAGEVIEW_SQL
 from tests.oracle import assert_matches_sql
@@ -27,6 +28,8 @@ JOBS.update({
     "stream_dedupe_messages": (dedupe_streams.stream_dedupe_messages, KEYED_SQL["stream_dedupe_messages"]),
     "stream_hits_per_project": (pageview_streams.stream_hits_per_project,
                                 PAGEVIEW_SQL["stream_hits_per_project"]),
+    "stream_late_message_report": (lateness.stream_late_message_report,
+                                   KEYED_SQL["stream_late_message_report"]),
 })
 
 
