@@ -96,6 +96,21 @@ SELECT CAST(match_id AS VARCHAR) AS key,
 FROM (SELECT DISTINCT {_ALL} FROM match_snapshots)
 """
 
+MATCH_LATE_MESSAGES_SQL = """
+WITH msgs AS (
+  SELECT DISTINCT kafka_partition, kafka_offset, broker_ts FROM match_messages
+), prior AS (
+  SELECT *, max(broker_ts) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM msgs
+)
+SELECT kafka_partition, count(*) AS messages,
+       count(*) FILTER (WHERE prior_max > broker_ts) AS late_messages,
+       coalesce(max(CASE WHEN prior_max > broker_ts
+                         THEN epoch(prior_max) - epoch(broker_ts) END), 0.0) AS max_lag_seconds
+FROM prior GROUP BY kafka_partition
+"""
+
 # Every match job with an exact answer, by job name.
 MATCH_SQL = {
     "parse_matches": PARSE_MATCHES_SQL,
@@ -106,4 +121,5 @@ MATCH_SQL = {
     "blue_win_rate": BLUE_WIN_RATE_SQL,
     "win_rate_by_gold_lead": WIN_RATE_BY_GOLD_LEAD_SQL,
     "publish_messages": PUBLISH_MESSAGES_SQL,
+    "match_late_messages": MATCH_LATE_MESSAGES_SQL,
 }

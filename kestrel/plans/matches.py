@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import matches as mt
+from kestrel.operators.averages import late_messages
 from kestrel.operators import model as ml
 from kestrel.schemas import SNAPSHOT_COLUMNS
 from kestrel.session import work_path
@@ -184,6 +185,11 @@ def match_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.match_message_quarantine(match_messages(spark, data_dir))
 
 
+def match_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late broker times per partition of the stored match topic."""
+    return late_messages(match_messages(spark, data_dir))
+
+
 def score_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every valid match message with the saved forest."""
     model = ml.load_model(model_path(spark, data_dir))
