@@ -349,7 +349,10 @@ def first_records(records: DataFrame, n: int = 15, copies: bool = True) -> DataF
 
     ``dense_rank`` gives copies of a line the same rank, and the rank filter
     lets every task keep only its first ``n`` lines before the single-task
-    merge, so the table is never shuffled for ``n`` rows."""
+    merge, so the table is never shuffled for ``n`` rows. Unique records
+    need no ranks: an ordered limit keeps a top-``n`` heap per task."""
+    if not copies:
+        return records.select(*RECORD_COLUMNS).orderBy("line_id").limit(n)
     w = Window.orderBy("line_id")
     head = (records.withColumn("_r", F.dense_rank().over(w))
             .where(F.col("_r") <= n)
