@@ -11,6 +11,7 @@ from kestrel.functions.text import (
     ascii_term,
     digits_at_most,
     double_text,
+    fail_if,
     piece,
     pieces,
     strict_bigint,
@@ -25,6 +26,7 @@ __all__ = [
     "ascii_term",
     "digits_at_most",
     "double_text",
+    "fail_if",
     "piece",
     "pieces",
     "strict_bigint",

@@ -92,6 +92,12 @@ def ascii_term(raw_piece: Column | str) -> Column:
     return F.lower(F.regexp_replace(_col(raw_piece), NON_ASCII_WORD, ""))
 
 
+def fail_if(condition: Column, message: Column) -> Column:
+    """A boolean that is true where ``condition`` is false and stops the job
+    with ``message`` where it is true; for ``on_error="fail"`` parsing."""
+    return F.when(condition, F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
+
+
 def double_text(value: Column | str) -> Column:
     """Render a double as text that parses back to the identical value.
 

@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.functions import piece, pieces, strict_bigint, strict_decimal, strict_signed_int
+from kestrel.functions import (
+    fail_if,
+    piece,
+    pieces,
+    strict_bigint,
+    strict_decimal,
+    strict_signed_int,
+)
 from kestrel.schemas import FEATURE_COLUMNS, MATCH_SNAPSHOT, SNAPSHOT_COLUMNS, STATISTIC_COLUMNS
 
 # Quarantine reasons for match messages, in the order they are tested.
@@ -46,10 +53,17 @@ def classify_match_messages(messages: DataFrame) -> DataFrame:
             .drop("_n"))
 
 
-def match_snapshots_from_messages(messages: DataFrame) -> DataFrame:
-    """Valid messages as ``msg_id`` plus the 18 typed fields, copies kept."""
-    return (classify_match_messages(messages).where(F.col("reason").isNull())
-            .select("msg_id", *SNAPSHOT_COLUMNS))
+def match_snapshots_from_messages(messages: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Valid messages as ``msg_id`` plus the 18 typed fields, copies kept.
+    ``on_error="fail"`` stops the job at the first invalid message."""
+    classified = classify_match_messages(messages)
+    valid = F.col("reason").isNull()
+    if on_error == "fail":
+        valid = fail_if(~valid, F.concat(F.lit("invalid match message: "),
+                                         F.coalesce(F.col("payload"), F.lit("null"))))
+    elif on_error != "drop":
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    return classified.where(valid).select("msg_id", *SNAPSHOT_COLUMNS)
 
 
 def parse_matches(messages: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions import BIGINT_DIGITS, piece, strict_bigint
+from kestrel.functions import BIGINT_DIGITS, fail_if, piece, strict_bigint
 from kestrel.schemas import RECORD_COLUMNS
 
 # Quarantine reasons, in the order they are tested.
@@ -108,14 +108,20 @@ def cast_pageviews(parsed: DataFrame) -> DataFrame:
     )
 
 
-def valid_records(lines: DataFrame) -> DataFrame:
+def valid_records(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """Typed rows of the valid lines. Copies of a line are kept; the
     record operators below remove them.
 
     The validity test is one regular expression over the line, evaluated
     before the single split, so the filter that reaches the scan does not
-    repeat the split."""
-    ok = lines.where(F.col("line").rlike(VALID_LINE)).select("line_id", _pieces().alias("_p"))
+    repeat the split. ``on_error="drop"`` leaves invalid lines out (see
+    :func:`pageview_quarantine`); ``"fail"`` stops the job at the first one."""
+    valid = F.col("line").rlike(VALID_LINE)
+    if on_error == "fail":
+        valid = fail_if(~valid, F.concat(F.lit("invalid page-view line: "), F.col("line")))
+    elif on_error != "drop":
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    ok = lines.where(valid).select("line_id", _pieces().alias("_p"))
     return ok.select("line_id", *_typed_fields(F.col("_p")))
 
 

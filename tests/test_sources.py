@@ -38,3 +38,26 @@ def test_kafka_records_map_to_the_stored_layout(spark):
     assert _from_kafka(raw).columns == MESSAGE_COLUMNS
     assert (plain.msg_id, plain.kafka_partition, plain.kafka_offset, plain.payload) == (None, 2, 40, "a,3")
     assert stamped.msg_id == 17
+
+
+def test_failing_parsers_stop_on_bad_input(spark):
+    import pytest
+    from kestrel.operators import averages as av
+    from kestrel.operators import matches as mt
+    from kestrel.schemas import BROKER_MESSAGE
+    from tests.tables import messages
+    lines = spark.createDataFrame([(0, "f", "en a 1 2"), (1, "f", "en b x 2")],
+                                  "line_id long, source_file string, line string")
+    assert pv.valid_records(lines).count() == 1
+    with pytest.raises(Exception, match="invalid page-view line: en b x 2"):
+        pv.valid_records(lines, on_error="fail").collect()
+    good = spark.createDataFrame(messages(["a,1", "b,2"]), BROKER_MESSAGE)
+    assert av.keyed_values(good, on_error="fail").count() == 2
+    bad = spark.createDataFrame(messages(["a,1", "b, 2"]), BROKER_MESSAGE)
+    with pytest.raises(Exception, match="invalid payload: b, 2"):
+        av.keyed_values(bad, on_error="fail").collect()
+    header = spark.createDataFrame(messages(["matchId,blue_win"]), BROKER_MESSAGE)
+    with pytest.raises(Exception, match="invalid match message"):
+        mt.match_snapshots_from_messages(header, on_error="fail").collect()
+    with pytest.raises(ValueError):
+        pv.valid_records(lines, on_error="keep")
