@@ -329,12 +329,21 @@ def language_of(project_code: Column | str) -> Column:
 
 
 def hits_per_language(records: DataFrame, copies: bool = True) -> DataFrame:
-    """Hits per (language, project), per language and in total (a rollup)."""
+    """Hits per (language, project), per language and in total (a rollup).
+
+    The grand total comes from a global aggregation over the same
+    deduplicated rows (the exchange is shared), so it is present even for an
+    empty hour, as a total of null."""
     rows = _once(records, "project_code", "page_hits", copies=copies).withColumn(
         "language", language_of("project_code"))
-    return (rows.rollup("language", "project_code")
-            .agg(F.sum("page_hits").alias("total_hits"))
-            .select("language", "project_code", "total_hits"))
+    levels = (rows.rollup("language", "project_code")
+              .agg(F.sum("page_hits").alias("total_hits"), F.grouping_id().alias("_level"))
+              .where(F.col("_level") < 3)
+              .select("language", "project_code", "total_hits"))
+    total = rows.agg(F.lit(None).cast("string").alias("language"),
+                     F.lit(None).cast("string").alias("project_code"),
+                     F.sum("page_hits").alias("total_hits"))
+    return levels.unionByName(total)
 
 
 def page_size_histogram(records: DataFrame, copies: bool = True) -> DataFrame:

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from kestrel.operators import matches as mt
-from kestrel.operators.averages import late_messages
 from kestrel.operators import model as ml
-from kestrel.schemas import SNAPSHOT_COLUMNS
+from kestrel.operators.averages import late_messages
+from kestrel.schemas import MATCH_SNAPSHOT, SNAPSHOT_COLUMNS
 from kestrel.session import work_path
 from kestrel.sources.messages import publish_messages as publish
 from kestrel.sources.snapshots import read_snapshot_export
@@ -55,14 +56,19 @@ def ingest_snapshot_export(spark: SparkSession, export: str, output: str, *,
     return read_training_table(spark, output)
 
 
+# Layout of the table written by :func:`ingest_snapshot_export`.
+STORED_SNAPSHOTS = StructType(MATCH_SNAPSHOT.fields + [StructField("failed_column", StringType()),
+                                                       StructField("status", StringType())])
+
+
 def read_training_table(spark: SparkSession, output: str) -> DataFrame:
-    return (spark.read.parquet(output).where(F.col("status") == "training")
-            .select(*SNAPSHOT_COLUMNS))
+    return (spark.read.schema(STORED_SNAPSHOTS).parquet(output)
+            .where(F.col("status") == "training").select(*SNAPSHOT_COLUMNS))
 
 
 def read_snapshot_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    return (spark.read.parquet(output).where(F.col("status") == "quarantine")
-            .select(*SNAPSHOT_COLUMNS, "failed_column"))
+    return (spark.read.schema(STORED_SNAPSHOTS).parquet(output)
+            .where(F.col("status") == "quarantine").select(*SNAPSHOT_COLUMNS, "failed_column"))
 
 
 def load_match_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -230,7 +230,8 @@ SELECT (SELECT count(*) FROM records) AS records,
        (SELECT min(page_size) FROM records) AS min_size,
        (SELECT max(page_size) FROM records) AS max_size,
        (SELECT avg(page_size) FROM records) AS mean_size,
-       (SELECT count(*) FILTER (WHERE page_hits = 1) / count(*) FROM records) AS single_view_share,
+       (SELECT CASE WHEN count(*) = 0 THEN NULL
+                    ELSE count(*) FILTER (WHERE page_hits = 1) / count(*) END FROM records) AS single_view_share,
        (SELECT count(*) FROM records WHERE starts_with(page_title, 'The')) AS the_prefix,
        (SELECT count(*) FROM records WHERE starts_with(page_title, 'The') AND project_code <> 'en')
          AS the_prefix_outside_en,

@@ -57,12 +57,19 @@ def write_pageview_tables(raw_lines: DataFrame, output: str) -> None:
      .write.mode("overwrite").partitionBy("status").parquet(output))
 
 
+# Layout of the table written by :func:`write_pageview_tables`.
+STORED_LINES = ("line_id bigint, source_file string, line string, project_code string, "
+                "page_title string, page_hits bigint, page_size bigint, reason string, status string")
+
+
 def read_records_table(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).where(F.col("status") == "record").select(*RECORD_COLUMNS)
+    return (spark.read.schema(STORED_LINES).parquet(output)
+            .where(F.col("status") == "record").select(*RECORD_COLUMNS))
 
 
 def read_quarantine_table(spark: SparkSession, output: str) -> DataFrame:
-    return (spark.read.parquet(output).where(F.col("status") == "quarantine")
+    return (spark.read.schema(STORED_LINES).parquet(output)
+            .where(F.col("status") == "quarantine")
             .select("line_id", "source_file", "line", "reason"))
 
 

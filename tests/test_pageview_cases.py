@@ -205,3 +205,15 @@ def test_live_totals_survive_a_restart(spark, scratch):
     assert got == sorted(tuple(r) for r in jobs.hits_per_project(spark, folder).collect())
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).count()
     assert quarantined == jobs.pageview_quarantine(spark, folder).count()
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    lines_table(spark, folder, [])
+    return folder
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_empty_hour_matches_sql(spark, empty_dir, name):
+    assert_matches_sql(getattr(jobs, name)(spark, empty_dir), PAGEVIEW_SQL[name], empty_dir)
