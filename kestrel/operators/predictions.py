@@ -131,23 +131,32 @@ def _latest(rows: DataFrame) -> DataFrame:
     return chosen.select("match_id", *[F.col(f"w.{c}").alias(c) for c in STORE_COLUMNS[1:]])
 
 
-def _versions(spark: SparkSession, store: str) -> DataFrame | None:
-    """All versions of the table, or None when nothing was written yet."""
+# Layout of the current-state table: one folder per version.
+STORE_SCHEMA = ("match_id bigint, blue_win int, win_probability double, written_at timestamp, "
+                "write_id bigint, version int")
+
+
+def _versions(spark: SparkSession, store: str) -> DataFrame:
+    """All versions of the table; no rows before the first merge."""
     try:
-        return spark.read.parquet(store)
+        return spark.read.schema(STORE_SCHEMA).parquet(store)
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], STORE_SCHEMA)
         raise
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    """The latest version of a current-state table, or None before the first merge."""
+def _latest_version(spark: SparkSession, store: str) -> tuple[DataFrame, int]:
     versions = _versions(spark, store)
-    if versions is None:
-        return None
-    last = versions.agg(F.max("version")).scalar()
-    return versions.where(F.col("version") == last).select(*STORE_COLUMNS)
+    last = versions.agg(F.max("version")).first()[0]
+    last = int(last) if last is not None else 0
+    return versions.where(F.col("version") == last).select(*STORE_COLUMNS), last
+
+
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The latest version of a current-state table (no rows before the
+    first merge)."""
+    return _latest_version(spark, store)[0]
 
 
 def merge_predictions(spark: SparkSession, batch: DataFrame, store: str) -> int:
@@ -159,12 +168,8 @@ def merge_predictions(spark: SparkSession, batch: DataFrame, store: str) -> int:
     next ``version=<n>`` folder; earlier versions stay readable. Returns the
     new version number."""
     incoming = current_predictions(batch, keep_write_id=True).select(*STORE_COLUMNS)
-    versions = _versions(spark, store)
-    if versions is None:
-        merged, version = incoming, 1
-    else:
-        last = versions.agg(F.max("version")).first()[0]
-        existing = versions.where(F.col("version") == last).select(*STORE_COLUMNS)
-        merged, version = existing.unionByName(incoming), int(last) + 1
+    existing, last = _latest_version(spark, store)
+    merged = existing.unionByName(incoming)
+    version = last + 1
     _latest(merged).write.mode("overwrite").parquet(f"{store.rstrip('/')}/version={version}")
     return version

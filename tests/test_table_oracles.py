@@ -43,3 +43,18 @@ def test_job_matches_sql(spark, mid_dir, name):
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = JOBS[name]
     assert_matches_sql(job(spark, odd_dir), sql, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark, tmp_path_factory):
+    from tests.tables import write_table
+    folder = str(tmp_path_factory.mktemp("empty-tables"))
+    for name in ("pageview_lines", "keyed_messages", "match_snapshots", "match_messages", "prediction_log"):
+        write_table(spark, folder, name, [])
+    return folder
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_sql_on_empty_tables(spark, empty_tables, name):
+    job, sql = JOBS[name]
+    assert_matches_sql(job(spark, empty_tables), sql, empty_tables)
