@@ -183,8 +183,20 @@ def test_unique_records_give_the_same_answers(spark, damaged_dir):
 
 
 def test_question_report_covers_every_question(spark, hour_dir):
-    report = jobs.pageview_question_report(spark, hour_dir)
-    assert {r.question for r in report.collect()} == set(range(1, 14))
+    report = jobs.pageview_question_report(spark, hour_dir).collect()
+    assert {r.question for r in report} == set(range(1, 14))
+    answers = {}
+    for r in sorted(report, key=lambda r: (r.question, r.item, r.answer)):
+        answers.setdefault(r.question, []).append(r.answer)
+    assert answers[2] == ["records=8"]
+    assert answers[3] == ["min_size=0 max_size=5000000000 mean_size=1.250000125E9"]
+    assert sorted(answers[4]) == sorted(
+        f"line_id={r.line_id} project_code={r.project_code} page_title={r.page_title} "
+        f"page_hits={r.page_hits} page_size={r.page_size}"
+        for r in jobs.largest_pages(spark, hour_dir).collect())
+    assert answers[9][0] == "rank=1 project_code=de total_hits=10"
+    assert sorted(answers[12]) == ["distinct_terms=11", "distinct_terms=12"]
+    assert sorted(answers[13]) == ["page_title=The_Cat records=2", "term=cat occurrences=4"]
 
 
 def test_live_totals_survive_a_restart(spark, scratch):
