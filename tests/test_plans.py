@@ -46,3 +46,18 @@ def test_lookup_filters_before_the_aggregation(spark, mid_dir):
     text = optimized(prediction_jobs.lookup_prediction(spark, mid_dir))
     aggregate_at = text.index("Aggregate")
     assert "2500000000024" in text[aggregate_at:]
+
+
+def _final(df) -> str:
+    df.collect()
+    return plan(df).split("== Initial Plan ==")[0]
+
+
+def test_term_counts_use_two_exchanges(spark, mid_dir):
+    final = _final(jobs.term_frequencies(spark, mid_dir))
+    assert final.count("Exchange hashpartitioning") == 2
+
+
+def test_language_rollup_shares_the_dedupe_exchange(spark, mid_dir):
+    final = _final(jobs.hits_per_language(spark, mid_dir))
+    assert "ReusedExchange" in final
