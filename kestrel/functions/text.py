@@ -30,9 +30,10 @@ def digits_at_most(bound: int) -> str:
     digit, then any digits."""
     text = str(bound)
     n = len(text)
+    shorter = [f"[0-9]{{1,{n - 1}}}"] if n > 1 else []
     smaller = [f"{text[:i]}[0-{int(text[i]) - 1}][0-9]{{{n - i - 1}}}"
                for i in range(n) if text[i] != "0"]
-    return "(?:[0-9]{1,%d}|%s|%s)" % (n - 1, "|".join(smaller), text)
+    return "(?:%s)" % "|".join(shorter + smaller + [text])
 
 
 # 1 to 19 digits that fit in a signed 64-bit integer.
