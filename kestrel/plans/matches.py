@@ -162,11 +162,14 @@ def _model_row(spark: SparkSession, path: str, model: PipelineModel) -> DataFram
                                  "model_path string, trees int, max_depth int, num_features int")
 
 
-def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the export, save the model, and describe what was saved."""
-    path = work_path(spark, "forest")
-    model, _ = train_from_rows(training_rows(spark, data_dir), path)
-    return _model_row(spark, path, model)
+def save_model(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Persist the fitted forest of a data folder to ``path`` (replacing any
+    model there) and describe what was saved. The forest is fitted once per
+    application and reused."""
+    model = ml.load_model(model_path(spark, data_dir))
+    path = path or work_path(spark, "forest-copy")
+    ml.save_model(model, path)
+    return _model_row(spark, path, ml.load_model(path))
 
 
 def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
