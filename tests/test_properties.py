@@ -81,3 +81,20 @@ def test_current_prediction_is_the_latest_write(spark, writes):
             value = None
         expect[key] = (int(win) if win.lstrip("-").isdigit() else None, value, at)
     assert got == expect
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(items=st.lists(st.tuples(st.integers(0, 60), st.sampled_from("ab"), st.integers(-3, 2**31 - 1)),
+                      min_size=1, max_size=40, unique_by=lambda t: t[0]),
+       width=st.integers(1, 9), copies=st.lists(st.integers(0, 39), max_size=5))
+def test_running_average_equals_a_plain_loop(spark, items, width, copies):
+    rows = [(msg_id, key, value) for msg_id, key, value in items]
+    rows += [rows[i] for i in copies if i < len(rows)]
+    values = spark.createDataFrame(rows, "msg_id long, key string, value int")
+    got = {r.msg_id: r.average for r in av.running_average(values, block_width=width).collect()}
+    sums: dict[str, list[int]] = {}
+    expect = {}
+    for msg_id, key, value in sorted(items):
+        sums.setdefault(key, []).append(value)
+        expect[msg_id] = sum(sums[key]) / len(sums[key])
+    assert got == expect
