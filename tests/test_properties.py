@@ -98,3 +98,18 @@ def test_running_average_equals_a_plain_loop(spark, items, width, copies):
         sums.setdefault(key, []).append(value)
         expect[msg_id] = sum(sums[key]) / len(sums[key])
     assert got == expect
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(items=st.lists(st.tuples(st.integers(0, 1), st.integers(0, 80), st.integers(0, 1000)),
+                      min_size=1, max_size=40, unique_by=lambda t: (t[0], t[1])),
+       width=st.integers(1, 9))
+def test_prior_maximum_equals_a_plain_loop(spark, items, width):
+    rows = spark.createDataFrame(items, "part int, pos long, v long")
+    got = {(r.part, r.pos): r.prior_max
+           for r in av.prior_maximum(rows, "part", "pos", "v", block_width=width).collect()}
+    expect = {}
+    for part, pos, _ in items:
+        earlier = [v for p, q, v in items if p == part and q < pos]
+        expect[(part, pos)] = max(earlier) if earlier else None
+    assert got == expect
