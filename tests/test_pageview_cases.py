@@ -229,3 +229,20 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_empty_hour_matches_sql(spark, empty_dir, name):
     assert_matches_sql(getattr(jobs, name)(spark, empty_dir), PAGEVIEW_SQL[name], empty_dir)
+
+
+def test_unicode_terms_against_python(spark, mid_dir):
+    import unicodedata
+
+    def python_terms(title):
+        return ["".join(ch for ch in piece if unicodedata.category(ch)[0] in "LN")
+                for piece in title.lower().split("_")]
+
+    titles = {r.line_id: r.page_title for r in jobs.load_pageviews(spark, mid_dir).collect()}
+    got = {}
+    for r in jobs.title_terms(spark, mid_dir).collect():
+        got.setdefault(r.line_id, {})[r.term_index] = r.term
+    assert got.keys() == titles.keys()
+    for line_id, title in titles.items():
+        terms = got[line_id]
+        assert [terms[i] for i in range(len(terms))] == python_terms(title), title
