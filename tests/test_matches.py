@@ -110,3 +110,18 @@ def test_parsed_and_quarantined_partition_the_messages(spark, odd_dir):
     bad = {r.msg_id for r in mt.match_message_quarantine(table).select("msg_id").collect()}
     every = {r.msg_id for r in table.select("msg_id").distinct().collect()}
     assert not good & bad and good | bad == every
+
+
+def test_null_cell_publishes_empty_and_is_quarantined_at_its_position(spark):
+    from kestrel.schemas import MATCH_SNAPSHOT
+    row = [4000000001, 1, 25000, 350, 80, 9.5, 23000, 330, 90, 9.0, 12, 1, 2, 3, 8, 0, 5, 4]
+    with_null = list(row)
+    with_null[6] = None
+    snapshots = spark.createDataFrame([tuple(row), tuple(with_null)], MATCH_SNAPSHOT)
+    published = {r.value for r in mt.snapshot_messages(snapshots).collect()}
+    assert ROW in published
+    empty = next(v for v in published if v != ROW)
+    assert empty.split(",")[6] == "" and len(empty.split(",")) == 18
+    topic = _messages(spark, [ROW, empty])
+    bad = {r.msg_id: (r.reason, r.bad_position) for r in mt.match_message_quarantine(topic).collect()}
+    assert bad == {1: ("bad_field", 7)}
