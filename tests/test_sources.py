@@ -61,3 +61,14 @@ def test_failing_parsers_stop_on_bad_input(spark):
         mt.match_snapshots_from_messages(header, on_error="fail").collect()
     with pytest.raises(ValueError):
         pv.valid_records(lines, on_error="keep")
+
+
+def test_compressed_dump_reads_like_plain_text(spark, scratch):
+    import gzip
+    lines = ["en The_Cat 5 100", "ru Москва 2 0", ""]
+    path = os.path.join(scratch, "pagecounts-20261104-140000-00001.gz")
+    with gzip.open(path, "wt", encoding="utf-8", newline="") as handle:
+        handle.write("\n".join(lines) + "\n")
+    rows = read_text_dump(spark, path).collect()
+    assert sorted(r.line for r in rows) == sorted(lines)
+    assert {r.source_file for r in rows} == {"pagecounts-20261104-140000-00001.gz"}
