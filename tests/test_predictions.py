@@ -101,3 +101,11 @@ def test_jobs_over_a_folder(spark, tmp_path):
     assert jobs.prediction_accuracy(spark, folder).first().accuracy == 0.75
     dupes = jobs.duplicate_prediction_writes(spark, folder).collect()
     assert dupes == []
+
+
+def test_calibration_band_edges(spark):
+    rows = [(0, "1", "1", "1.0", T0), (1, "2", "0", "0.0", T0), (2, "3", "1", "0.1", T0),
+            (3, "4", "0", "0.0999", T0)]
+    bands = {r.band: (r.matches, r.win_rate)
+             for r in pr.prediction_calibration(pr.current_predictions(log(spark, rows))).collect()}
+    assert bands == {9: (1, 1.0), 0: (2, 0.0), 1: (1, 1.0)}
