@@ -125,3 +125,16 @@ def test_null_cell_publishes_empty_and_is_quarantined_at_its_position(spark):
     topic = _messages(spark, [ROW, empty])
     bad = {r.msg_id: (r.reason, r.bad_position) for r in mt.match_message_quarantine(topic).collect()}
     assert bad == {1: ("bad_field", 7)}
+
+
+def test_gold_lead_bucket_edges(spark):
+    from kestrel.schemas import MATCH_SNAPSHOT
+
+    def snapshot(match_id, blue_gold, red_gold, win):
+        return (match_id, win, blue_gold, 1, 1, 7.0, red_gold, 1, 1, 7.0, 0, 0, 0, 0, 0, 0, 0, 0)
+
+    rows = [snapshot(1, 999, 1000, 0), snapshot(2, 1000, 1000, 1), snapshot(3, 1999, 1000, 1),
+            snapshot(4, 2000, 1000, 0), snapshot(5, 0, 1000, 0), snapshot(6, 0, 1001, 1)]
+    buckets = {r.gold_lead_bucket: (r.matches, r.blue_wins)
+               for r in mt.win_rate_by_gold_lead(spark.createDataFrame(rows, MATCH_SNAPSHOT)).collect()}
+    assert buckets == {-1000: (2, 0), 0: (2, 2), 1000: (1, 0), -2000: (1, 1)}
