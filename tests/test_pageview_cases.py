@@ -246,3 +246,17 @@ def test_unicode_terms_against_python(spark, mid_dir):
     for line_id, title in titles.items():
         terms = got[line_id]
         assert [terms[i] for i in range(len(terms))] == python_terms(title), title
+
+
+def test_size_digits_and_languages(spark, tmp_path):
+    folder = str(tmp_path)
+    lines_table(spark, folder, ["en a 1 0", "en b 2 9", "de.m c 3 10", "EN d 4 5000000000", " e 5 7"])
+    digits = {r.size_digits: (r.records, r.total_hits)
+              for r in jobs.page_size_histogram(spark, folder).collect()}
+    assert digits == {0: (1, 1), 1: (2, 7), 2: (1, 3), 10: (1, 4)}
+    languages = {(r.language, r.project_code): r.total_hits
+                 for r in jobs.hits_per_language(spark, folder).collect()}
+    assert languages[("de", None)] == 3 and languages[("de", "de.m")] == 3
+    assert languages[("EN", "EN")] == 4 and languages[("en", None)] == 3
+    assert languages[("", "")] == 5
+    assert languages[(None, None)] == 15
