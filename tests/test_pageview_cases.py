@@ -260,3 +260,11 @@ def test_size_digits_and_languages(spark, tmp_path):
     assert languages[("EN", "EN")] == 4 and languages[("en", None)] == 3
     assert languages[("", "")] == 5
     assert languages[(None, None)] == 15
+
+
+def test_top_titles_break_ties_by_code_point(spark, tmp_path):
+    folder = str(tmp_path)
+    lines_table(spark, folder, ["x a 5 1", "x B 5 1", "x c 2 1", "x c 3 1", "x d 1 1", "y z 1 1"])
+    ranked = [(r.project_code, r.rank, r.page_title, r.total_hits)
+              for r in jobs.top_titles_per_project(spark, folder).collect()]
+    assert sorted(ranked) == [("x", 1, "B", 5), ("x", 2, "a", 5), ("x", 3, "c", 5), ("y", 1, "z", 1)]
