@@ -268,3 +268,11 @@ def test_top_titles_break_ties_by_code_point(spark, tmp_path):
     ranked = [(r.project_code, r.rank, r.page_title, r.total_hits)
               for r in jobs.top_titles_per_project(spark, folder).collect()]
     assert sorted(ranked) == [("x", 1, "B", 5), ("x", 2, "a", 5), ("x", 3, "c", 5), ("y", 1, "z", 1)]
+
+
+def test_prefix_rules(spark, tmp_path):
+    folder = str(tmp_path)
+    lines_table(spark, folder, ["en The_A 1 1", "EN The_B 1 1", "en.b The_C 1 1", "En Theory 1 1",
+                                'de "The_D 1 1', "fr the_e 1 1", "it Thexyz 1 1"])
+    assert jobs.title_prefix_count(spark, folder).first().prefix_records == 5
+    assert jobs.title_prefix_outside_project(spark, folder).first().outside_records == 4
