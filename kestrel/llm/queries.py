@@ -12,11 +12,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import language, packing, piece_codec, token_counts
+from kestrel.llm import language, packing, piece_codec, token_counts, toxicity
 
 TOKEN_LIMIT = 4096
 SEQUENCE_TOKENS = 2048
 SEQUENCE_END = 1
+TOXIC_FROM = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +56,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return piece_codec.round_trip_digests(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"), keep=["doc_id"])
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from three of four folds of the labelled ones."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(_fold(4) != 2)
+    model = toxicity.learn_toxicity(documents.join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(documents, model, TOXIC_FROM, keep=["doc_id"])
+    return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted")
