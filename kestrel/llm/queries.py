@@ -12,12 +12,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import language, packing, piece_codec, token_counts, toxicity
+from kestrel.llm import language, line_dedup, near_duplicates, packing, piece_codec, token_counts, toxicity
 
 TOKEN_LIMIT = 4096
 SEQUENCE_TOKENS = 2048
 SEQUENCE_END = 1
 TOXIC_FROM = 0.3
+REPEATED_IN = 10
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +66,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.learn_toxicity(documents.join(labels, "doc_id"))
     scored = toxicity.score_toxicity(documents, model, TOXIC_FROM, keep=["doc_id"])
     return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the class of near copies that it belongs to."""
+    return near_duplicates.near_duplicate_classes(_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line counts and a digest of every document once lines found in many documents are gone."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    left = line_dedup.drop_repeated_lines(documents, REPEATED_IN)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
