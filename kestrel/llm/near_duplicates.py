@@ -147,6 +147,18 @@ def near_duplicate_classes(rows: DataFrame, text: str = "text", key: str = "doc_
     )
 
 
+def keep_one_of_each_class(rows: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
+    """The rows without near copies: of each class the one with the smallest ``key`` stays, with all its columns.
+
+    Rows with a null text stay. Of rows that are equal in key and text, one stays.
+    """
+    row = F.xxhash64(F.col(key), F.col(text)).alias("row")
+    keys = rows.select(F.struct(F.col(key).alias("key"), row).alias("key"), F.col(text).alias("text"))
+    chosen = near_duplicate_classes(keys, "text", "key", similarity).where("key = class_id").select("key.row")
+    whole = rows.select(F.struct("*").alias("own"), row)
+    return whole.join(chosen, "row", "left_semi").dropDuplicates(["row"]).select("own.*")
+
+
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """Different texts (``node``) that share a ``bucket`` with others, and how many such ``mates`` each has."""
     entries = signed.where("node is not null").groupBy("node").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))

@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import language, line_dedup, near_duplicates, packing, piece_codec, token_counts, toxicity
+from kestrel.llm import hnsw, language, licenses, line_dedup, mtree, near_duplicates, packing, piece_codec, token_counts, toxicity
+from kestrel.session import table_path
 
 TOKEN_LIMIT = 4096
 SEQUENCE_TOKENS = 2048
@@ -22,10 +23,11 @@ REPEATED_IN = 10
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
-def _tokenizer(name: str) -> bytes:
+def read_tokenizer(name: str) -> bytes:
+    """A tokenizer file from the folder that ``TOKENIZER_DIR`` names."""
     return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
@@ -44,19 +46,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and how much of it fits the model's context."""
-    return token_counts.count_tokens(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"), TOKEN_LIMIT, keep=["doc_id"])
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"), read_tokenizer("piece_bpe_32k.model"), TOKEN_LIMIT, keep=["doc_id"])
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents cut into training sequences without padding."""
     return packing.pack_documents(
-        _table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json").decode(), SEQUENCE_END, SEQUENCE_TOKENS, keep=["doc_id"]
+        _table(spark, data_dir, "documents"), read_tokenizer("word_bpe_49k.json").decode(), SEQUENCE_END, SEQUENCE_TOKENS, keep=["doc_id"]
     )
 
 
 def document_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    return piece_codec.round_trip_digests(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"), keep=["doc_id"])
+    return piece_codec.round_trip_digests(_table(spark, data_dir, "documents"), read_tokenizer("piece_bpe_32k.model"), keep=["doc_id"])
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +80,18 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     left = line_dedup.drop_repeated_lines(documents, REPEATED_IN)
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices inside documents: a row for each document and licence."""
+    return licenses.scan_licenses(_table(spark, data_dir, "documents"), keep=["doc_id"])
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one."""
+    return hnsw.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("id") % 100 == 0, 10)
+
+
+def best_matching_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product for every fiftieth one."""
+    return mtree.largest_products(_table(spark, data_dir, "embeddings"), F.col("id") % 50 == 0, 5)
