@@ -139,7 +139,7 @@ def near_duplicate_classes(rows: DataFrame, text: str = "text", key: str = "doc_
     wanted = members.select("node").distinct()
     shared = nodes.select("node", "text").join(wanted, "node").groupBy("node").agg(F.first("text").alias("text"))
     bags = kept(map_texts(shared, "text", lambda: numbered_shingles, [StructField("items", ArrayType(LongType()))], ["node"]))
-    found = _joined(members, bags, similarity)
+    found = _joined(members, signed, bags, similarity)
     whole = signed.select("key", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classes = whole.where("component is not null").groupBy("component").agg(F.min("key").alias("class_id"), F.count("*").alias("class_size"))
     return whole.join(classes, "component", "left").select(
@@ -161,14 +161,13 @@ def keep_one_of_each_class(rows: DataFrame, text: str = "text", key: str = "doc_
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
     """Different texts (``node``) that share a ``bucket`` with others, and how many such ``mates`` each has."""
-    entries = signed.where("node is not null").groupBy("node").agg(F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
-    entries = entries.select("node", "sketch", "bands", F.explode("bands").alias("bucket"))
+    entries = signed.where("node is not null").groupBy("node").agg(F.first("bands").alias("bands")).select("node", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = kept(entries.join(shared, "bucket"))
     return members.join(members.groupBy("node").agg(F.sum("n").alias("mates")), "node")
 
 
-def _joined(members: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+def _joined(members: DataFrame, signed: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     """The ``component`` of each ``node`` that is linked with another.
 
     First each text is compared with one centre, the text of its buckets that
@@ -181,9 +180,10 @@ def _joined(members: DataFrame, bags: DataFrame, similarity: float) -> DataFrame
     pairs = votes.groupBy("node").agg(F.max_by("centre", F.struct("count", "centre")).alias("b")).select(F.col("node").alias("a"), "b")
     found = _with_roots(components(_linked(pairs, bags, similarity)))
 
-    placed = members.select("bucket", "node", "sketch", "bands").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = members.select("bucket", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    left = kept(placed.join(apart.select("bucket"), "bucket").join(bags, "node"))
+    sketches = signed.select("node", "sketch", "bands").dropDuplicates(["node"])
+    left = kept(placed.join(apart.select("bucket"), "bucket").join(sketches, "node").join(bags, "node"))
     right = left.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "sketch", "bands", "items")))
     differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
     near = F.expr("node < other_node and component <> other_component") & (differing <= _most_differing(similarity))
