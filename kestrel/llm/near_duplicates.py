@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField
 
 from kestrel.llm.components import components, kept
 from kestrel.llm.shingles import mix, shingles
@@ -88,8 +88,8 @@ def numbered_shingles(texts: pa.Array) -> list:
     first = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (bag[1:] != bag[:-1])])[: len(hashes)]
     place = np.arange(len(hashes))
     occurrence = place - np.maximum.accumulate(np.where(first, place, 0))
-    items = mix(hashes + mix(occurrence.astype(np.uint64)))
-    return [pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(items.view(np.int64)))]
+    items = mix(hashes + mix(occurrence.astype(np.uint64))).astype(np.uint32)
+    return [pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(items.view(np.int32)))]
 
 
 def _overlaps(left: str, right: str, similarity: float) -> Column:
@@ -138,7 +138,7 @@ def near_duplicate_classes(rows: DataFrame, text: str = "text", key: str = "doc_
     members = _bucket_members(signed)
     wanted = members.select("node").distinct()
     shared = nodes.select("node", "text").join(wanted, "node").groupBy("node").agg(F.first("text").alias("text"))
-    bags = kept(map_texts(shared, "text", lambda: numbered_shingles, [StructField("items", ArrayType(LongType()))], ["node"]))
+    bags = kept(map_texts(shared, "text", lambda: numbered_shingles, [StructField("items", ArrayType(IntegerType()))], ["node"]))
     found = _joined(members, signed, bags, similarity)
     whole = signed.select("key", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classes = whole.where("component is not null").groupBy("component").agg(F.min("key").alias("class_id"), F.count("*").alias("class_size"))
@@ -183,7 +183,7 @@ def _joined(members: DataFrame, signed: DataFrame, bags: DataFrame, similarity:
     placed = members.select("bucket", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     sketches = signed.select("node", "sketch", "bands").dropDuplicates(["node"])
-    left = kept(placed.join(apart.select("bucket"), "bucket").join(sketches, "node").join(bags, "node"))
+    left = kept(placed.join(apart.select("bucket"), "bucket")).join(sketches, "node").join(bags, "node")
     right = left.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "sketch", "bands", "items")))
     differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
     near = F.expr("node < other_node and component <> other_component") & (differing <= _most_differing(similarity))
