@@ -134,9 +134,11 @@ def snapshot_quarantine(snapshots: DataFrame) -> DataFrame:
 
 def match_features(snapshots: DataFrame) -> DataFrame:
     """Blue-minus-red leads in level, gold, minions and jungle minions, plus
-    each team's towers, heralds and dragons. Champion kills are not used."""
+    each team's towers, heralds and dragons. Champion kills are not used.
+    Leads of counts are 64-bit, which any two 32-bit counts fit."""
     def delta(stat: str) -> Column:
-        return F.col(f"blue_{stat}") - F.col(f"red_{stat}")
+        kind = "double" if stat == "avg_level" else "bigint"
+        return F.col(f"blue_{stat}").cast(kind) - F.col(f"red_{stat}").cast(kind)
 
     keep = [c for c in snapshots.columns if c in ("msg_id",)]
     derived = {
@@ -160,7 +162,7 @@ def blue_win_rate(snapshots: DataFrame) -> DataFrame:
 
 def win_rate_by_gold_lead(snapshots: DataFrame, step: int = 1000) -> DataFrame:
     """Win rate per gold-lead bucket of ``step`` (floor, so -1 is -``step``)."""
-    bucket = (F.floor((F.col("blue_gold") - F.col("red_gold")) / F.lit(step)) * step).cast("int")
+    bucket = (F.floor((F.col("blue_gold").cast("bigint") - F.col("red_gold")) / F.lit(step)) * step).try_cast("int")
     return (snapshots.groupBy(bucket.alias("gold_lead_bucket"))
             .agg(F.count("*").alias("matches"), F.count_if(F.col("blue_win") == 1).alias("blue_wins"))
             .withColumn("win_rate", F.col("blue_wins").cast("double") / F.col("matches")))

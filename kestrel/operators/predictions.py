@@ -15,6 +15,10 @@ from kestrel.functions import double_text, strict_bigint, strict_signed_int
 from kestrel.schemas import PREDICTION_COLUMNS
 
 
+# A stored score: digits with an optional fraction and exponent.
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def current_predictions(log: DataFrame, keep_write_id: bool = False) -> DataFrame:
     """One typed row per match id.
 
@@ -32,7 +36,8 @@ def current_predictions(log: DataFrame, keep_write_id: bool = False) -> DataFram
     out = latest.select(
         "match_id",
         strict_signed_int("w.blue_win").alias("blue_win"),
-        F.col("w.win_probability").try_cast("double").alias("win_probability"),
+        F.when(F.col("w.win_probability").rlike(DECIMAL_TEXT),
+               F.col("w.win_probability").try_cast("double")).alias("win_probability"),
         F.col("w.written_at").alias("written_at"),
         F.col("w.write_id").alias("write_id"),
     )
@@ -131,7 +136,9 @@ def _latest(rows: DataFrame) -> DataFrame:
     return chosen.select("match_id", *[F.col(f"w.{c}").alias(c) for c in STORE_COLUMNS[1:]])
 
 
-# Layout of the current-state table: one folder per version.
+# Layout of the current-state table: one folder per version, and a table of
+# the versions whose write ended, which readers of the folder skip by its name.
+FINISHED = "_finished"
 STORE_SCHEMA = ("match_id bigint, blue_win int, win_probability double, written_at timestamp, "
                 "write_id bigint, version int")
 
@@ -146,10 +153,20 @@ def _versions(spark: SparkSession, store: str) -> DataFrame:
         raise
 
 
+def _finished_version(spark: SparkSession, store: str) -> int:
+    """The last version whose write ended; 0 before the first merge."""
+    try:
+        finished = spark.read.schema("version int").parquet(f"{store.rstrip('/')}/{FINISHED}")
+        return finished.agg(F.max("version")).first()[0] or 0
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return 0
+        raise
+
+
 def _latest_version(spark: SparkSession, store: str) -> tuple[DataFrame, int]:
+    last = _finished_version(spark, store)
     versions = _versions(spark, store)
-    last = versions.agg(F.max("version")).first()[0]
-    last = int(last) if last is not None else 0
     return versions.where(F.col("version") == last).select(*STORE_COLUMNS), last
 
 
@@ -165,11 +182,14 @@ def merge_predictions(spark: SparkSession, batch: DataFrame, store: str) -> int:
     The batch is reduced to one current row per match, unioned with the
     table's latest version and reduced again, so the later write wins and
     applying a batch twice changes nothing. The result is written as the
-    next ``version=<n>`` folder; earlier versions stay readable. Returns the
-    new version number."""
+    next ``version=<n>`` folder; earlier versions stay readable. A version
+    counts once its write has ended, and the next merge replaces one that was
+    cut off. Returns the new version number."""
     incoming = current_predictions(batch, keep_write_id=True).select(*STORE_COLUMNS)
     existing, last = _latest_version(spark, store)
     merged = existing.unionByName(incoming)
     version = last + 1
     _latest(merged).write.mode("overwrite").parquet(f"{store.rstrip('/')}/version={version}")
+    done = spark.range(1, numPartitions=1).select(F.lit(version).alias("version"))
+    done.write.mode("append").parquet(f"{store.rstrip('/')}/{FINISHED}")
     return version

@@ -83,7 +83,9 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mt.match_features(mt.conform_schema(snapshots(spark, data_dir)))
+    features = mt.match_features(mt.conform_schema(snapshots(spark, data_dir)))
+    leads = [f.name for f in features.schema if f.name.startswith("delta_") and f.dataType.typeName() == "long"]
+    return features.withColumns({c: F.col(c).try_cast("int") for c in leads})
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,76 +1,34 @@
-"""Late broker times, reported live per broker partition.
+"""Late broker times, reported per broker partition while a topic streams in.
 
 A message is late when its broker time is earlier than the broker time of
-some earlier offset of the same partition. Offsets of a partition arrive in
-order, so each partition's state is four numbers and a timestamp: the largest
-broker time seen, the last offset, and the running counts. A redelivered
-record repeats an offset already passed and is skipped.
+some earlier offset of the same partition. The stream keeps each record's
+partition, offset and time; the report applies the batch rules of
+:mod:`kestrel.operators.averages` to what has arrived, in whatever order and
+however often it was delivered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from kestrel.operators.averages import late_messages
 from kestrel.session import stream_source, work_path
 from kestrel.sources.messages import read_topic_stream
 from kestrel.streaming import runner
 
-REPORT_OUTPUT = "kafka_partition int, messages bigint, late_messages bigint, max_lag_seconds double"
-REPORT_STATE = "max_ts_us long, last_offset long, messages long, late long, max_lag double"
-
-
-def _advance_partition(key: tuple, batches: Iterator[pd.DataFrame],
-                       state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one partition's records of a micro-batch into its counts."""
-    max_ts, last, messages, late, max_lag = state.get if state.exists else (None, -1, 0, 0, 0.0)
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = (rows[rows["kafka_offset"] > last].drop_duplicates("kafka_offset")
-            .sort_values("kafka_offset"))
-    if rows.empty:
-        return
-    # Microsecond times are below 2**53, so doubles hold them exactly.
-    ts = rows["ts_us"].to_numpy(dtype="float64")
-    start = -np.inf if max_ts is None else float(max_ts)
-    before = np.maximum.accumulate(np.concatenate([[start], ts]))[:-1]
-    is_late = before > ts
-    lag = np.where(is_late, before - ts, 0.0) / 1e6
-    messages += len(rows)
-    late += int(is_late.sum())
-    if is_late.any():
-        max_lag = max(max_lag, float(lag[is_late].max()))
-    max_ts = int(max(before[-1], ts[-1]))
-    state.update((max_ts, int(rows["kafka_offset"].iloc[-1]), messages, late, max_lag))
-    yield pd.DataFrame({"kafka_partition": [key[0]], "messages": [messages],
-                        "late_messages": [late], "max_lag_seconds": [max_lag]})
-
-
-def late_message_report(messages: DataFrame) -> DataFrame:
-    """Per broker partition, its running counts after each micro-batch."""
-    records = messages.select(
-        "kafka_partition", "kafka_offset",
-        F.unix_micros("broker_ts").alias("ts_us")).where(F.col("ts_us").isNotNull())
-    return records.groupBy("kafka_partition").applyInPandasWithState(
-        _advance_partition, REPORT_OUTPUT, REPORT_STATE, "update", GroupStateTimeout.NoTimeout)
+RECORD_TIMES = "kafka_partition int, kafka_offset bigint, broker_ts timestamp"
 
 
 def start_late_message_report(messages: DataFrame, output: str, checkpoint: str, *,
                               trigger: str | float | None = "available-now"):
-    """Each trigger's updated partitions land in ``<output>/epoch=<id>``."""
-    return runner.emit_by_epoch(late_message_report(messages), output, checkpoint,
-                                output_mode="update", trigger=trigger)
+    """Keep the times of a stream of broker records in a table at ``output``."""
+    times = messages.select("kafka_partition", "kafka_offset", "broker_ts")
+    return runner.append_to_table(times, output, checkpoint, trigger=trigger)
 
 
 def current_report(spark: SparkSession, output: str) -> DataFrame:
-    emitted = runner.read_epochs(spark, output, REPORT_OUTPUT)
-    latest = emitted.groupBy("kafka_partition").agg(
-        F.max_by(F.struct("messages", "late_messages", "max_lag_seconds"), "epoch").alias("r"))
-    return latest.select("kafka_partition", "r.messages", "r.late_messages", "r.max_lag_seconds")
+    """The report over all records that have arrived."""
+    return late_messages(runner.read_output(spark, output, RECORD_TIMES))
 
 
 def stream_late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kestrel.operators import averages as av
 from kestrel.plans import keyed as jobs
@@ -68,7 +70,7 @@ def test_stream_emits_one_row_per_message(spark, scratch):
     stage(spark, landing, "keyed_messages", first)
     stage(spark, landing, "keyed_messages", second)
     runner.finish(*streams.start_running_average(read_topic_stream(spark, landing, max_per_trigger=1), out, ckpt))
-    rows = sorted((r.msg_id, r.key, r.average) for r in spark.read.parquet(f"{out}/averages").collect())
+    rows = sorted((r.msg_id, r.key, r.average) for r in streams.current_running_averages(spark, out).collect())
     assert rows == [(0, "a", 1.0), (1, "b", 10.0), (2, "a", 1.5), (3, "a", 3.0), (4, "c", 0.0)]
 
 
@@ -98,7 +100,7 @@ def test_restart_resumes_without_loss_or_repeats(spark, scratch):
     stage(spark, landing, "keyed_messages", rows[3:6])
     stage(spark, landing, "keyed_messages", rows[6:])
     runner.finish(*streams.start_running_average(read_topic_stream(spark, landing, max_per_trigger=1), out, ckpt))
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/averages").select("msg_id", "key", "average").collect())
+    got = sorted(tuple(r) for r in streams.current_running_averages(spark, out).collect())
     batch = av.running_average(av.parse_keyed_values(spark.createDataFrame(rows, "msg_id long, kafka_partition int, kafka_offset long, msg_key string, payload string, broker_ts timestamp")))
     assert got == sorted(tuple(r) for r in batch.collect())
     quarantined = [r.msg_id for r in spark.read.parquet(f"{out}/quarantine").collect()]
@@ -127,7 +129,7 @@ def test_batching_does_not_change_results(spark, values, cuts):
         if hi > lo:
             stage(spark, landing, "keyed_messages", rows[lo:hi])
     runner.finish(*streams.start_running_average(read_topic_stream(spark, landing, max_per_trigger=1), out, ckpt))
-    got = {r.msg_id: r.average for r in spark.read.parquet(f"{out}/averages").collect()}
+    got = {r.msg_id: r.average for r in streams.current_running_averages(spark, out).collect()}
     sums: dict[str, list[int]] = {}
     for i, (k, v) in enumerate(values):
         sums.setdefault(k, []).append(v)
@@ -193,3 +195,39 @@ def test_live_late_report_matches_the_batch_report(spark, scratch):
     live = sorted(tuple(r) for r in lateness.current_report(spark, out).collect())
     batch = av.late_messages(spark.createDataFrame(rows, BROKER_MESSAGE))
     assert live == sorted(tuple(r) for r in batch.collect())
+
+
+@pytest.mark.parametrize("split", ["by range", "at random"])
+def test_a_topic_of_many_files_loses_no_message(spark, mid_dir, scratch, split):
+    """Sixty files are more than one trigger reads; the stream stops midway and starts again."""
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    topic = spark.read.parquet(os.path.join(mid_dir, "keyed_messages.parquet"))
+    place = F.col("msg_id") * 60 / topic.count() if split == "by range" else F.xxhash64("msg_id")
+    files = topic.withColumn("file", F.pmod(F.floor(place), F.lit(60)))
+    for odd in (1, 0):
+        part = files.where(F.col("file") % 2 == odd).repartitionByRange(30, "file").drop("file")
+        part.write.mode("append").option("maxRecordsPerFile", 500).parquet(landing)
+        runner.finish(*streams.start_running_average(read_topic_stream(spark, landing), out, ckpt, block_width=5000))
+    got = streams.current_running_averages(spark, out)
+    assert_matches_sql(got, RUNNING_AVERAGE_SQL, mid_dir)
+
+
+def test_kafka_records_without_a_sequence_number_all_count(spark, scratch):
+    from kestrel.sources.messages import _from_kafka
+    # Made-up records as the Kafka source delivers them, one of them twice.
+    rows = [(None, f"a,{i}".encode(), i % 2, i // 2, None) for i in range(10)]
+    raw = spark.createDataFrame(rows + rows[:1], "key binary, value binary, partition int, offset long, timestamp timestamp")
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    _from_kafka(raw).write.parquet(landing)
+    runner.finish(*streams.start_running_average(read_topic_stream(spark, landing), out, ckpt))
+    assert [r.average for r in streams.current_running_averages(spark, out).orderBy("msg_id").collect()] == [i / 2 for i in range(10)]
+
+
+def test_console_prints_a_counted_selection_and_keeps_all(spark, scratch, capsys):
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("in", "out", "ckpt"))
+    stage(spark, landing, "keyed_messages", messages(["c,3", "a,1", "b,2"]))
+    table = streams.average_table(read_topic_stream(spark, landing))
+    runner.finish(streams.write_console(table, out, checkpoint=ckpt, num_rows=2))
+    printed = capsys.readouterr().out
+    assert "3 rows" in printed and "|a  |1.0" in printed and "|b  |2.0" in printed and "|c  |" not in printed
+    assert streams.final_complete_averages(spark, out).count() == 3

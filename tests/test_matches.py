@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.operators import matches as mt
 from kestrel.plans import matches as jobs
@@ -138,3 +139,11 @@ def test_gold_lead_bucket_edges(spark):
     buckets = {r.gold_lead_bucket: (r.matches, r.blue_wins)
                for r in mt.win_rate_by_gold_lead(spark.createDataFrame(rows, MATCH_SNAPSHOT)).collect()}
     assert buckets == {-1000: (2, 0), 0: (2, 2), 1000: (1, 0), -2000: (1, 1)}
+
+
+def test_extreme_gold_leads_do_not_stop_a_job(spark):
+    """A lead beyond 32 bits is kept."""
+    kinds = {"match_id": "bigint", "blue_avg_level": "double", "red_avg_level": "double"}
+    row = spark.range(1).select(*(F.lit({"blue_gold": 2147483647, "red_gold": -5}.get(c, 1)).cast(kinds.get(c, "int")).alias(c) for c in SNAPSHOT_COLUMNS))
+    assert mt.match_features(row).first().delta_gold == 2147483652
+    assert mt.win_rate_by_gold_lead(row).first().gold_lead_bucket == 2147483000

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.operators import predictions as pr
 from kestrel.plans import predictions as jobs
@@ -109,3 +110,27 @@ def test_calibration_band_edges(spark):
     bands = {r.band: (r.matches, r.win_rate)
              for r in pr.prediction_calibration(pr.current_predictions(log(spark, rows))).collect()}
     assert bands == {9: (1, 1.0), 0: (2, 0.0), 1: (1, 1.0)}
+
+
+def test_scores_are_decimal_or_null(spark):
+    """Made-up score texts that only look like numbers to a cast."""
+    from kestrel.operators.predictions import current_predictions
+    texts = ["0.5", "1.0E-4", ".25", "NaN", "Infinity", "0.5d", "0x1p-1", " 0.5", "", "0.5\n"]
+    log = spark.createDataFrame([(i, str(i), "1", t) for i, t in enumerate(texts)],
+                                "write_id long, match_id string, blue_win string, win_probability string")
+    log = log.withColumn("written_at", F.timestamp_seconds("write_id"))
+    got = [r.win_probability for r in current_predictions(log).orderBy("match_id").collect()]
+    assert got == [0.5, 1.0e-4, 0.25] + [None] * 7
+
+
+def test_an_unfinished_merge_loses_nothing(spark, scratch):
+    """A version folder that a cut-off write left behind is neither read nor built upon."""
+    from kestrel.operators.predictions import STORE_COLUMNS, merge_predictions, read_store
+    schema = "write_id long, match_id string, blue_win string, win_probability string, written_at timestamp"
+    writes = lambda ids: spark.createDataFrame([(i, str(i), "1", "0.5", None) for i in ids], schema).withColumn("written_at", F.timestamp_seconds("write_id"))
+    store = f"{scratch}/store"
+    assert merge_predictions(spark, writes(range(20)), store) == 1
+    read_store(spark, store).limit(3).select(*STORE_COLUMNS).write.parquet(f"{store}/version=2")
+    assert read_store(spark, store).count() == 20
+    assert merge_predictions(spark, writes(range(15, 25)), store) == 2
+    assert read_store(spark, store).count() == 25

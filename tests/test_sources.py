@@ -34,10 +34,8 @@ def test_kafka_records_map_to_the_stored_layout(spark):
         [(b"17", b"a,3", "avg", 2, 40, dt.datetime(2026, 11, 4, 14, 0), 0)],
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
     plain = _from_kafka(raw).first()
-    stamped = _from_kafka(raw, sequence_from_key=True).first()
     assert _from_kafka(raw).columns == MESSAGE_COLUMNS
-    assert (plain.msg_id, plain.kafka_partition, plain.kafka_offset, plain.payload) == (None, 2, 40, "a,3")
-    assert stamped.msg_id == 17
+    assert (plain.msg_id, plain.kafka_partition, plain.kafka_offset, plain.payload) == (40 * 65536 + 2, 2, 40, "a,3")
 
 
 def test_failing_parsers_stop_on_bad_input(spark):
