@@ -27,6 +27,8 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 6
 #: Rounds in which each text meets one centre before all pairs left are compared.
 CENTRE_ROUNDS = 2
+#: Text signed at once, as each word takes some hundred bytes meanwhile.
+SIGNED_BYTES = 2 << 20
 SKETCH_LONGS = BANDS * BAND_ROWS // 16
 _NEVER = np.uint64(2**64 - 1)
 
@@ -134,11 +136,11 @@ def near_duplicate_classes(rows: DataFrame, text: str = "text", key: str = "doc_
         return compute
 
     fields = [StructField("bands", ArrayType(LongType())), StructField("sketch", ArrayType(LongType()))]
-    signed = kept(map_texts(nodes, "text", prepare, fields, ["key", "node"]))
+    signed = kept(map_texts(nodes, "text", prepare, fields, ["key", "node"], SIGNED_BYTES))
     members = _bucket_members(signed)
     wanted = members.select("node").distinct()
     shared = nodes.select("node", "text").join(wanted, "node").groupBy("node").agg(F.first("text").alias("text"))
-    bags = kept(map_texts(shared, "text", lambda: numbered_shingles, [StructField("items", ArrayType(IntegerType()))], ["node"]))
+    bags = kept(map_texts(shared, "text", lambda: numbered_shingles, [StructField("items", ArrayType(IntegerType()))], ["node"], SIGNED_BYTES))
     found = _joined(members, signed, bags, similarity)
     whole = signed.select("key", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classes = whole.where("component is not null").groupBy("component").agg(F.min("key").alias("class_id"), F.count("*").alias("class_size"))

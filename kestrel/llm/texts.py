@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 #: Text handled at once inside a task. A longer text is a slice of its own.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -31,12 +31,14 @@ def map_texts(
     prepare: Callable[[], Callable[[pa.Array], list]],
     fields: list[StructField],
     keep: list[str] | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Append columns computed from whole texts.
 
     ``prepare`` runs once per task and returns the function from an array of
     texts (nulls included) to one array per field. ``keep`` names the columns
     that stay, by default all; one that has the name of a new field is replaced.
+    ``slice_bytes`` bounds the text that ``prepare``'s function gets at once.
     """
     new = {f.name.lower() for f in fields}
     kept = [c for c in (rows.columns if keep is None else keep) if c.lower() not in new]
@@ -45,7 +47,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = None
         for batch in batches:
-            for part in slices(batch, column):
+            for part in slices(batch, column, slice_bytes):
                 compute = compute or prepare()
                 columns = [part.column(c) for c in kept] + list(compute(part.column(column)))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [f.name for f in schema])

@@ -14,7 +14,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField
 
+from kestrel.llm.shingles import mix
 from kestrel.llm.texts import map_texts, split_words
 
 #: Labelled rows of each kind to learn from: half train, half calibrate.
@@ -74,10 +74,13 @@ def telling_words(toxic: pa.Array, ordinary: pa.Array) -> set[str]:
     """Words that stand in many different contexts in toxic texts and in few in ordinary ones."""
     bounds, codes, words = split_words(_plain(pa.concat_arrays([toxic, ordinary])))
     kind = np.arange(len(codes)) >= bounds[len(toxic)]
-    around = np.concatenate([[0], codes.astype(np.int64), [0]])
-    # Copies of one text repeat its contexts and count once.
-    seen = pd.DataFrame({"before": around[:-2], "word": around[1:-1], "after": around[2:], "kind": kind}).drop_duplicates()
-    counts = np.stack([np.bincount(seen["word"][seen["kind"] == k], minlength=len(words)) for k in (False, True)])
+    around = mix(np.concatenate([[0], codes, [0]]).astype(np.uint64))
+    context = mix(around[:-2] + mix(around[1:-1] + mix(around[2:])))
+    counts = np.zeros((2, len(words)), np.int64)
+    for row in (0, 1):
+        own = codes[kind == bool(row)]
+        # Copies of one text repeat its contexts and count once.
+        counts[row] = np.bincount(own[np.unique(context[kind == bool(row)], return_index=True)[1]], minlength=len(words))
     share = (counts + [[0], [0.5]]) / np.maximum(counts.sum(1, keepdims=True), 1)
     chosen = (counts[0] >= CONTEXTS) & (share[0] >= LIFT * share[1])
     return {w for w in words.filter(pa.array(chosen)).to_pylist() if w}
@@ -130,9 +133,14 @@ def learn_toxicity(
     if len(sizes) < 2:
         return ToxicityModel(b"", b"", np.zeros(0), share)
     part = F.when(F.col("label") == 1, F.lit(toxic_rows / sizes[1])).otherwise(ordinary_rows / sizes[0])
-    sample = rows.where(F.pmod("place", F.lit(1 << 20)) < part * (1 << 20)).toPandas().sort_values(["place", "text"])
-    parts = [sample[sample["label"] == kind]["text"] for kind in (1, 0)]
-    (toxic, toxic_kept), (ordinary, ordinary_kept) = ((pa.array(p[::2], pa.string()), pa.array(p[1::2], pa.string())) for p in parts)
+    sample = rows.where(F.pmod("place", F.lit(1 << 20)) < part * (1 << 20)).toArrow().sort_by([("place", "ascending"), ("text", "ascending")])
+    halves = []
+    for kind in (1, 0):
+        texts = sample.filter(pc.equal(sample["label"], kind))["text"].combine_chunks()
+        texts = pa.concat_arrays(texts.chunks) if isinstance(texts, pa.ChunkedArray) else texts
+        place = np.arange(len(texts))
+        halves.append((texts.take(pa.array(place[::2])), texts.take(pa.array(place[1::2]))))
+    (toxic, toxic_kept), (ordinary, ordinary_kept) = halves
     telling = telling_words(toxic, ordinary)
     recurring = [f" {' '.join(w for w in t.split() if w in telling)} " for t in _plain(toxic).to_pylist()]
     contents = _train(_plain(ordinary).to_pylist(), ORDINARY_BYTES), _train(recurring, TOXIC_BYTES)
