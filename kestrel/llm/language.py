@@ -11,7 +11,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -23,8 +22,8 @@ from kestrel.llm.merges import code_points
 from kestrel.llm.texts import map_texts, split_words
 
 UNDETERMINED = "und"
-#: Documents of each language to learn from, and the most frequent words to keep.
-DOCUMENTS_PER_LANGUAGE, LEARNED_WORDS = 1000, 300_000
+#: Documents of each language to learn from, and how often a language has a word that counts as known.
+DOCUMENTS_PER_LANGUAGE, LEAST_SEEN = 1000, 2
 LONGEST_SEQUENCE = 3
 
 
@@ -33,7 +32,7 @@ class LanguageModel:
     """Log frequencies by language (columns) of words and, by length, of character sequences (rows)."""
 
     languages: list[str]
-    words: list[str]
+    words: pa.Array
     word_scores: np.ndarray
     sequences: dict[int, tuple[np.ndarray, np.ndarray]]
 
@@ -58,7 +57,7 @@ def _sequence_keys(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray
 
 
 def learn_languages(
-    labelled: DataFrame, text: str = "text", language: str = "lang", order: str = "doc_id", per_language: int = DOCUMENTS_PER_LANGUAGE, max_words: int = LEARNED_WORDS
+    labelled: DataFrame, text: str = "text", language: str = "lang", order: str = "doc_id", per_language: int = DOCUMENTS_PER_LANGUAGE
 ) -> LanguageModel:
     """Learn from about ``per_language`` rows of each language, chosen by a hash of ``order``.
 
@@ -68,24 +67,21 @@ def learn_languages(
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language"), F.xxhash64(order).alias("place")).dropna()
     sizes = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
     if not sizes:
-        return LanguageModel([], [], np.zeros((0, 0)), {})
+        return LanguageModel([], pa.array([], pa.large_string()), np.zeros((0, 0)), {})
     share = F.coalesce(*(F.when(F.col("language") == name, F.lit(per_language / size)) for name, size in sizes.items()))
     chosen = rows.where(F.pmod("place", F.lit(1 << 20)) < share * (1 << 20))
     letters = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))
-    counts = (
-        chosen.select("language", F.explode(letters).alias("word"))
-        .groupBy("word", "language")
-        .count()
-        .orderBy(F.desc("count"), "word", "language")
-        .limit(max_words)
-        .toPandas()
-    )
-    languages, words = sorted(sizes), sorted(set(counts["word"]))
+    counts = chosen.select("language", F.explode(letters).alias("word")).groupBy("word", "language").count().where(F.col("count") >= LEAST_SEEN).toArrow().combine_chunks()
+    languages = sorted(sizes)
+    coded = counts["word"].cast(pa.large_string()).combine_chunks().dictionary_encode()
+    coded = coded if isinstance(coded, pa.DictionaryArray) else coded.combine_chunks()
+    words = coded.dictionary
     table = np.zeros((len(words), len(languages)))
-    table[pd.Index(words).get_indexer(counts["word"]), pd.Index(languages).get_indexer(counts["language"])] = counts["count"]
+    column = pc.index_in(counts["language"], value_set=pa.array(languages)).to_numpy()
+    table[coded.indices.to_numpy(), column] = counts["count"].to_numpy()
     sequences = {}
     for length in range(1, LONGEST_SEQUENCE + 1):
-        keys, word = _sequence_keys(pa.array(words, pa.large_string()), length)
+        keys, word = _sequence_keys(words, length)
         known, row = np.unique(keys, return_inverse=True)
         sums = np.zeros((len(known), len(languages)))
         np.add.at(sums, row, table[word])
@@ -98,7 +94,7 @@ class LanguageScorer:
 
     def __init__(self, model: LanguageModel):
         self.model = model
-        self.known = pa.array(model.words, pa.large_string())
+        self.known = model.words
         self.rows = {}
         for length, (keys, _) in model.sequences.items():
             self.rows[length] = IntegerMap()
