@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,31 +56,48 @@ def _places(hashes: np.ndarray) -> np.ndarray:
     return np.stack([mix(hashes + np.uint64(k)) % np.uint64(FILTER_BITS) for k in range(HASHES)], 1).astype(np.int64)
 
 
+def _holds(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether all places of each row are set in a filter."""
+    return (bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).all(1)
+
+
+def _put(bits: np.ndarray, places: np.ndarray) -> None:
+    np.bitwise_or.at(bits, places.ravel() >> 3, np.uint8(1) << (places.ravel() & 7).astype(np.uint8))
+
+
+def _packed(bits: np.ndarray) -> bytes:
+    """A part of a filter; one with few lines is nearly all zeros."""
+    return zstandard.compress(bits, 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint8)
+
+
 def _repeated_filter(rows: DataFrame, shortest: int) -> np.ndarray:
     """The filter of lines that may be in more than one document, as a bit for each place."""
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(FILTER_BITS, bool), np.zeros(FILTER_BITS, bool)
+        once, twice = np.zeros(FILTER_BITS // 8, np.uint8), np.zeros(FILTER_BITS // 8, np.uint8)
         for batch in batches:
             for part in slices(batch, "text"):
                 _, form, _, hashes = _distinct_keys(part.column("text"), shortest)
                 seen, counts = np.unique(form, return_counts=True)
                 places = _places(hashes[seen])
-                again = (counts > 1) | once[places].all(1)
-                twice[places[again]] = True
-                once[places] = True
-        packed = [np.packbits(x).reshape(PARTS, -1) for x in (once, twice)]
-        used = np.flatnonzero(packed[0].any(1))
+                _put(twice, places[(counts > 1) | _holds(once, places)])
+                _put(once, places)
+        parts = [x.reshape(PARTS, -1) for x in (once, twice)]
+        used = np.flatnonzero(parts[0].any(1))
         columns = [pa.array(used), pa.array([TaskContext.get().partitionId()] * len(used), pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns + [pa.array([x[i].tobytes() for i in used], pa.binary()) for x in packed], ["part", "task", "once", "twice"])
+        yield pa.RecordBatch.from_arrays(columns + [pa.array([_packed(x[i]) for i in used], pa.binary()) for x in parts], ["part", "task", "once", "twice"])
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         once, twice = (np.zeros(FILTER_BITS // 8 // PARTS, np.uint8) for _ in range(2))
         for a, b in zip(group["once"], group["twice"]):
-            a, b = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+            a, b = _unpacked(a), _unpacked(b)
             twice |= b | once & a
             once |= a
-        return pd.DataFrame({"part": group["part"][:1], "task": group["task"].min() // MERGED, "once": [once.tobytes()], "twice": [twice.tobytes()]})
+        return pd.DataFrame({"part": group["part"][:1], "task": group["task"].min() // MERGED, "once": [_packed(once)], "twice": [_packed(twice)]})
 
     schema = "part long, task long, once binary, twice binary"
     filters = rows.select("text").mapInArrow(observe, schema)
@@ -89,7 +107,7 @@ def _repeated_filter(rows: DataFrame, shortest: int) -> np.ndarray:
         tasks = -(-tasks // MERGED)
     found = np.zeros((PARTS, FILTER_BITS // 8 // PARTS), np.uint8)
     for row in filters.select("part", "twice").collect():
-        found[row["part"]] = np.frombuffer(row["twice"], np.uint8)
+        found[row["part"]] = _unpacked(row["twice"])
     return found.ravel()
 
 
@@ -113,8 +131,7 @@ def drop_repeated_lines(rows: DataFrame, min_documents: int, keep_first: bool =
         for batch in batches:
             for part in slices(batch, "text"):
                 at, form, forms, hashes = _distinct_keys(part.column("text"), shortest)
-                places = _places(hashes)
-                may = (bits[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1).all(1) if len(places) else np.zeros(0, bool)
+                may = _holds(bits, _places(hashes))
                 at, form = at[may[form]], form[may[form]]
                 yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(at)), part.column("key").take(pa.array(at)), forms.take(pa.array(form)).cast(pa.string())], ["row", "key", "line"])
 
@@ -125,14 +142,14 @@ def drop_repeated_lines(rows: DataFrame, min_documents: int, keep_first: bool =
     marked = suspects.join(frequent, "line").groupBy("row").agg(F.collect_set(F.when(~once, F.col("line"))).alias("gone"), F.collect_set(F.when(once, F.col("line"))).alias("once"))
     own = [c for c in rows.columns if c.lower() not in ("n_lines", "n_dropped")]
     numbered = rows.select(F.struct(*own).alias("own"), F.xxhash64(F.col(key), F.col(text)).alias("row")).join(marked, "row", "left")
-    lines = numbered.select(*(F.col("own")[c].alias(f"own_{i}") for i, c in enumerate(own)), F.col("own")[text].alias("text"), "gone", "once")
+    lines = numbered.select(*(F.col("own")[c].alias(f"own_{i}") for i, c in enumerate(own)), "gone", "once")
     out = StructType([*(rows.schema[c] for c in own), StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
     place = own.index(text)
 
     def take_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
-                texts = part.column("text")
+            for part in slices(batch, f"own_{place}"):
+                texts = part.column(place)
                 total = pc.add(pc.fill_null(pc.count_substring(texts, "\n"), 0), 1).cast(pa.int64())
                 dropped, changed = np.zeros(len(texts), np.int64), texts.to_numpy(zero_copy_only=False).copy()
                 at = np.flatnonzero(part.column("gone").is_valid())
