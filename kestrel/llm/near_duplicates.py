@@ -175,7 +175,7 @@ def _joined(members: DataFrame, signed: DataFrame, bags: DataFrame, similarity:
     First each text is compared with one centre, the text of its buckets that
     has the most mates, so that copies by the thousand need one comparison
     each. Then texts of one bucket that are still apart are compared, if their
-    sketches come near the similarity.
+    sketches come near the similarity, and their components are joined.
     """
     centres = members.groupBy("bucket").agg(F.max_by("node", F.struct("mates", "node")).alias("centre"))
     votes = members.join(centres, "bucket").where("node <> centre").groupBy("node", "centre").count()
@@ -186,12 +186,14 @@ def _joined(members: DataFrame, signed: DataFrame, bags: DataFrame, similarity:
     apart = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     sketches = signed.select("node", "sketch", "bands").dropDuplicates(["node"])
     left = kept(placed.join(apart.select("bucket"), "bucket")).join(sketches, "node").join(bags, "node")
-    right = left.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "sketch", "bands", "items")))
-    differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
-    near = F.expr("node < other_node and component <> other_component") & (differing <= _most_differing(similarity))
-    first_shared = F.array_intersect("bands", "other_bands")[0] == F.col("bucket")  # elsewhere the pair meets again
-    more = left.join(right, "bucket").where(near & first_shared & _overlaps("items", "other_items", similarity)).select(F.col("node").alias("a"), F.col("other_node").alias("b"))
-    return _with_roots(components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)))
+    differing = sum((F.bit_count(F.col("one.sketch")[i].bitwiseXOR(F.col("other.sketch")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
+    near = F.expr("one.bucket = other.bucket and one.node < other.node and one.component <> other.component") & (differing <= _most_differing(similarity))
+    first_shared = F.array_intersect("one.bands", "other.bands")[0] == F.col("one.bucket")  # elsewhere the pair meets again
+    # Both sides have the same columns, so that they are shuffled once.
+    linked = left.alias("one").join(left.alias("other"), near & first_shared & _overlaps("one.items", "other.items", similarity))
+    merged = _with_roots(components(linked.select(F.col("one.component").alias("a"), F.col("other.component").alias("b"))))
+    placed = bags.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("part"))
+    return placed.join(merged.select(F.col("node").alias("part"), "component"), "part", "left").select("node", F.coalesce("component", "part").alias("component"))
 
 
 def _with_roots(found: DataFrame) -> DataFrame:
