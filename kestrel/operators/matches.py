@@ -7,7 +7,7 @@ them by position as one comma-separated line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -153,6 +153,34 @@ def match_features(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(*columns)
 
 
+def feature_drift(training: DataFrame, live: DataFrame) -> DataFrame:
+    """Per feature, its mean in two sets of :func:`match_features` rows and the
+    largest distance between their cumulative distributions: 0 for equal ones,
+    1 for disjoint ones, null if a set is empty.
+
+    Rows are counted by value before the running sums, which then see one row
+    for each value that a difference of game statistics takes."""
+    def counts(rows: DataFrame, in_training: int) -> DataFrame:
+        values = F.array(*[F.col(c).cast("double") for c in FEATURE_COLUMNS])
+        return (rows.select(F.posexplode(values).alias("position", "value"))
+                .groupBy("position", "value").agg(F.count("*").alias("n"))
+                .select("position", "value", (F.col("n") * in_training).alias("training"),
+                        (F.col("n") * (1 - in_training)).alias("live")))
+
+    sets = ("training", "live")
+    values = (counts(training, 1).unionByName(counts(live, 0))
+              .groupBy("position", "value").agg(*[F.sum(s).alias(s) for s in sets]))
+    whole = Window.partitionBy("position")
+    shares = values.select("*", *[F.try_divide(F.sum(s).over(whole.orderBy("value")), F.sum(s).over(whole))
+                                  .alias(f"{s}_share") for s in sets])
+    found = shares.groupBy("position").agg(
+        *[F.try_divide(F.sum(F.col("value") * F.col(s)), F.sum(s)).alias(f"{s}_mean") for s in sets],
+        F.max(F.abs(F.col("training_share") - F.col("live_share"))).alias("distance"))
+    names = F.posexplode(F.array(*[F.lit(c) for c in FEATURE_COLUMNS])).alias("position", "feature")
+    return (training.sparkSession.range(1).select(names).join(found, "position", "left")
+            .select("position", "feature", "training_mean", "live_mean", "distance"))
+
+
 def blue_win_rate(snapshots: DataFrame) -> DataFrame:
     return snapshots.agg(
         F.count("*").alias("matches"),
@@ -188,6 +216,7 @@ __all__ = [
     "blue_win_rate",
     "classify_match_messages",
     "conform_schema",
+    "feature_drift",
     "latest_per_match",
     "match_features",
     "match_message_quarantine",

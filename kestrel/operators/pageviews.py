@@ -331,18 +331,18 @@ def language_of(project_code: Column | str) -> Column:
 def hits_per_language(records: DataFrame, copies: bool = True) -> DataFrame:
     """Hits per (language, project), per language and in total (a rollup).
 
-    The grand total comes from a global aggregation over the same
-    deduplicated rows (the exchange is shared), so it is present even for an
-    empty hour, as a total of null."""
-    rows = _once(records, "project_code", "page_hits", copies=copies).withColumn(
-        "language", language_of("project_code"))
+    The hour is first summed by project, so that the rollup multiplies one row
+    per project and not the records. The grand total comes from a global
+    aggregation over the same sums (the exchange is shared), so it is present
+    even for an empty hour, as a total of null."""
+    rows = hits_per_project(records, copies).withColumn("language", language_of("project_code"))
     levels = (rows.rollup("language", "project_code")
-              .agg(F.sum("page_hits").alias("total_hits"), F.grouping_id().alias("_level"))
+              .agg(F.sum("total_hits").alias("total_hits"), F.grouping_id().alias("_level"))
               .where(F.col("_level") < 3)
               .select("language", "project_code", "total_hits"))
     total = rows.agg(F.lit(None).cast("string").alias("language"),
                      F.lit(None).cast("string").alias("project_code"),
-                     F.sum("page_hits").alias("total_hits"))
+                     F.sum("total_hits").alias("total_hits"))
     return levels.unionByName(total)
 
 
@@ -439,6 +439,35 @@ def title_frequencies(records: DataFrame, copies: bool = True) -> DataFrame:
     return rows.groupBy("page_title").agg(F.count("*").alias("records"))
 
 
+def decoded_title(title: str = "page_title") -> Column:
+    """A title with each ``%`` and two hexadecimal digits replaced by the byte
+    they name, once; unchanged if the bytes are not valid UTF-8.
+
+    URL decoding also turns ``+`` into a blank and stops at a stray ``%``, so
+    both are escaped first. It puts U+FFFD for invalid bytes; a title's own
+    ones are hidden before looking for that."""
+    def decode(text: Column) -> Column:
+        stray = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
+        return F.try_url_decode(F.replace(stray, F.lit("+"), F.lit("%2B")))
+
+    own = F.regexp_replace(title, "(?i)%EF%BF%BD|�", "x")
+    decodable = F.contains(F.col(title), F.lit("%")) & ~F.contains(decode(own), F.lit("�"))
+    return F.when(decodable, decode(F.col(title))).otherwise(F.col(title))
+
+
+def hits_per_article(records: DataFrame, copies: bool = True) -> DataFrame:
+    """Records and hits per project and decoded title, so that differently
+    escaped spellings of one article count together.
+
+    Records are summed by title first: each title is decoded once."""
+    rows = _once(records, "project_code", "page_title", "page_hits", copies=copies)
+    titles = rows.groupBy("project_code", "page_title").agg(
+        F.count("*").alias("records"), F.sum("page_hits").alias("total_hits"))
+    return (titles.groupBy("project_code", decoded_title().alias("article"))
+            .agg(F.count("*").alias("spellings"), F.sum("records").alias("records"),
+                 F.sum("total_hits").alias("total_hits")))
+
+
 def most_frequent_titles(frequencies: DataFrame) -> DataFrame:
     return rows_at_max(frequencies, "records").select("page_title", "records")
 

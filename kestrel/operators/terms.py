@@ -13,7 +13,7 @@ term like any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import ascii_term, pieces, unicode_term
@@ -102,6 +102,29 @@ def term_hits(records: DataFrame, form: str = "unicode") -> DataFrame:
         F.sum(F.col("occurrences") * F.col("page_hits")).alias("total_hits"))
 
 
+def distinctive_terms(records: DataFrame, k: int = 10, copies: bool = True) -> DataFrame:
+    """The ``k`` terms of each project that set it apart from the others.
+
+    A term's score is its occurrences in the project times the logarithm of how
+    rare it is among projects; one found in every project scores 0. Titles are
+    counted before they are split, and each task keeps only the first ``k``
+    terms of a project before the exchange for the ranks."""
+    rows = records.select("line_id", "project_code", "page_title")
+    rows = rows.distinct() if copies else rows
+    titles = rows.groupBy("project_code", "page_title").agg(F.count("*").alias("n"))
+    split = titles.select("project_code", "n", F.explode(pieces(F.lower("page_title"), "_")).alias("raw"))
+    counts = (split.groupBy("project_code", unicode_term("raw").alias("term"))
+              .agg(F.sum("n").alias("occurrences")))
+    spread = counts.groupBy("term").agg(F.count("*").alias("projects"))
+    total = records.agg(F.count_distinct("project_code")).scalar()
+    score = F.col("occurrences") * F.ln((total + 1) / (F.col("projects") + 1))
+    best = Window.partitionBy("project_code").orderBy(F.desc("score"), F.asc("term"))
+    return (counts.join(spread, "term").withColumn("score", score)
+            .withColumn("rank", F.row_number().over(best).cast("int"))
+            .where(F.col("rank") <= k)
+            .select("project_code", "rank", "term", "occurrences", "projects", "score"))
+
+
 def most_frequent_terms(records: DataFrame, form: str = "unicode") -> DataFrame:
     """The terms with the most occurrences, ties kept."""
     freq = term_frequencies(records, form).select("term", "occurrences")

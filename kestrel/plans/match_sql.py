@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the match jobs."""
 
-from kestrel.schemas import MATCH_SNAPSHOT, SNAPSHOT_COLUMNS
+from kestrel.schemas import FEATURE_COLUMNS, MATCH_SNAPSHOT, SNAPSHOT_COLUMNS
 
 _TYPES = {"bigint": ("[0-9]+", "BIGINT"), "int": ("-?[0-9]+", "INTEGER"),
           "double": (r"[0-9]+(\.[0-9]+)?", "DOUBLE")}
@@ -111,6 +111,41 @@ SELECT kafka_partition, count(*) AS messages,
 FROM prior GROUP BY kafka_partition
 """
 
+_LEADS = {"delta_average_level": "blue_avg_level - red_avg_level",
+          "delta_gold": "CAST(blue_gold AS BIGINT) - red_gold",
+          "delta_minions_killed": "CAST(blue_minions_killed AS BIGINT) - red_minions_killed",
+          "delta_jungle_minions_killed": "CAST(blue_jungle_minions_killed AS BIGINT) - red_jungle_minions_killed"}
+_VALUES = "\n  UNION ALL ".join(f"SELECT part, {i} AS position, CAST({_LEADS.get(c, c)} AS DOUBLE) AS value FROM sets"
+                                for i, c in enumerate(FEATURE_COLUMNS))
+_NAMES = ", ".join(f"({i}, '{c}')" for i, c in enumerate(FEATURE_COLUMNS))
+
+# Shares at or below each value are counted row by row, not summed up.
+FEATURE_DRIFT_SQL = MATCH_MESSAGES_CTE + f"""
+, live AS (
+  SELECT {_ALL} FROM judged WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY msg_id DESC) = 1
+), sets AS (
+  SELECT 'training' AS part, * FROM (SELECT DISTINCT {_ALL} FROM match_snapshots WHERE {_VALID})
+  UNION ALL SELECT 'live', * FROM live
+), vals AS (
+  {_VALUES}
+), means AS (
+  SELECT position, avg(value) FILTER (WHERE part = 'training') AS training_mean,
+         avg(value) FILTER (WHERE part = 'live') AS live_mean
+  FROM vals GROUP BY position
+), ranks AS (
+  SELECT position,
+         count(*) FILTER (WHERE part = 'training') OVER upto / nullif(count(*) FILTER (WHERE part = 'training') OVER whole, 0) AS t,
+         count(*) FILTER (WHERE part = 'live') OVER upto / nullif(count(*) FILTER (WHERE part = 'live') OVER whole, 0) AS l
+  FROM vals WINDOW whole AS (PARTITION BY position), upto AS (PARTITION BY position ORDER BY value)
+), distances AS (
+  SELECT position, max(abs(t - l)) AS distance FROM ranks GROUP BY position
+)
+SELECT CAST(position AS INTEGER) AS position, feature, training_mean, live_mean, distance
+FROM (VALUES {_NAMES}) AS names(position, feature)
+LEFT JOIN means USING (position) LEFT JOIN distances USING (position)
+"""
+
 # Every match job with an exact answer, by job name.
 MATCH_SQL = {
     "parse_matches": PARSE_MATCHES_SQL,
@@ -121,5 +156,6 @@ MATCH_SQL = {
     "blue_win_rate": BLUE_WIN_RATE_SQL,
     "win_rate_by_gold_lead": WIN_RATE_BY_GOLD_LEAD_SQL,
     "publish_messages": PUBLISH_MESSAGES_SQL,
+    "feature_drift": FEATURE_DRIFT_SQL,
     "match_late_messages": MATCH_LATE_MESSAGES_SQL,
 }

@@ -209,6 +209,13 @@ def score_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("msg_id", "match_id", "blue_win", "win_probability")
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the replayed matches, each once as last sent,
+    is from the training export, to see when the forest no longer fits."""
+    latest = mt.latest_per_match(mt.parse_matches(match_messages(spark, data_dir)))
+    return mt.feature_drift(mt.match_features(training_rows(spark, data_dir)), mt.match_features(latest))
+
+
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and error on the replayed matches, each match once as last sent."""
     model = ml.load_model(model_path(spark, data_dir))

@@ -225,6 +225,19 @@ MOST_FREQUENT_TERMS_SQL = PAGEVIEW_TERMS_CTE + """
 SELECT * FROM freq WHERE occurrences = (SELECT max(occurrences) FROM freq)
 """
 
+DISTINCTIVE_TERMS_SQL = PAGEVIEW_TERMS_CTE + """
+, counts AS (SELECT project_code, term, count(*) AS occurrences
+             FROM terms JOIN records USING (line_id) GROUP BY project_code, term)
+, spread AS (SELECT term, count(*) AS projects FROM counts GROUP BY term)
+, scored AS (SELECT *, occurrences * ln(((SELECT count(DISTINCT project_code) FROM records) + 1) / (projects + 1)) AS score
+             FROM counts JOIN spread USING (term))
+SELECT * FROM (
+  SELECT project_code,
+         CAST(row_number() OVER (PARTITION BY project_code ORDER BY score DESC, term) AS INTEGER) AS rank,
+         term, occurrences, projects, score
+  FROM scored) WHERE rank <= 10
+"""
+
 PAGEVIEW_SUMMARY_SQL = PAGEVIEW_TERMS_CTE + """
 SELECT (SELECT count(*) FROM records) AS records,
        (SELECT min(page_size) FROM records) AS min_size,
@@ -293,6 +306,7 @@ PAGEVIEW_SQL = {
     "term_frequencies": TERM_FREQUENCIES_SQL,
     "term_hits": TERM_HITS_SQL,
     "most_frequent_terms": MOST_FREQUENT_TERMS_SQL,
+    "distinctive_terms": DISTINCTIVE_TERMS_SQL,
     "pageview_summary": PAGEVIEW_SUMMARY_SQL,
     "stream_hits_per_project": HITS_PER_PROJECT_SQL,
     "source_file_quality": SOURCE_FILE_QUALITY_SQL,

@@ -234,6 +234,14 @@ def term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.term_hits(records(spark, data_dir), "unicode")
 
 
+def hits_per_article(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pv.hits_per_article(records(spark, data_dir))
+
+
+def distinctive_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return tm.distinctive_terms(records(spark, data_dir), k)
+
+
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.approx_distinct_terms(records(spark, data_dir))
 

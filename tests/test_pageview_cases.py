@@ -276,3 +276,15 @@ def test_prefix_rules(spark, tmp_path):
                                 'de "The_D 1 1', "fr the_e 1 1", "it Thexyz 1 1"])
     assert jobs.title_prefix_count(spark, folder).first().prefix_records == 5
     assert jobs.title_prefix_outside_project(spark, folder).first().outside_records == 4
+
+
+def test_differently_escaped_titles_are_one_article(spark, tmp_path):
+    # Titles made up for the test, some with broken escapes.
+    titles = ["Caf%C3%A9", "Caf%c3%a9", "Café", "%2541", "100%", "a+b%20c", "%C3", "%C3%EF%BF%BD%A9", "%EF%BF%BD", "%zz%41", "caf%C3%A9"]
+    lines_table(spark, str(tmp_path), [f"fr {t} {i + 1} 10" for i, t in enumerate(titles)] + ["de Café 50 10"], copies=(1,))
+    found = {(r.project_code, r.article): (r.spellings, r.records, r.total_hits)
+             for r in jobs.hits_per_article(spark, str(tmp_path)).collect()}
+    assert found == {
+        ("fr", "Café"): (3, 3, 6), ("de", "Café"): (1, 1, 50), ("fr", "%41"): (1, 1, 4), ("fr", "100%"): (1, 1, 5),
+        ("fr", "a+b c"): (1, 1, 6), ("fr", "%C3"): (1, 1, 7), ("fr", "%C3%EF%BF%BD%A9"): (1, 1, 8),
+        ("fr", "\ufffd"): (1, 1, 9), ("fr", "%zzA"): (1, 1, 10), ("fr", "café"): (1, 1, 11)}
