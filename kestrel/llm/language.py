@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 #: Documents of each language to learn from, and how often a language has a word that counts as known.
 DOCUMENTS_PER_LANGUAGE, LEAST_SEEN = 1000, 2
 LONGEST_SEQUENCE = 3
+#: The share of the labelled texts whose fit counts as untypical, as labels can be wrong.
+UNTYPICAL = 0.01
 
 
 @dataclass
@@ -100,49 +102,80 @@ class LanguageScorer:
             self.rows[length] = IntegerMap()
             self.rows[length].put(keys, np.arange(len(keys)))
 
-    def word_scores(self, words: pa.Array) -> np.ndarray:
-        """Log frequency by language of each distinct word."""
+    def word_scores(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Log frequency by language of each distinct word, and the same with its unknown sequences at the lowest one."""
         at = pc.fill_null(pc.index_in(words, value_set=self.known), -1).to_numpy(zero_copy_only=False)
         scores = np.zeros((len(words), len(self.model.languages)), np.float32)
         scores[at >= 0] = self.model.word_scores[at[at >= 0]]
+        fits = scores.copy()
         unseen = np.flatnonzero((at < 0) & (pc.binary_length(words).to_numpy(zero_copy_only=False) > 0))
         for length in range(LONGEST_SEQUENCE, 0, -1):
             keys, word = _sequence_keys(words.take(pa.array(unseen)), length)
             row = self.rows[length].get(keys, -1)
+            present = np.bincount(word, minlength=len(unseen))
             word, row = word[row >= 0], row[row >= 0]
             found = np.bincount(word, minlength=len(unseen))
             for column in range(scores.shape[1]):
-                total = np.bincount(word, self.model.sequences[length][1][row, column], len(unseen))
+                known = self.model.sequences[length][1][:, column]
+                total = np.bincount(word, known[row], len(unseen))
                 scores[unseen[found > 0], column] = (total / np.maximum(found, 1))[found > 0]
+                if length == LONGEST_SEQUENCE:
+                    fits[unseen, column] = (total + (present - found) * known.min(initial=0)) / np.maximum(present, 1)
             unseen = unseen[found == 0]
-        return scores
+        return scores, fits
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The likeliest language of each text and its probability."""
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The likeliest language of each text, its probability, and how well the text fits it."""
         letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL]+", " ")
         bounds, codes, words = split_words(letters)
-        scores = self.word_scores(words)
-        total = np.stack([np.diff(np.concatenate([[0], np.cumsum(column[codes], dtype=np.float64)])[bounds]) for column in scores.T], 1)
+        total, fits = (
+            np.stack([np.diff(np.concatenate([[0], np.cumsum(column[codes], dtype=np.float64)])[bounds]) for column in table.T], 1) for table in self.word_scores(words)
+        )
         odds = np.exp(total - total.max(1, keepdims=True))
-        letterless = np.concatenate([[0], np.cumsum((pc.binary_length(words).to_numpy(zero_copy_only=False) > 0)[codes])])[bounds]
-        empty = np.diff(letterless) == 0
+        filled = np.diff(np.concatenate([[0], np.cumsum((pc.binary_length(words).to_numpy(zero_copy_only=False) > 0)[codes])])[bounds])
+        empty = filled == 0
         best = np.array([*self.model.languages, UNDETERMINED], object)[np.where(empty, len(self.model.languages), total.argmax(1))]
-        return best, np.where(empty, 0.0, odds.max(1) / odds.sum(1))
+        fit = fits[np.arange(len(fits)), total.argmax(1)] / np.maximum(filled, 1)
+        return best, np.where(empty, 0.0, odds.max(1) / odds.sum(1)), np.where(empty, -np.inf, fit)
 
 
-def identify_language(rows: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def identify_language(rows: DataFrame, model: LanguageModel, text: str = "text", keep: list[str] | None = None, with_fit: bool = False) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score`` to each row, from its whole text.
 
     A text that is null or has no letter is ``und`` with score 0, as is every
     text if the model knows no language. Equal scores go to the language that
-    comes first by name. Present columns of these names are replaced.
+    comes first by name. ``with_fit`` adds ``fit``, the mean log frequency of
+    the text's words in that language, which is low for text in none of the
+    learned languages and minus infinity for ``und``. Present columns of these
+    names are replaced.
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
+    fields = [StructField("lang_pred", StringType()), StructField("score", DoubleType())] + [StructField("fit", DoubleType())] * with_fit
 
     def prepare() -> Callable[[pa.Array], list]:
         if not shared.value.languages:
-            return lambda texts: [[UNDETERMINED] * len(texts), [0.0] * len(texts)]
+            return lambda texts: [[UNDETERMINED] * len(texts), [0.0] * len(texts), [-np.inf] * len(texts)][: len(fields)]
         scorer = LanguageScorer(shared.value)
-        return lambda texts: list(scorer.predict(texts))
+        return lambda texts: list(scorer.predict(texts))[: len(fields)]
 
-    return map_texts(rows, text, prepare, [StructField("lang_pred", StringType()), StructField("score", DoubleType())], keep)
+    return map_texts(rows, text, prepare, fields, keep)
+
+
+def learn_least_fit(
+    labelled: DataFrame, model: LanguageModel, text: str = "text", language: str = "lang", order: str = "doc_id", per_language: int = DOCUMENTS_PER_LANGUAGE
+) -> float:
+    """The ``fit`` below which a text is in none of the model's languages.
+
+    It lies halfway between what nearly all labelled texts reach and what a
+    text without any known word or sequence gets. About ``per_language`` texts
+    for each language are measured, where possible others than those learned
+    from. Without a labelled text that has letters no text is below it.
+    """
+    rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language"), F.xxhash64(order).alias("place")).dropna()
+    share = per_language * len(model.languages) / max(rows.count(), 1)
+    chosen = rows.where(F.pmod("place", F.lit(1 << 20)) >= (1 - share) * (1 << 20))
+    fits = identify_language(chosen, model, keep=[], with_fit=True).where(F.col("lang_pred") != UNDETERMINED)
+    typical = fits.agg(F.percentile_approx("fit", UNTYPICAL, 10_000)).first()[0]
+    if typical is None:
+        return -np.inf
+    return (typical + float(model.sequences[LONGEST_SEQUENCE][1].min())) / 2

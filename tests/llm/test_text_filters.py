@@ -6,8 +6,11 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+import corpus_pipeline
 from kestrel.llm.language import identify_language, learn_languages
-from kestrel.llm.licenses import scan_licenses
+from kestrel.llm.licenses import NOTICES, scan_licenses
 from kestrel.llm.line_dedup import drop_repeated_lines
 from kestrel.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -29,6 +32,17 @@ def test_language_of_known_and_unseen_words(spark, odd_documents):
     assert {r.lang_pred for r in identify_language(odd_documents, nothing).collect()} == {"und"}
 
 
+def test_corpus_keeps_texts_in_labelled_languages(spark):
+    """The last three texts are made up: two in alphabets that no labelled text has, and random letters."""
+    good = [(i, t, lang) for lang in WORDS for i, t in enumerate(_texts(lang, 100, 1))] + [(300, "light", None), (301, "the lightest waters", None)]
+    strange = [(400, "Привет мир как дела", None), (401, "日本語の文章です", None), (402, "xqzvk jwpfk zzkqj", None), (403, "123 !", None)]
+    documents = spark.createDataFrame(good + strange, "doc_id long, text string, lang string")
+    left = corpus_pipeline.keep_known_languages(spark, documents, "")
+    assert sorted(left.collect()) == sorted(documents.where("doc_id < 400").collect())
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == documents.count()
+
+
 def test_toxicity_on_held_out_texts(spark, odd_documents):
     """Made-up labels: toxic texts hold some of three insults."""
     chance = random.Random(3)
