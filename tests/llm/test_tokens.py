@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kestrel.llm.merges import MergeVocabulary, vocabulary_words
 from kestrel.llm.packing import binary_pieces, pack_documents
 from kestrel.llm.piece_codec import decode_ids, encode_texts, round_trip_digests
@@ -73,5 +74,13 @@ def test_packing_holds_each_id_once(spark, odd_documents, word_tokenizer):
         assert ids == wanted * (len(ids) // len(wanted))
 
 
+def test_packed_corpus_can_be_read_back(spark, word_tokenizer):
+    documents = spark.createDataFrame([(1, "the quick brown fox"), (2, "it jumps")], "doc_id long, text string")
+    packed = corpus_pipeline.pack(spark, documents, "").orderBy("doc_id", "start").collect()
+    library = Tokenizer.from_str(word_tokenizer)
+    for doc in documents.collect():
+        assert [i for r in packed if r.doc_id == doc.doc_id for i in r.ids] == library.encode(doc.text, add_special_tokens=False).ids + [1]
+
+
 def test_binary_pieces():
     assert binary_pieces(11, 8) == [8, 2, 1] and binary_pieces(16, 8) == [8, 8] and binary_pieces(1, 8) == [1]
