@@ -70,6 +70,18 @@ def test_licences_inside_texts(spark, odd_documents):
     assert scan_licenses(odd_documents).count() == 0
 
 
+def test_each_licence_is_told_from_its_relatives(spark):
+    filler = " ".join(_texts("en", 3, 5))
+    notices = [(name, re.sub("[{}]", "", text)) for name, texts in NOTICES.items() for text in texts]
+    notices += [
+        ("GPL-2.0", "It is licensed under the GNU General Public License, version 2."),
+        ("LGPL-3.0", "modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ]
+    rows = [(i, f"{filler}\n{text}\n{filler}") for i, (_, text) in enumerate(notices)]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), keep=["doc_id"]).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(notices)]
+
+
 def _plain_drop(texts: list[str | None], least: int) -> list[str]:
     key = lambda line: re.sub(r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "", line).translate({c: c + 32 for c in range(65, 91)})
     counts = Counter(k for t in texts for k in {key(line) for line in (t or "").split("\n")})
