@@ -202,6 +202,6 @@ def _with_roots(found: DataFrame) -> DataFrame:
 
 
 def _most_differing(similarity: float) -> int:
-    """Differing bits of two sketches that texts of this similarity exceed once in two hundred times."""
+    """Differing bits of two sketches that texts of this similarity exceed far more rarely than all bands miss them."""
     size, apart = BANDS * BAND_ROWS, 1 - similarity
-    return int(2 * size * (apart + 2.6 * ((similarity * apart + apart / 4) / size) ** 0.5))
+    return int(2 * size * (apart + 4.5 * ((similarity * apart + apart / 4) / size) ** 0.5))

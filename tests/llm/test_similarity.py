@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.hnsw import nearest_neighbours
 from kestrel.llm.mtree import largest_products
-from kestrel.llm.near_duplicates import bag_signatures, keep_one_of_each_class, near_duplicate_classes
+from kestrel.llm.near_duplicates import BAND_ROWS, BANDS, _most_differing, bag_signatures, keep_one_of_each_class, near_duplicate_classes
 
 
 def test_signatures_estimate_weighted_similarity():
@@ -50,6 +50,15 @@ def test_classes_are_the_components_of_similar_texts(spark, odd_documents):
     assert near_duplicate_classes(table.limit(0)).count() == 0
 
 
+def test_sketches_lose_far_fewer_pairs_than_bands():
+    """Where two texts differ in a component, each of its four bits differs by chance."""
+    for similarity in (0.8, 0.85, 0.9):
+        bits = np.array([1.0])
+        for _ in range(BANDS * BAND_ROWS):
+            bits = np.convolve(bits, similarity * np.eye(5)[0] + (1 - similarity) * np.array([1, 4, 6, 4, 1]) / 16)
+        assert bits[_most_differing(0.8) + 1 :].sum() < (1 - 0.8**BAND_ROWS) ** BANDS / 20
+
+
 def _vectors(spark):
     """Invented vectors with copies, a common one, ties, and some that take no part."""
     chance = np.random.default_rng(4)
