@@ -12,13 +12,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import hnsw, language, licenses, line_dedup, mtree, near_duplicates, packing, piece_codec, token_counts, toxicity
+from kestrel.llm import filter_audit, hnsw, language, licenses, line_dedup, line_quality, mtree, near_duplicates, packing, piece_codec, token_counts, toxicity
 from kestrel.session import table_path
 
 TOKEN_LIMIT = 4096
 SEQUENCE_TOKENS = 2048
 SEQUENCE_END = 1
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.3
 REPEATED_IN = 10
 
 
@@ -65,7 +66,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from three of four folds of the labelled ones."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(_fold(4) != 2)
-    model = toxicity.learn_toxicity(documents.join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(documents, labels)
     scored = toxicity.score_toxicity(documents, model, TOXIC_FROM, keep=["doc_id"])
     return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted")
 
@@ -95,3 +96,18 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_matching_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five embeddings with the largest inner product for every fiftieth one."""
     return mtree.largest_products(_table(spark, data_dir, "embeddings"), F.col("id") % 50 == 0, 5)
+
+
+def audited_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five document filters removes in every order, for each language."""
+    counts = filter_audit.failure_counts(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return filter_audit.audit_orders(counts)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from four of five folds of the labelled ones."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "quality").where(_fold(5) != 0)
+    model = line_quality.learn_quality(documents, labels)
+    scored = line_quality.score_quality(documents, model, GOOD_FROM, keep=["doc_id"])
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")

@@ -18,9 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField
 
+from kestrel.llm.labelled import fit_logistic, logistic, sample_labelled
 from kestrel.llm.shingles import mix
 from kestrel.llm.texts import map_texts, split_words
 
@@ -104,36 +104,19 @@ class ToxicityScorer:
         return np.array(rows, float).reshape(-1, LARGEST_SAVINGS + 2)
 
 
-def _probability(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-
-
-def _calibrate(features: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method, with a slight pull to zero."""
-    weights = np.zeros(features.shape[1])
-    for _ in range(30):
-        p = _probability(features, weights)
-        slope = features.T @ (weight * (p - toxic)) + 0.01 * weights
-        bend = (features * (weight * p * (1 - p))[:, None]).T @ features + 0.01 * np.eye(len(weights))
-        weights = weights - np.linalg.solve(bend, slope)
-    return weights
-
-
 def learn_toxicity(
-    labelled: DataFrame, text: str = "text", label: str = "toxic", order: str = "doc_id", toxic_rows: int = TOXIC_ROWS, ordinary_rows: int = ORDINARY_ROWS
+    rows: DataFrame, labels: DataFrame | None = None, text: str = "text", label: str = "toxic", order: str = "doc_id",
+    toxic_rows: int = TOXIC_ROWS, ordinary_rows: int = ORDINARY_ROWS,
 ) -> ToxicityModel:
     """Learn from about ``toxic_rows`` rows labelled 1 and ``ordinary_rows`` labelled 0, chosen by a hash of ``order``.
 
-    Rows with a null text or another label teach nothing. Where either kind is
-    missing, all texts get the share of toxic rows as their score.
+    ``labels`` holds ``order`` and ``label``; without it the rows bear their own
+    labels. Rows with a null text or another label teach nothing. Where either
+    kind is missing, all texts get the share of toxic rows as their score.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("label"), F.xxhash64(order).alias("place")).where("label in (0, 1)").dropna()
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    share = sizes.get(1, 0) / max(sum(sizes.values()), 1)
-    if len(sizes) < 2:
+    sample, share = sample_labelled(rows, rows if labels is None else labels, label, {1: toxic_rows, 0: ordinary_rows}, text, order)
+    if len(pc.unique(sample["label"])) < 2:
         return ToxicityModel(b"", b"", np.zeros(0), share)
-    part = F.when(F.col("label") == 1, F.lit(toxic_rows / sizes[1])).otherwise(ordinary_rows / sizes[0])
-    sample = rows.where(F.pmod("place", F.lit(1 << 20)) < part * (1 << 20)).toArrow().sort_by([("place", "ascending"), ("text", "ascending")])
     halves = []
     for kind in (1, 0):
         texts = sample.filter(pc.equal(sample["label"], kind))["text"].combine_chunks()
@@ -147,7 +130,7 @@ def learn_toxicity(
     features = ToxicityScorer(*contents).features(pa.concat_arrays([toxic_kept, ordinary_kept]))
     marked = np.arange(len(features)) < len(toxic_kept)
     weight = np.where(marked, share / max(len(toxic_kept), 1), (1 - share) / max(len(ordinary_kept), 1)) * len(features)
-    return ToxicityModel(*contents, _calibrate(features, marked, weight), share)
+    return ToxicityModel(*contents, fit_logistic(features, marked, weight), share)
 
 
 def score_toxicity(rows: DataFrame, model: ToxicityModel, threshold: float, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -162,7 +145,7 @@ def score_toxicity(rows: DataFrame, model: ToxicityModel, threshold: float, text
         scorer = ToxicityScorer(learned.ordinary, learned.toxic) if len(learned.weights) else None
 
         def compute(texts: pa.Array) -> list:
-            score = _probability(scorer.features(texts), learned.weights) if scorer else np.full(len(texts), learned.share)
+            score = logistic(scorer.features(texts), learned.weights) if scorer else np.full(len(texts), learned.share)
             return [score, (score >= threshold).astype(np.int32)]
 
         return compute
