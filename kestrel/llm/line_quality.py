@@ -18,12 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, StructField
 
-from kestrel.llm.labelled import fit_logistic, logistic, sample_labelled
+from kestrel.llm.labelled import fit_logistic, logistic, learn_labelled
 from kestrel.llm.texts import map_texts
 
 #: Labelled documents of each kind to learn from: half train, half calibrate.
 GOOD_ROWS, BAD_ROWS = 3000, 3000
-#: Text that the driver learns from at most; the sample is cut between documents.
+#: Text to learn from at most; the sample is cut between documents.
 SAMPLE_BYTES = 64 << 20
 STEPS, RATE, PULL = 150, 0.1, 1e-3
 #: Patterns whose share of a line's characters is a feature.
@@ -135,22 +135,24 @@ def learn_quality(documents: DataFrame, labels: DataFrame, label: str = "quality
     Both tables need ``doc_id``. Null texts and other labels teach nothing. Where
     either kind is missing, all texts get the share of good ones as their score.
     """
-    sample, share = sample_labelled(documents, labels, label, {1: good_rows, 0: bad_rows})
-    held = np.cumsum(pc.binary_length(sample["text"]).to_numpy())
-    sample = sample.slice(0, int(np.searchsorted(held, SAMPLE_BYTES, "right")))
-    good = sample["label"].to_numpy().astype(float)
-    if not 0 < good[::2].sum() < len(good[::2]) or not 0 < good[1::2].sum() < len(good[1::2]):
+    return learn_labelled(documents, labels, label, {1: good_rows, 0: bad_rows}, _learn)
+
+
+def _learn(texts: pa.Array, labels: np.ndarray, share: float) -> QualityModel:
+    """Train the field on every second text and calibrate on the others."""
+    held = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    rows = np.arange(np.searchsorted(held, SAMPLE_BYTES, "right"))
+    good = labels.astype(float)
+    halves = [rows[start::2] for start in (0, 1)]
+    if not all(0 < good[half].sum() < len(half) for half in halves):
         return QualityModel(*[np.zeros(0)] * 5, share)
     weight = np.where(good == 1, share / good.mean(), (1 - share) / (1 - good.mean()))
-    texts = sample["text"].combine_chunks()
-    texts = pa.concat_arrays(texts.chunks) if isinstance(texts, pa.ChunkedArray) else texts
-    halves = [(texts.take(pa.array(np.arange(start, len(texts), 2))), good[start::2], weight[start::2]) for start in (0, 1)]
-    (train, marked, balance), (kept, kept_marked, kept_balance) = halves
-    features, _, bounds = line_features(train)
+    train, kept = halves
+    features, _, bounds = line_features(texts.take(pa.array(train)))
     centre, scale = features.mean(0), features.std(0) + 1e-6
-    weights, pairs = _train(_standard(features, centre, scale), bounds, marked, balance)
+    weights, pairs = _train(_standard(features, centre, scale), bounds, good[train], weight[train])
     model = QualityModel(centre, scale, weights, pairs, np.zeros(2), share)
-    model.calibration = fit_logistic(_measure(kept, model), kept_marked, kept_balance)
+    model.calibration = fit_logistic(_measure(texts.take(pa.array(kept)), model), good[kept], weight[kept])
     return model
 
 

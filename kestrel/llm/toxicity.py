@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, StructField
 
-from kestrel.llm.labelled import fit_logistic, logistic, sample_labelled
+from kestrel.llm.labelled import fit_logistic, logistic, learn_labelled
 from kestrel.llm.shingles import mix
 from kestrel.llm.texts import map_texts, split_words
 
@@ -114,16 +114,16 @@ def learn_toxicity(
     labels. Rows with a null text or another label teach nothing. Where either
     kind is missing, all texts get the share of toxic rows as their score.
     """
-    sample, share = sample_labelled(rows, rows if labels is None else labels, label, {1: toxic_rows, 0: ordinary_rows}, text, order)
-    if len(pc.unique(sample["label"])) < 2:
+    return learn_labelled(rows, rows if labels is None else labels, label, {1: toxic_rows, 0: ordinary_rows}, _learn, text, order)
+
+
+def _learn(texts: pa.Array, labels: np.ndarray, share: float) -> ToxicityModel:
+    """Train dictionaries on every second text of each kind and calibrate on the others."""
+    if not 0 < labels.sum() < len(labels):
         return ToxicityModel(b"", b"", np.zeros(0), share)
-    halves = []
-    for kind in (1, 0):
-        texts = sample.filter(pc.equal(sample["label"], kind))["text"].combine_chunks()
-        texts = pa.concat_arrays(texts.chunks) if isinstance(texts, pa.ChunkedArray) else texts
-        place = np.arange(len(texts))
-        halves.append((texts.take(pa.array(place[::2])), texts.take(pa.array(place[1::2]))))
-    (toxic, toxic_kept), (ordinary, ordinary_kept) = halves
+    (toxic, toxic_kept), (ordinary, ordinary_kept) = (
+        [texts.take(pa.array(np.flatnonzero(labels == kind)[start::2])) for start in (0, 1)] for kind in (1, 0)
+    )
     telling = telling_words(toxic, ordinary)
     recurring = [f" {' '.join(w for w in t.split() if w in telling)} " for t in _plain(toxic).to_pylist()]
     contents = _train(_plain(ordinary).to_pylist(), ORDINARY_BYTES), _train(recurring, TOXIC_BYTES)
