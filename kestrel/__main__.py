@@ -2,6 +2,7 @@
 
     spark-submit --py-files kestrel.zip kestrel/__main__.py top_projects /data/hour --output /out/top
     python -m kestrel record_count /data/hour --show
+    python -m kestrel stream_minute_averages /data/hour --resume /streams/minutes
 
 Jobs are the public functions of ``kestrel.plans`` and ``kestrel.streaming``
 that take ``(spark, data_dir)``.
@@ -15,10 +16,10 @@ import sys
 
 from kestrel.plans import keyed, matches, pageviews, predictions
 from kestrel.session import build_session
-from kestrel.streaming import averages, dedupe, lateness, scoring
+from kestrel.streaming import averages, dedupe, landing, lateness, scoring
 from kestrel.streaming import pageviews as live_pageviews
 
-MODULES = (pageviews, keyed, matches, predictions, averages, dedupe, lateness, live_pageviews, scoring)
+MODULES = (pageviews, keyed, matches, predictions, averages, dedupe, landing, lateness, live_pageviews, scoring)
 
 
 def jobs() -> dict[str, object]:
@@ -43,9 +44,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, nargs="?", const=20, default=None,
                         help="print the first rows of the result")
+    parser.add_argument("--resume", metavar="FOLDER",
+                        help="stream jobs: keep output and checkpoint here, and go on where the last run stopped")
     args = parser.parse_args(argv)
+    options = {}
+    if args.resume:
+        if "folder" not in inspect.signature(available[args.job]).parameters:
+            parser.error(f"{args.job} can't be resumed")
+        options["folder"] = args.resume
     spark = build_session(app_name=f"kestrel-{args.job}")
-    result = available[args.job](spark, args.data_dir)
+    result = available[args.job](spark, args.data_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     if args.show is not None or not args.output:

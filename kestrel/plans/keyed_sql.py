@@ -67,6 +67,35 @@ SELECT kafka_partition, count(*) AS messages,
 FROM prior GROUP BY kafka_partition
 """
 
+# Both topics as delivered, told apart by topic, partition and offset.
+RECORDS_CTE = """
+WITH records AS (
+  SELECT 'keyed_messages' AS topic, * FROM keyed_messages
+  UNION ALL BY NAME SELECT 'match_messages' AS topic, * FROM match_messages
+)
+"""
+
+LANDED_RECORDS_SQL = RECORDS_CTE + """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, msg_key, payload, broker_ts FROM records
+"""
+
+RECEIVED_OFFSETS_SQL = RECORDS_CTE + """
+, counted AS (
+  SELECT topic, kafka_partition, kafka_offset, count(*) AS deliveries FROM records GROUP BY ALL
+), runs AS (
+  SELECT *, kafka_offset - row_number() OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset) AS run
+  FROM counted
+)
+SELECT topic, kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+       CAST(sum(deliveries) - count(*) AS BIGINT) AS redelivered
+FROM runs GROUP BY topic, kafka_partition, run
+"""
+
+MINUTE_AVERAGES_SQL = KEYED_CLASSIFIED_CTE + """
+SELECT date_trunc('minute', m.broker_ts) AS minute_start, v.key, count(*) AS messages, avg(v.value) AS average
+FROM vals v JOIN msgs m USING (msg_id) GROUP BY ALL
+"""
+
 # Every keyed job with an exact answer, by job name.
 KEYED_SQL = {
     "read_messages": READ_MESSAGES_SQL,
@@ -81,4 +110,7 @@ KEYED_SQL = {
     "stream_checkpointed": KEY_AVERAGES_SQL,
     "late_messages": LATE_MESSAGES_SQL,
     "stream_late_message_report": LATE_MESSAGES_SQL,
+    "land_topics": LANDED_RECORDS_SQL,
+    "stream_received_offsets": RECEIVED_OFFSETS_SQL,
+    "stream_minute_averages": MINUTE_AVERAGES_SQL,
 }

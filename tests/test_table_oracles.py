@@ -11,7 +11,7 @@ from kestrel.plans.match_sql import MATCH_SQL
 from kestrel.plans.prediction_sql import PREDICTION_SQL
 from kestrel.streaming import averages as average_streams
 from kestrel.streaming import dedupe as dedupe_streams
-from kestrel.streaming import lateness
+from kestrel.streaming import landing, lateness
 from kestrel.streaming import pageviews as pageview_streams
 from kestrel.plans.pageview_sql import PAGEVIEW_SQL
 from tests.oracle import assert_matches_sql
@@ -31,6 +31,8 @@ JOBS.update({
     "stream_late_message_report": (lateness.stream_late_message_report,
                                    KEYED_SQL["stream_late_message_report"]),
 })
+JOBS.update({name: (getattr(landing, name), KEYED_SQL[name])
+             for name in ("land_topics", "stream_received_offsets", "stream_minute_averages")})
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
