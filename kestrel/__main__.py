@@ -14,12 +14,12 @@ import argparse
 import inspect
 import sys
 
-from kestrel.plans import keyed, matches, pageviews, predictions
+from kestrel.plans import backfill, keyed, matches, pageviews, predictions, selection
 from kestrel.session import build_session
 from kestrel.streaming import averages, dedupe, landing, lateness, scoring
 from kestrel.streaming import pageviews as live_pageviews
 
-MODULES = (pageviews, keyed, matches, predictions, averages, dedupe, landing, lateness, live_pageviews, scoring)
+MODULES = (pageviews, keyed, matches, predictions, selection, backfill, averages, dedupe, landing, lateness, live_pageviews, scoring)
 
 
 def jobs() -> dict[str, object]:

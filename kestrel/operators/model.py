@@ -16,6 +16,7 @@ from kestrel.schemas import FEATURE_COLUMNS
 NUM_TREES = 20
 MAX_DEPTH = 5
 DEFAULT_SEED = 7
+ROWS_PER_TASK = 20_000
 
 
 def feature_assembler() -> VectorAssembler:
@@ -43,9 +44,12 @@ def train_model(features: DataFrame, seed: int = DEFAULT_SEED, num_trees: int =
     """Fit assembler and forest on rows of :func:`kestrel.operators.matches.match_features`.
 
     Tree growth is distributed: each task bins its rows and sends split
-    statistics, never the rows, to the driver."""
+    statistics, never the rows, to the driver. Rows are dealt by match id and
+    put in order first, as each task draws its own samples: one seed then gives
+    one forest, however the input was stored."""
     labelled = features.withColumn("label", F.col("blue_win").cast("double"))
-    return forest_pipeline(seed, num_trees, max_depth).fit(labelled)
+    dealt = labelled.repartition(1 + features.count() // ROWS_PER_TASK, "match_id")
+    return forest_pipeline(seed, num_trees, max_depth).fit(dealt.sortWithinPartitions(*labelled.columns))
 
 
 def save_model(model: PipelineModel, path: str) -> str:

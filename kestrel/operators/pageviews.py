@@ -72,15 +72,15 @@ def _failure(p: Column) -> Column:
             .otherwise(F.lit("bad_size")))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every stored line with its typed fields (null unless valid) and
     ``reason``: null for a valid record, else the first failing rule of
-    :data:`LINE_REASONS`. Copies are kept."""
-    flagged = lines.select("line_id", "source_file", "line",
+    :data:`LINE_REASONS`. Copies are kept, and so are the columns ``keep``."""
+    flagged = lines.select("line_id", "source_file", "line", *keep,
                            F.col("line").rlike(VALID_LINE).alias("_valid"),
                            _pieces().alias("_p"))
     valid, p = F.col("_valid"), F.col("_p")
-    return flagged.select("line_id", "source_file", "line", *_typed_fields(p, valid),
+    return flagged.select("line_id", "source_file", "line", *keep, *_typed_fields(p, valid),
                           F.when(~valid, _failure(p)).alias("reason"))
 
 

@@ -123,6 +123,27 @@ def stringify_rows(current: DataFrame) -> DataFrame:
                           double_text("win_probability").alias("win_probability"))
 
 
+# --------------------------------------------------------------------------
+# A table for lookups
+# --------------------------------------------------------------------------
+
+def write_lookup_store(current: DataFrame, store: str, rows_per_file: int = 10_000) -> DataFrame:
+    """Write typed rows in order of match id, replacing any table at ``store``.
+
+    Files hold separate ranges of ids and at most ``rows_per_file`` rows, so that
+    a filter on one id reads only the file whose range holds it (see
+    :func:`lookup_prediction`, which works on the returned table)."""
+    files = max(1, -(-current.count() // rows_per_file))
+    (current.select(*PREDICTION_COLUMNS).repartitionByRange(files, "match_id").sortWithinPartitions("match_id")
+     .write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(store))
+    return read_lookup_store(current.sparkSession, store)
+
+
+def read_lookup_store(spark: SparkSession, store: str) -> DataFrame:
+    """The table's rows, each with the name of the file that holds it."""
+    return spark.read.parquet(store).select(*PREDICTION_COLUMNS, F.col("_metadata.file_name").alias("store_file"))
+
+
 # --------------------------------------------------------------------------
 # Upserts into a current-state table
 # --------------------------------------------------------------------------

@@ -16,7 +16,7 @@ from kestrel.operators import matches as mt
 from kestrel.operators import model as ml
 from kestrel.operators.averages import late_messages
 from kestrel.schemas import MATCH_SNAPSHOT, SNAPSHOT_COLUMNS
-from kestrel.session import work_path
+from kestrel.session import table_path, work_path
 from kestrel.sources.messages import publish_messages as publish
 from kestrel.sources.snapshots import read_snapshot_export
 from kestrel.sources.tables import read_table
@@ -137,13 +137,20 @@ def train_model_job(spark: SparkSession, export: str, model_dir: str, *, fmt: st
     return train_from_rows(rows, model_dir, seed)[1]
 
 
-_MODELS: dict[tuple[str, str, int], str] = {}
+_MODELS: dict[tuple[str, str, int, int], str] = {}
+
+
+def _model_key(spark: SparkSession, data_dir: str, seed: int) -> tuple[str, str, int, int]:
+    """The application, and the export's files with their sizes and times: another export gets another forest."""
+    files = spark.read.format("binaryFile").load(table_path(data_dir, "match_snapshots"))
+    state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return spark.sparkContext.applicationId, data_dir.rstrip("/"), state, seed
 
 
 def model_path(spark: SparkSession, data_dir: str, seed: int = ml.DEFAULT_SEED) -> str:
     """Directory of the forest trained on a data folder's export, trained and
-    saved on first use within the application."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), seed)
+    saved on first use within the application, and again once the export changes."""
+    key = _model_key(spark, data_dir, seed)
     if key not in _MODELS:
         path = work_path(spark, "forest")
         train_from_rows(training_rows(spark, data_dir), path, seed)
@@ -154,7 +161,7 @@ def model_path(spark: SparkSession, data_dir: str, seed: int = ml.DEFAULT_SEED)
 def train_model(spark: SparkSession, data_dir: str, seed: int = ml.DEFAULT_SEED) -> DataFrame:
     path = work_path(spark, "forest")
     summary = train_from_rows(training_rows(spark, data_dir), path, seed)[1]
-    _MODELS[(spark.sparkContext.applicationId, data_dir.rstrip("/"), seed)] = path
+    _MODELS[_model_key(spark, data_dir, seed)] = path
     return summary
 
 

@@ -31,6 +31,15 @@ WITH lines AS (
 )
 """
 
+# Records with their line's number within its file, invalid lines counted too.
+NUMBERED_RECORDS_SQL = PAGEVIEW_CLASSIFIED_CTE + """
+, numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY line_id) AS line_number FROM judged
+)
+SELECT source_file, line_number, project_code, page_title, page_hits, page_size
+FROM numbered WHERE reason IS NULL
+"""
+
 # Unicode-form title terms of the records.
 PAGEVIEW_TERMS_CTE = PAGEVIEW_CLASSIFIED_CTE + r"""
 , title_arrays AS (

@@ -16,6 +16,7 @@ from kestrel.operators import sketches
 from kestrel.operators import terms as tm
 from kestrel.schemas import RECORD_COLUMNS
 from kestrel.session import work_path
+from kestrel.sources.lines import number_lines, read_text_dump
 from kestrel.sources.lines import read_lines as _read_raw
 
 
@@ -82,6 +83,36 @@ def load_pageviews(spark: SparkSession, data_dir: str, output: str | None = None
     return read_records_table(spark, output)
 
 
+# Layout of the table written by :func:`load_text_dump`.
+NUMBERED_LINES = ("source_file string, line_number bigint, line string, project_code string, "
+                  "page_title string, page_hits bigint, page_size bigint, reason string, status string")
+
+
+def load_text_dump(spark: SparkSession, paths: str | list[str], output: str) -> DataFrame:
+    """Whole ingest from text files: number the lines of every file, validate
+    them, and write typed records and quarantined lines to ``output``, by
+    ``status``. Returns the records; see :func:`read_dump_quarantine`.
+
+    The parsed lines are stored once before they are numbered, so that however
+    the files are cut for reading, each line keeps its place."""
+    parsed = pv.classify_lines(read_text_dump(spark, paths), keep=("file_path", "block_start"))
+    is_record = F.col("reason").isNull()
+    staged = work_path(spark, "parsed-dump")
+    parsed.withColumn("line", F.when(~is_record, F.col("line"))).write.mode("overwrite").parquet(staged)
+    numbered = number_lines(spark.read.parquet(staged)).withColumn(
+        "status", F.when(is_record, F.lit("record")).otherwise(F.lit("quarantine")))
+    columns = [field.split()[0] for field in NUMBERED_LINES.split(", ")]
+    numbered.select(*columns).write.mode("overwrite").partitionBy("status").parquet(output)
+    return (spark.read.schema(NUMBERED_LINES).parquet(output).where(F.col("status") == "record")
+            .select("source_file", "line_number", *RECORD_COLUMNS[1:]))
+
+
+def read_dump_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """Invalid lines of a text dump with their file, number, text and reason."""
+    return (spark.read.schema(NUMBERED_LINES).parquet(output).where(F.col("status") == "quarantine")
+            .select("source_file", "line_number", "line", "reason"))
+
+
 def dedupe_pageview_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the dump with each line once, in file order, and return it."""
     output = output or work_path(spark, "pageview-lines")

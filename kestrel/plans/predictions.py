@@ -66,3 +66,8 @@ def merge_prediction_store(spark: SparkSession, data_dir: str, store: str | None
     pr.merge_predictions(spark, writes, store)
     pr.merge_predictions(spark, writes, store)
     return pr.read_store(spark, store).select(*pr.PREDICTION_COLUMNS)
+
+
+def build_lookup_store(spark: SparkSession, data_dir: str, store: str | None = None, rows_per_file: int = 10_000) -> DataFrame:
+    """Turn the write log into a typed table ordered by match id, for lookups that read one file."""
+    return pr.write_lookup_store(read_predictions(spark, data_dir), store or work_path(spark, "lookup-store"), rows_per_file)
