@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from pathlib import Path
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,9 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 from kestrel.llm.shingles import mix, shingles
 from kestrel.llm.texts import gather, map_texts
 
-TEXTS = Path(__file__).parent / "license_texts"
+TEXTS = files("kestrel.llm") / "license_texts"
+#: A tag is too short for shingles, so it is read as a sentence.
+TAG, SENTENCE = r"SPDX-License-Identifier:", " the SPDX license identifier is "
 
 
 def _whole(name: str, telling: str = "") -> str:
@@ -33,9 +35,23 @@ def _whole(name: str, telling: str = "") -> str:
     return text.replace(telling, f"{{{telling}}}", 1) if telling else text
 
 
+def _tag(name: str) -> str:
+    return f"{{the SPDX license identifier is {name}}}"
+
+
+def _named(*names: str) -> list[str]:
+    """The short ways to put a work under a licence, by its names."""
+    return [f"{{licensed under the {name}}}" for name in names]
+
+
 def _gnu(family: str, version: str) -> list[str]:
     """The ways to put a work under one version of a GNU licence."""
+    short = {"General": "GPL", "Lesser General": "LGPL", "Library General": "LGPL", "Affero General": "AGPL"}[family]
     return [
+        _tag(f"{short}-{version if '.' in version else version + '.0'}"),
+        *_named(f"GNU {family} Public License v{version}"),
+        # "LGPL version 2" also begins the name of version 2.1.
+        *(_named(f"GNU {short} version {version}", f"GNU {short} v{version}") if family != "Library General" else []),
         f"licensed under the {{GNU {family} Public License, version {version}}}",
         f"modify it under the {{terms of the GNU {family} Public License}} as published by the Free Software Foundation, {{either version {version} of the License}}, or (at your option) any later version",
         f"modify it under the {{terms of the GNU {family} Public License}} as published by the Free Software Foundation, {{version {version} of the License}}",
@@ -45,6 +61,7 @@ def _gnu(family: str, version: str) -> list[str]:
 
 def _creative_commons(short: str, long: str) -> list[str]:
     return [
+        _tag(f"CC-{short}-4.0"),
         f"Licensed under CC {short} 4.0",
         f"licensed under a Creative Commons {long} 4.0 International License",
         f"You accept and agree to be bound by the terms and conditions of this {{Creative Commons {long} 4.0 International Public License}}",
@@ -56,11 +73,17 @@ def _creative_commons(short: str, long: str) -> list[str]:
 #: its relatives and has to be there whole.
 NOTICES = {
     "MIT": [
+        _tag("MIT"),
         "Released under the MIT License.",
+        *_named("MIT License"),
+        "distributed under the MIT License",
+        "available under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ],
     "Apache-2.0": [
+        _tag("Apache-2.0"),
         "Licensed under the Apache License, Version 2.0",
+        *_named("Apache License 2.0", "Apache 2.0 License", "Apache-2.0 License"),
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://{www.apache.org/licenses/LICENSE-2.0}",
         _whole("Apache-2.0"),
     ],
@@ -73,15 +96,25 @@ NOTICES = {
         *_gnu("Affero General", "3"),
         "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, specifically designed to ensure cooperation with the community in the case of network server software",
     ],
+    "BSD-2-Clause": [
+        _tag("BSD-2-Clause"),
+        *_named("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+        "and/or other materials {provided with the distribution. THIS SOFTWARE IS PROVIDED BY} THE COPYRIGHT HOLDERS AND CONTRIBUTORS",
+    ],
+    "BSD-3-Clause": [
+        _tag("BSD-3-Clause"),
+        *_named("BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"),
+        "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    ],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
-    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
-    "Zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software"],
-    "BSL-1.0": ["Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"],
-    "EPL-2.0": ["made available under the terms of the {Eclipse Public License 2.0}", "made available under the terms of the {Eclipse Public License v. 2.0}"],
-    "MPL-1.1": ["The contents of this file are subject to the {Mozilla Public License Version 1.1}", _whole("MPL-1.1")],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}", _whole("MPL-2.0")],
-    "Unlicense": ["This is free and unencumbered software released into the public domain", _whole("Unlicense")],
-    "CC0-1.0": ["Licensed under CC0 1.0 Universal", "has waived all copyright and related or neighboring rights to", _whole("CC0-1.0")],
+    "ISC": [_tag("ISC"), "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "Zlib": [_tag("Zlib"), "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software"],
+    "BSL-1.0": [_tag("BSL-1.0"), "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"],
+    "EPL-2.0": [_tag("EPL-2.0"), "made available under the terms of the {Eclipse Public License 2.0}", "made available under the terms of the {Eclipse Public License v. 2.0}"],
+    "MPL-1.1": [_tag("MPL-1.1"), "The contents of this file are subject to the {Mozilla Public License Version 1.1}", _whole("MPL-1.1")],
+    "MPL-2.0": [_tag("MPL-2.0"), "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}", _whole("MPL-2.0")],
+    "Unlicense": [_tag("Unlicense"), "This is free and unencumbered software released into the public domain", _whole("Unlicense")],
+    "CC0-1.0": [_tag("CC0-1.0"), "Licensed under CC0 1.0 Universal", "has waived all copyright and related or neighboring rights to", _whole("CC0-1.0")],
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-SA-4.0": [*_creative_commons("BY-SA", "Attribution-ShareAlike"), _whole("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License")],
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
@@ -89,6 +122,8 @@ NOTICES = {
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 }
+#: A notice that several versions share names the family, and gives way to a version found in the same text.
+FAMILIES = {"BSD": {"BSD-2-Clause", "BSD-3-Clause"}}
 CONTAINED = 0.8
 MISSED = 1e-4
 
@@ -131,7 +166,8 @@ def scan_licenses(rows: DataFrame, notices: dict[str, list[str]] = NOTICES, cont
     ``license`` names it, ``containment`` is the largest share of a notice's
     five-word shingles in one window, at least ``contained``, and
     ``first_word`` the number of the word at which the first such window
-    begins. Null and empty texts, and texts without a notice, have no row.
+    begins, where an SPDX tag before it counts as five words besides the
+    identifier. Null and empty texts, and texts without a notice, have no row.
     """
     match = StructType([StructField("license", StringType()), StructField("containment", DoubleType()), StructField("first_word", LongType())])
 
@@ -140,7 +176,7 @@ def scan_licenses(rows: DataFrame, notices: dict[str, list[str]] = NOTICES, cont
         known = pa.array(np.unique(np.concatenate([n.hashes for n in wanted] or [np.zeros(0, np.uint64)])))
 
         def compute(texts: pa.Array) -> list:
-            hashes, bounds = shingles(texts)
+            hashes, bounds = shingles(pc.replace_substring_regex(texts, TAG, SENTENCE))
             # A text without any shingle of a notice shares no value with one.
             shared = pc.is_in(pa.array(hashes), value_set=known).to_numpy(zero_copy_only=False)
             likely = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(shared)])[bounds]))
@@ -171,6 +207,8 @@ def scan_licenses(rows: DataFrame, notices: dict[str, list[str]] = NOTICES, cont
                         found[doc, notice.license] = max(share, float(held)), min(first, int(at - bounds[doc]))
             matches: list[list[dict]] = [[] for _ in range(len(texts))]
             for (doc, name), (share, first) in sorted(found.items()):
+                if any((doc, version) in found for version in FAMILIES.get(name, ())):
+                    continue
                 matches[likely[doc]].append({"license": name, "containment": share, "first_word": int(first)})
             return [pa.array(matches, pa.list_(pa.struct([("license", pa.string()), ("containment", pa.float64()), ("first_word", pa.int64())])))]
 

@@ -20,8 +20,10 @@ from pyspark.sql.types import LongType
 from kestrel.llm.vectors import search_shards, usable_vectors
 
 SHARD_VECTORS, PAGE_VECTORS, FANOUT = 16384, 256, 16
-#: Room for rounding when bounds are compared.
+#: Room for rounding when bounds are compared, as a share of the longest vectors.
 SLACK = 1e-6
+#: Up to here products of integers are exact in double precision.
+EXACT = 2.0**53
 
 
 def _lifted(vectors: np.ndarray) -> np.ndarray:
@@ -60,13 +62,18 @@ def build_tree(vectors: np.ndarray) -> list[np.ndarray]:
 
 
 def search_tree(query: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, longest: float, pages: np.ndarray, reach: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the vectors, in page order, with the ``count`` largest inner products and all ties, and the products."""
+    """Positions of the vectors, in page order, with the ``count`` largest inner products and all ties, and the products.
+
+    Where products are too large for double precision, all that rounding can
+    bring among the largest are kept, and their exact products computed."""
     square = float(query @ query)
+    slack, largest = SLACK * np.sqrt(square + longest), np.sqrt(square * longest)
+    rounding = 0.0 if largest < EXACT else 4 * len(query) * np.finfo(float).eps * largest
     best, scores, places = -np.inf, np.zeros(0), np.zeros(0, np.int64)
     heap = [(0.0, 0, 0.0)]  # lower bound of the distance, page, distance to its pivot
     while heap:
         bound, page, apart = heapq.heappop(heap)
-        farthest = np.sqrt(max(square + longest - 2 * best, 0)) + SLACK if best > -np.inf else np.inf
+        farthest = np.sqrt(max(square + longest - 2 * best, 0)) + slack if best > -np.inf else np.inf
         if bound > farthest:
             break
         first, last, child, end, _ = pages[page]
@@ -86,9 +93,16 @@ def search_tree(query: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, long
                 continue
             scores, places = np.concatenate([scores, products[better]]), np.concatenate([places, first + better])
             if len(scores) > count:
-                best = np.partition(scores, -count)[-count]
+                best = np.partition(scores, -count)[-count] - rounding
                 scores, places = scores[scores >= best], places[scores >= best]
-    return places, scores
+    return places, exact_products(vectors[places], query) if rounding else scores.astype(np.int64)
+
+
+def exact_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of integer vectors by integer arithmetic; beyond 64 bits the nearest number that fits."""
+    products = vectors.astype(np.int64).astype(object) @ query.astype(np.int64).astype(object)
+    limits = np.iinfo(np.int64)
+    return np.array([min(max(p, limits.min), limits.max) for p in products], np.int64)
 
 
 def largest_products(rows: DataFrame, is_query: Column, count: int, scale: int = 256, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -109,6 +123,6 @@ def largest_products(rows: DataFrame, is_query: Column, count: int, scale: int =
         paged, pivots = vectors[order], vectors[pages[:, 4]]
         found = [search_tree(q, paged, pivots, longest, pages, reach, count + 1) for q in queries]
         query = np.repeat(np.arange(len(found)), [len(places) for places, _ in found])
-        return query, order[np.concatenate([x for x, _ in found])], np.concatenate([x for _, x in found]).astype(np.int64)
+        return query, order[np.concatenate([x for x, _ in found])], np.concatenate([x for _, x in found])
 
     return search_shards(whole, is_query, build_tree, search, SHARD_VECTORS, count, LongType(), largest=True)

@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import math
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.llm.hnsw import nearest_neighbours
@@ -67,7 +70,9 @@ def _vectors(spark):
     return rows, spark.createDataFrame(rows, "vec_id long, embedding array<double>")
 
 
-def test_nearest_neighbours_recall(spark):
+@pytest.mark.parametrize("shard", [4096, 100])
+def test_nearest_neighbours_recall(spark, monkeypatch, shard):
+    monkeypatch.setattr("kestrel.llm.hnsw.SHARD_VECTORS", shard)
     rows, table = _vectors(spark)
     rows = rows[:1201]
     ids, values = np.array([i for i, _ in rows]), np.array([v for _, v in rows])
@@ -84,7 +89,9 @@ def test_nearest_neighbours_recall(spark):
     assert hits >= 0.9 * total and set(found) == set(ids[ids % 20 == 0].tolist())
 
 
-def test_largest_products_are_exact(spark):
+@pytest.mark.parametrize("shard", [16384, 100])
+def test_largest_products_are_exact(spark, monkeypatch, shard):
+    monkeypatch.setattr("kestrel.llm.mtree.SHARD_VECTORS", shard)
     rows, table = _vectors(spark)
     rows = rows[:1201] + [(2010, [0.0] * 8)]
     ids, values = np.array([i for i, _ in rows]), np.floor(256 * np.array([v for _, v in rows])).astype(np.int64)
@@ -96,3 +103,16 @@ def test_largest_products_are_exact(spark):
     found = largest_products(table, F.col("id") % 30 == 0, 5).collect()
     assert sorted(tuple(r) for r in found) == sorted(wanted)
     assert largest_products(table.limit(0), F.col("id") == 1, 5).count() == 0
+
+
+def test_products_beyond_double_precision(spark):
+    """Components near one million, many of them alike, so that products differ in their last digits only."""
+    chance = np.random.default_rng(6)
+    rows = [(i, (1e6 + chance.integers(0, 3, 16) / 256).tolist()) for i in range(600)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = [[math.floor(256 * x) for x in vector] for _, vector in rows]
+    wanted = []
+    for q in range(0, 600, 50):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in enumerate(whole) if i != q)
+        wanted += [(q, n + 1, i, -score) for n, (score, i) in enumerate(scores[:5])]
+    assert sorted(tuple(r) for r in largest_products(table, F.col("id") % 50 == 0, 5).collect()) == sorted(wanted)

@@ -82,6 +82,47 @@ def test_each_licence_is_told_from_its_relatives(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(notices)]
 
 
+def test_short_notices_and_tags(spark):
+    texts = {
+        "This project is licensed under the MIT License.": "MIT",
+        "# SPDX-License-Identifier: MIT\nimport os": "MIT",
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "licensed under the Apache License 2.0": "Apache-2.0",
+        "Licensed under the BSD 3-Clause License": "BSD-3-Clause",
+        "licensed under the BSD 2-Clause License": "BSD-2-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+        "... nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.": "BSD-3-Clause",
+        "The MIT campus is under construction, licensed brokers say.": None,
+    }
+    filler = " ".join(_texts("en", 9, 5))
+    table = spark.createDataFrame([(i, f"{filler}\n{t}\n{filler}") for i, t in enumerate(texts)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.license) for r in scan_licenses(table, keep=["doc_id"]).collect())
+    assert found == [(i, name) for i, name in enumerate(texts.values()) if name]
+
+
+def test_licences_equal_a_search_of_every_window(spark):
+    """Notices with words changed at random: found if one window as long as the notice holds enough of its shingles."""
+    chance = random.Random(9)
+    notices = {name: [re.sub("[{}]", "", NOTICES[name][-1])] for name in ("Zlib", "ISC", "BSL-1.0")}
+    documents = []
+    for i in range(120):
+        words = notices[chance.choice(list(notices))][0].split()
+        for place in chance.sample(range(len(words)), chance.randint(0, 2)):
+            words[place] = "changed"
+        documents.append(" ".join(_texts("en", 3, i) + words + _texts("de", 3, i)))
+    split = lambda text: re.sub(r"[\W_]+", " ", text.lower()).split()
+    runs = lambda words: [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    wanted = set()
+    for i, text in enumerate(documents):
+        for name, (notice,) in notices.items():
+            own, held = runs(split(notice)), runs(split(text))
+            if max(len(set(own) & set(held[at : at + len(own)])) for at in range(len(held))) >= 0.8 * len(set(own)):
+                wanted.add((i, name))
+    table = spark.createDataFrame(list(enumerate(documents)), "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in scan_licenses(table, notices, keep=["doc_id"]).collect()}
+    assert found == wanted and len(wanted) > 40
+
+
 def _plain_drop(texts: list[str | None], least: int) -> list[str]:
     key = lambda line: re.sub(r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "", line).translate({c: c + 32 for c in range(65, 91)})
     counts = Counter(k for t in texts for k in {key(line) for line in (t or "").split("\n")})
