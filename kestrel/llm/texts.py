@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,6 +15,14 @@ from pyspark.sql.types import StructField, StructType
 SLICE_BYTES = 8 << 20
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Spark keeps its Python workers, and what one stage leaves adds up."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about ``limit`` bytes."""
     if not batch.num_rows:
@@ -23,6 +32,7 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
     starts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
     for start, end in zip(starts, starts[1:]):
         yield batch.slice(start, end - start)
+        release_memory()
 
 
 def map_texts(
