@@ -362,17 +362,15 @@ def page_size_histogram(records: DataFrame, copies: bool = True) -> DataFrame:
 def first_records(records: DataFrame, n: int = 15, copies: bool = True) -> DataFrame:
     """The first ``n`` records in dump order.
 
-    ``dense_rank`` gives copies of a line the same rank, and the rank filter
-    lets every task keep only its first ``n`` lines before the single-task
-    merge, so the table is never shuffled for ``n`` rows. Unique records
-    need no ranks: an ordered limit keeps a top-``n`` heap per task."""
+    The ``n``-th line id is found from the ids alone: ``dense_rank`` gives copies
+    of a line the same rank, and every task keeps only its first ``n`` ids. Whole
+    rows are read only up to that id. Unique records need no ranks: an ordered
+    limit keeps a top-``n`` heap per task."""
     if not copies:
         return records.select(*RECORD_COLUMNS).orderBy("line_id").limit(n)
-    w = Window.orderBy("line_id")
-    head = (records.withColumn("_r", F.dense_rank().over(w))
-            .where(F.col("_r") <= n)
-            .drop("_r"))
-    return _unique(head.select(*RECORD_COLUMNS), copies)
+    ranked = records.select("line_id", F.dense_rank().over(Window.orderBy("line_id")).alias("_r"))
+    last = ranked.where(F.col("_r") <= n).agg(F.max("line_id")).scalar()
+    return _unique(records.where(F.col("line_id") <= last).select(*RECORD_COLUMNS), copies)
 
 
 def largest_pages(records: DataFrame, copies: bool = True) -> DataFrame:

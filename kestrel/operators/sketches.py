@@ -1,18 +1,14 @@
 """Bounded-memory summaries for hours too large to answer exactly.
 
 * Quantiles use Spark's Greenwald-Khanna ``percentile_approx``.
-* Frequent titles use a Misra-Gries summary: every task keeps at most
-  ``capacity`` counters over its rows, and the per-task summaries, a few
-  thousand rows each, are summed by title. Each estimate is an undercount of
-  at most ``n / (capacity + 1)``, where ``n`` is the number of records, so only
-  summaries cross the network, never the title table.
+* Frequent titles use Spark's ``approx_top_k``: every task keeps a bounded number
+  of counters, and only these cross the network, never the title table.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,36 +26,15 @@ def approx_page_size_quantiles(records: DataFrame, quantiles=(0.5, 0.9, 0.99),
         "quantile", F.get(F.col("q"), F.col("pos")).cast("bigint").alias("page_size"))
 
 
-def _misra_gries(column: str, capacity: int):
-    """Per-partition Misra-Gries summary over Arrow batches of one column."""
-
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch[column].value_counts(dropna=False), fill_value=0)
-            if len(counts) > capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts - cut
-                counts = counts[counts > 0]
-        yield pd.DataFrame({column: counts.index.astype(object),
-                            "estimate": counts.values.astype("int64")})
-
-    return summarize
-
-
 def heavy_hitters(values: DataFrame, column: str, k: int, error: float = 0.0005) -> DataFrame:
     """Approximate ``k`` most frequent values of ``column``.
 
-    ``error`` bounds the undercount of every estimate as a fraction of the
-    row count. Per-task memory holds ``ceil(1 / error)`` counters plus one
-    Arrow batch. Each task's rows are sorted first, so a retried task builds
-    the same summary."""
-    capacity = math.ceil(1.0 / error)
-    dtype = values.schema[column].dataType.simpleString()
-    summaries = values.select(column).sortWithinPartitions(column).mapInPandas(
-        _misra_gries(column, capacity), f"{column} {dtype}, estimate bigint")
-    merged = summaries.groupBy(column).agg(F.sum("estimate").alias("estimate"))
-    return merged.orderBy(F.desc("estimate"), F.asc(column)).limit(k)
+    ``error`` bounds how far an estimate exceeds the true count, as a fraction of
+    the row count. A sketch that tracks ``m`` values has an error of at most
+    ``2.625 / m``, so the memory of a task depends on ``error`` alone."""
+    tracked = max(k, math.ceil(2.625 / error))
+    top = values.agg(F.call_function("approx_top_k", F.col(column), F.lit(k), F.lit(tracked)).alias("top")).select(F.inline("top"))
+    return top.select(F.col("item").alias(column), F.col("count").alias("estimate")).orderBy(F.desc("estimate"), F.asc(column))
 
 
 def approx_top_titles(records: DataFrame, k: int = 20, error: float = 0.0005,

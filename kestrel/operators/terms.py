@@ -13,21 +13,24 @@ term like any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import ascii_term, pieces, unicode_term
 from kestrel.operators.pageviews import rows_at_max
 
 
-def _exploded(records: DataFrame, form: str) -> DataFrame:
+def _title_pieces(form: str) -> Column:
+    """A title's pieces, before the characters that no term has are deleted."""
     if form == "unicode":
-        split = pieces(F.lower("page_title"), "_")
-    elif form == "ascii":
-        split = pieces("page_title", "_")
-    else:
-        raise ValueError(f"unknown term form: {form}")
-    exploded = records.select("line_id", "page_hits", F.posexplode(split).alias("term_index", "raw"))
+        return pieces(F.lower("page_title"), "_")
+    if form == "ascii":
+        return pieces("page_title", "_")
+    raise ValueError(f"unknown term form: {form}")
+
+
+def _exploded(records: DataFrame, form: str) -> DataFrame:
+    exploded = records.select("line_id", "page_hits", F.posexplode(_title_pieces(form)).alias("term_index", "raw"))
     term = unicode_term("raw") if form == "unicode" else ascii_term("raw")
     return exploded.select("line_id", "page_hits", F.col("term_index").cast("int"), term.alias("term"))
 
@@ -76,15 +79,15 @@ def approx_distinct_terms(records: DataFrame, relative_sd: float = 0.01) -> Data
 def _term_lines(records: DataFrame, form: str) -> DataFrame:
     """Per (term, line): occurrences within the title and the line's hits.
 
-    Copies of a line repeat the same term positions, so the number of
-    distinct positions per (term, line) removes copies inside the aggregation
-    that is needed anyway. The set of positions is a few numbers per title
-    and is merged map-side, so this costs one exchange, not a separate
-    shuffle of the lines."""
-    terms = _exploded(records.select("line_id", "page_title", "page_hits"), form)
-    return (terms.groupBy("term", "line_id")
-            .agg(F.size(F.collect_set("term_index")).cast("bigint").alias("occurrences"),
-                 F.max("page_hits").alias("page_hits")))
+    A title's terms are counted inside its row. Copies of a line bring the same
+    counts, so a maximum per (term, line) removes them."""
+    terms = F.transform(_title_pieces(form), unicode_term if form == "unicode" else ascii_term)
+    rows = records.select("line_id", "page_hits", terms.alias("terms"))
+    counted = rows.select("line_id", "page_hits", "terms", F.explode(F.array_distinct("terms")).alias("term"))
+    others = F.size(F.array_remove("terms", F.col("term")))
+    return (counted.select("line_id", "term", "page_hits", (F.size("terms") - others).cast("bigint").alias("occurrences"))
+            .groupBy("term", "line_id")
+            .agg(F.max("occurrences").alias("occurrences"), F.max("page_hits").alias("page_hits")))
 
 
 def term_frequencies(records: DataFrame, form: str = "unicode") -> DataFrame:

@@ -278,6 +278,23 @@ SELECT source_file, CAST(sum(stored) AS BIGINT) AS stored_rows, count(*) AS dist
 FROM per_line GROUP BY source_file
 """
 
+# Pages in the order in which they enter a cache, with running sums.
+CACHE_COVERAGE_SQL = PAGEVIEW_CLASSIFIED_CTE + """
+, pages AS (
+  SELECT project_code, page_title, sum(page_hits) AS hits, max(page_size) AS size FROM records GROUP BY ALL
+), filled AS (
+  SELECT row_number() OVER entry AS pages, sum(size) OVER entry AS bytes, sum(hits) OVER entry AS hits,
+         sum(hits) OVER () AS total
+  FROM pages
+  WINDOW entry AS (ORDER BY hits DESC, size, project_code, page_title ROWS UNBOUNDED PRECEDING)
+)
+SELECT share_percent, CAST(coalesce(min(pages), 0) AS BIGINT) AS pages,
+       TRY_CAST(coalesce(min(bytes), 0) AS BIGINT) AS cached_bytes, CAST(coalesce(min(hits), 0) AS BIGINT) AS cached_hits
+FROM (VALUES (50), (80), (90), (95), (99)) AS shares(share_percent)
+LEFT JOIN filled ON total > 0 AND hits * 100 >= total * share_percent
+GROUP BY share_percent
+"""
+
 # Every page-view job with an exact answer, by job name.
 PAGEVIEW_SQL = {
     "read_lines": READ_LINES_SQL,
@@ -319,4 +336,5 @@ PAGEVIEW_SQL = {
     "pageview_summary": PAGEVIEW_SUMMARY_SQL,
     "stream_hits_per_project": HITS_PER_PROJECT_SQL,
     "source_file_quality": SOURCE_FILE_QUALITY_SQL,
+    "cache_coverage": CACHE_COVERAGE_SQL,
 }

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators import caching, sketches, spelling
 from kestrel.operators import pageviews as pv
-from kestrel.operators import sketches
 from kestrel.operators import terms as tm
 from kestrel.schemas import RECORD_COLUMNS
 from kestrel.session import work_path
@@ -225,6 +225,14 @@ def page_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return pv.page_size_histogram(records(spark, data_dir))
 
 
+def cache_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return caching.cache_coverage(records(spark, data_dir))
+
+
+def misspelled_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spelling.misspelled_titles(records(spark, data_dir))
+
+
 def title_prefix_count(spark: SparkSession, data_dir: str, prefix: str = "The") -> DataFrame:
     return pv.title_prefix_count(records(spark, data_dir), prefix)
 

@@ -52,4 +52,4 @@ def test_heavy_hitters_against_brute_force(spark):
         counts[v] = counts.get(v, 0) + 1
     assert top[0].value == "hot" and top[1].value == "warm"
     for r in top:
-        assert 0 <= counts[r.value] - r.estimate <= error * len(values)
+        assert 0 <= r.estimate - counts[r.value] <= error * len(values)

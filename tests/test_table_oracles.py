@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import pytest
 
-from kestrel.plans import keyed, matches, predictions
+from kestrel.plans import keyed, matches, outcomes, predictions
 from kestrel.plans.keyed_sql import KEYED_SQL
 from kestrel.plans.match_sql import MATCH_SQL
+from kestrel.plans.outcome_sql import OUTCOME_SQL
 from kestrel.plans.prediction_sql import PREDICTION_SQL
 from kestrel.streaming import averages as average_streams
 from kestrel.streaming import dedupe as dedupe_streams
@@ -21,6 +22,7 @@ JOBS.update({name: (getattr(keyed, name), sql) for name, sql in KEYED_SQL.items(
              if hasattr(keyed, name)})
 JOBS.update({name: (getattr(matches, name), sql) for name, sql in MATCH_SQL.items()})
 JOBS.update({name: (getattr(predictions, name), sql) for name, sql in PREDICTION_SQL.items()})
+JOBS.update({name: (getattr(outcomes, name), sql) for name, sql in OUTCOME_SQL.items()})
 JOBS.update({
     "stream_running_average": (average_streams.stream_running_average, KEYED_SQL["stream_running_average"]),
     "stream_average_complete": (average_streams.stream_average_complete, KEYED_SQL["stream_average_complete"]),
