@@ -1,10 +1,9 @@
 """Approximate nearest neighbours with a small-world graph for each shard.
 
-Vectors are dealt over shards of bounded size. A shard's graph has layers, each
+Vectors are dealt over shards. A shard's graph has layers, each
 with a part of the vectors of the one below, and links every vector with near
-ones in different directions. The links lie in flat arrays, so that a shard is
-one row of a table. A search descends the layers and widens in the lowest; the
-best of all shards are merged.
+ones in different directions. A search descends the layers and widens in the
+lowest; the best of all shards are merged.
 """
 
 from __future__ import annotations
@@ -117,9 +116,8 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, count: int, key: str =
     repeat: a copy of the query is a neighbour, at distance 0.
     """
 
-    def search(queries: np.ndarray, vectors: np.ndarray, structure: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        order, sizes = (np.frombuffer(x, np.int64) for x in structure[:2])
-        links = np.frombuffer(structure[2], np.int32).reshape(-1, LINKS)
+    def search(queries: np.ndarray, vectors: np.ndarray, structure: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        order, sizes, links = structure
         found = search_graph(queries.astype(np.float32), vectors[order].astype(np.float32), sizes, links)[:, : 2 * count + 1]
         query, place = np.nonzero(found >= 0)
         place = order[found[query, place]]

@@ -117,9 +117,9 @@ def largest_products(rows: DataFrame, is_query: Column, count: int, scale: int =
     usable = usable_vectors(rows, key, vector, zero=True)
     whole = usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))
 
-    def search(queries: np.ndarray, vectors: np.ndarray, structure: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        order, pages = np.frombuffer(structure[0], np.int64), np.frombuffer(structure[1], np.int64).reshape(-1, 5)
-        reach, longest = np.frombuffer(structure[2]).reshape(-1, 2), float((vectors * vectors).sum(1).max())
+    def search(queries: np.ndarray, vectors: np.ndarray, structure: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        order, pages, reach = structure
+        longest = float((vectors * vectors).sum(1).max())
         paged, pivots = vectors[order], vectors[pages[:, 4]]
         found = [search_tree(q, paged, pivots, longest, pages, reach, count + 1) for q in queries]
         query = np.repeat(np.arange(len(found)), [len(places) for places, _ in found])

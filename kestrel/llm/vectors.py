@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from kestrel.llm.components import kept
-
 QUERY_BLOCK = 512
-SHARD_SCHEMA = "shard long, ids binary, rows binary, bounds binary, vectors binary, structure array<binary>"
+#: From this many shards on they grow with the table, by its root: each query visits them all.
+SHARDS = 12
 
 
 def usable_vectors(rows: DataFrame, key: str, vector: str, zero: bool) -> DataFrame:
@@ -23,30 +23,42 @@ def usable_vectors(rows: DataFrame, key: str, vector: str, zero: bool) -> DataFr
     rows = rows.where(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     if not zero:
         rows = rows.where(F.exists("vector", lambda x: x != 0))
-    return kept(rows.select(F.monotonically_increasing_id().alias("row"), "id", "vector"))
+    return rows.select(F.monotonically_increasing_id().alias("row"), "id", "vector")
+
+
+def shard_count(vectors: int, shard_vectors: int) -> int:
+    """Shards of ``shard_vectors`` each, or of more where there would be over ``SHARDS``."""
+    return max(1, min(-(-vectors // shard_vectors), math.ceil((SHARDS * vectors / shard_vectors) ** 0.5)))
+
+
+class Shard:
+    """A shard's distinct vectors, whose rows they are, and the structure built over them."""
 
+    def __init__(self, ids: pa.Array, rows: np.ndarray, vectors: np.ndarray, build: Callable[[np.ndarray], list[np.ndarray]]):
+        order = np.lexsort((rows, pc.fill_null(ids, np.iinfo(np.int64).min)))
+        self.vectors, place = np.unique(vectors[order], axis=0, return_inverse=True)
+        order = order[np.argsort(place.ravel(), kind="stable")]
+        self.ids, self.rows = ids.take(pa.array(order)), rows[order]
+        self.bounds = np.concatenate([[0], np.cumsum(np.bincount(place.ravel()))])
+        self.structure = build(self.vectors)
 
-def build_shards(vectors: DataFrame, build: Callable[[np.ndarray], list[np.ndarray]], shards: int) -> DataFrame:
-    """One row for each shard: its distinct vectors, whose rows they are, and the structure built over them."""
+    def members(self, place: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the rows that have each vector in ``place``, ``most`` at most for each, and their number."""
+        some = np.minimum(self.bounds[place + 1] - self.bounds[place], most)
+        return np.repeat(self.bounds[place], some) + np.arange(some.sum()) - np.repeat(np.cumsum(some) - some, some), some
 
-    def make(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["id", "row"])
-        distinct, place = np.unique(np.stack(group["vector"].to_numpy()), axis=0, return_inverse=True)
-        order = np.argsort(place.ravel(), kind="stable")
-        bounds = np.concatenate([[0], np.cumsum(np.bincount(place.ravel()))])
-        columns = [group["id"].to_numpy()[order], group["row"].to_numpy()[order], bounds.astype(np.int64), distinct]
-        named = dict(zip(("ids", "rows", "bounds", "vectors"), ([np.ascontiguousarray(x).tobytes()] for x in columns)))
-        return pd.DataFrame({"shard": group["shard"].iloc[:1].to_numpy(), **named, "structure": [[x.tobytes() for x in build(distinct)]]})
 
-    dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
-    return kept(dealt.groupBy("shard").applyInPandas(make, SHARD_SCHEMA))
+def _columns(rows: pa.Table | pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Ids, rows and vectors."""
+    ids, numbers, vectors = (c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in (rows.column(name) for name in ("id", "row", "vector")))
+    return ids, numbers.to_numpy(), vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
 
 
 def search_shards(
     vectors: DataFrame,
     is_query: Column,
     build: Callable[[np.ndarray], list[np.ndarray]],
-    search: Callable[[np.ndarray, np.ndarray, list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray]],
+    search: Callable[[np.ndarray, np.ndarray, list[np.ndarray]], tuple[np.ndarray, np.ndarray, np.ndarray]],
     shard_vectors: int,
     count: int,
     score: DataType,
@@ -56,29 +68,35 @@ def search_shards(
 
     ``search`` gets queries, a shard's distinct vectors and its structure, and
     returns the numbers of queries and of vectors found for them, with scores.
+    A shard is one partition: its own vectors come first, then all queries
+    pass by in batches, so a task holds no more than its shard and one batch.
     """
-    queries = vectors.where(is_query)
-    shards = max(1, -(-vectors.count() // shard_vectors))
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    block = queries.groupBy(F.pmod(F.xxhash64("row"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("row", "id", "vector")).alias("asked"))
-    meetings = block.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(build_shards(vectors, build, shards), "shard")
+    shards = shard_count(vectors.count(), shard_vectors)
+    own = F.struct(F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"))
+    every = F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda shard: F.struct(shard.alias("shard"), F.lit(True).alias("asks")))
+    sent = vectors.select("row", "id", "vector", F.explode(F.when(is_query, F.concat(F.array(own), every)).otherwise(F.array(own))).alias("to"))
+    dealt = sent.select("row", "id", "vector", "to.*").repartitionById(shards, F.col("shard")).sortWithinPartitions("asks")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, shard = [], None
         for batch in batches:
-            for i in range(batch.num_rows):
-                asked = batch.column("asked")[i].values
-                own, name = asked.field("row").to_numpy(), asked.field("id").to_numpy(zero_copy_only=False)
-                ids, rows, bounds = (np.frombuffer(batch.column(c)[i].as_py(), np.int64) for c in ("ids", "rows", "bounds"))
-                held = np.frombuffer(batch.column("vectors")[i].as_py()).reshape(len(bounds) - 1, -1)
-                query, place, value = search(np.stack(asked.field("vector").to_numpy(zero_copy_only=False)), held, batch.column("structure")[i].as_py())
+            first = batch.num_rows - batch.column("asks").true_count
+            if first:
+                held.append(batch.slice(0, first))
+            for start in range(first, batch.num_rows, QUERY_BLOCK):
+                if shard is None and held:
+                    shard, held = Shard(*_columns(pa.Table.from_batches(held)), build), []
+                if shard is None:  # a shard without vectors
+                    return
+                names, own, asked = _columns(batch.slice(start, QUERY_BLOCK))
+                query, place, value = search(asked, shard.vectors, shard.structure)
                 # Of equal vectors, as many as can be wanted.
-                some = np.minimum(bounds[place + 1] - bounds[place], count + 1)
-                at = np.repeat(bounds[place], some) + np.arange(some.sum()) - np.repeat(np.cumsum(some) - some, some)
+                at, some = shard.members(place, count + 1)
                 query, value = np.repeat(query, some), np.repeat(value, some)
-                other = rows[at] != own[query]
+                other = shard.rows[at] != own[query]
                 at, query, value = at[other], query[other], value[other]
-                yield pa.RecordBatch.from_arrays([pa.array(own[query]), pa.array(name[query], pa.int64()), pa.array(ids[at]), pa.array(value)], ["query", "query_id", "vec_id", "score"])
+                yield pa.RecordBatch.from_arrays([pa.array(own[query]), names.take(pa.array(query)), shard.ids.take(pa.array(at)), pa.array(value)], ["query", "query_id", "vec_id", "score"])
 
-    found = meetings.select("asked", "ids", "rows", "bounds", "vectors", "structure").mapInArrow(run, f"query long, query_id long, vec_id long, score {score.simpleString()}")
+    found = dealt.select("row", "id", "vector", "asks").mapInArrow(run, f"query long, query_id long, vec_id long, score {score.simpleString()}")
     best = Window.partitionBy("query").orderBy(F.desc("score") if largest else F.asc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.hnsw import nearest_neighbours
 from kestrel.llm.mtree import largest_products
+from kestrel.llm.vectors import shard_count
 from kestrel.llm.near_duplicates import BAND_ROWS, BANDS, _most_differing, bag_signatures, keep_one_of_each_class, near_duplicate_classes
 
 
@@ -89,6 +90,13 @@ def test_nearest_neighbours_recall(spark, monkeypatch, shard):
     assert hits >= 0.9 * total and set(found) == set(ids[ids % 20 == 0].tolist())
 
 
+def test_a_shard_is_sent_once_and_queries_pass_by(spark):
+    """No join repeats a shard for each block of queries, and shards grow so that queries need not visit ever more."""
+    found = nearest_neighbours(_vectors(spark)[1], F.col("id") % 20 == 0, 10)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [shard_count(n, 4096) for n in (0, 4096, 5000, 49152, 4_915_200)] == [1, 1, 2, 12, 120]
+
+
 @pytest.mark.parametrize("shard", [16384, 100])
 def test_largest_products_are_exact(spark, monkeypatch, shard):
     monkeypatch.setattr("kestrel.llm.mtree.SHARD_VECTORS", shard)
