@@ -2,16 +2,13 @@
 
 A further component puts all vectors on one sphere, where the largest inner
 product is the smallest distance. Each shard has a tree of pages: a page knows
-its pivot, the radius that covers its vectors and its distance to the page
-above. A search opens the most promising page first; a page whose bound, which
-stored distances give before any new one is computed, exceeds the best found is
-never opened.
+its pivot and the radius that covers its vectors. Queries are searched in blocks.
+Each first opens its most promising page; a page whose bound exceeds the best
+found is never opened.
 """
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,14 +31,14 @@ def _lifted(vectors: np.ndarray) -> np.ndarray:
 
 def build_tree(vectors: np.ndarray) -> list[np.ndarray]:
     """Pages in flat arrays, the root first: the vectors' order, and per page its range of vectors, its
-    children's range, its pivot, radius and distance to the pivot above."""
+    children's range and its pivot, and its radius."""
     lifted, chance = _lifted(vectors), np.random.default_rng(len(vectors))
     order = np.arange(len(vectors))
     pages = [[0, len(vectors), 0, 0, 0]]  # first and last vector, first and last child, pivot
-    reach = [[np.inf, 0.0]]
+    reach = [np.inf]
     at = 0
     while at < len(pages):
-        first, last, _, _, above = pages[at]
+        first, last = pages[at][:2]
         if last - first > PAGE_VECTORS:
             members = order[first:last]
             pivots = chance.choice(members, FANOUT, replace=False)
@@ -54,48 +51,52 @@ def build_tree(vectors: np.ndarray) -> list[np.ndarray]:
             for child in np.unique(nearest):
                 inside = nearest == child
                 pages.append([first, first + int(inside.sum()), 0, 0, int(pivots[child])])
-                reach.append([apart[inside, child].max(), np.linalg.norm(lifted[pivots[child]] - lifted[above]) if at else 0.0])
+                reach.append(apart[inside, child].max())
                 first += int(inside.sum())
             pages[at][3] = len(pages)
         at += 1
     return [order.astype(np.int64), np.array(pages, np.int64), np.array(reach)]
 
 
-def search_tree(query: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, longest: float, pages: np.ndarray, reach: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the vectors, in page order, with the ``count`` largest inner products and all ties, and the products.
+def search_tree(queries: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, longest: float, pages: np.ndarray, reach: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of queries and positions of their vectors, in page order, with the ``count`` largest inner products and all ties, and the products.
 
     Where products are too large for double precision, all that rounding can
     bring among the largest are kept, and their exact products computed."""
-    square = float(query @ query)
+    square = (queries * queries).sum(1)
     slack, largest = SLACK * np.sqrt(square + longest), np.sqrt(square * longest)
-    rounding = 0.0 if largest < EXACT else 4 * len(query) * np.finfo(float).eps * largest
-    best, scores, places = -np.inf, np.zeros(0), np.zeros(0, np.int64)
-    heap = [(0.0, 0, 0.0)]  # lower bound of the distance, page, distance to its pivot
-    while heap:
-        bound, page, apart = heapq.heappop(heap)
-        farthest = np.sqrt(max(square + longest - 2 * best, 0)) + slack if best > -np.inf else np.inf
-        if bound > farthest:
-            break
-        first, last, child, end, _ = pages[page]
-        if child < end:
-            children = np.arange(child, end)
-            radius, above = reach[child:end].T
-            if page:  # what the triangle inequality rules out needs no distance
-                children = children[np.abs(apart - above) - radius <= farthest]
-            far = np.sqrt(np.maximum(square + longest - 2 * (pivots[children] @ query), 0))
-            for low, number, distance in zip(np.maximum(far - reach[children, 0], bound).tolist(), children.tolist(), far.tolist()):
-                if low <= farthest:
-                    heapq.heappush(heap, (low, number, distance))
-        else:
-            products = vectors[first:last] @ query
-            better = np.flatnonzero(products >= best)
-            if not len(better):
-                continue
-            scores, places = np.concatenate([scores, products[better]]), np.concatenate([places, first + better])
-            if len(scores) > count:
-                best = np.partition(scores, -count)[-count] - rounding
-                scores, places = scores[scores >= best], places[scores >= best]
-    return places, exact_products(vectors[places], query) if rounding else scores.astype(np.int64)
+    rounding = np.where(largest < EXACT, 0.0, 4 * queries.shape[1] * np.finfo(float).eps * largest)
+    # The least distance between each query and what a page covers; a page covers no more than the one above.
+    low = np.sqrt(np.maximum(square[:, None] + longest - 2 * queries @ pivots.T, 0)) - reach
+    for page, (_, _, child, end, _) in enumerate(pages):
+        low[:, child:end] = np.maximum(low[:, child:end], low[:, page : page + 1])
+    leaves = np.flatnonzero(pages[:, 2] == pages[:, 3])
+    top, found = np.full((len(queries), count), -np.inf), []
+
+    def open_page(page: int, asked: np.ndarray) -> None:
+        first, last = pages[page, :2]
+        products = queries[asked] @ vectors[first:last].T
+        best = top[asked].min(1) - rounding[asked]
+        query, place = np.nonzero(products >= best[:, None])
+        found.append((asked[query], first + place, products[query, place]))
+        better = np.unique(query)
+        top[asked[better]] = np.partition(np.concatenate([top[asked[better]], products[better]], 1), -count, 1)[:, -count:]
+
+    promising = leaves[low[:, leaves].argmin(1)]
+    for page in np.unique(promising):
+        open_page(page, np.flatnonzero(promising == page))
+    for page in leaves:
+        farthest = np.sqrt(np.maximum(square + longest - 2 * (top.min(1) - rounding), 0)) + slack
+        asked = np.flatnonzero((low[:, page] <= farthest) & (promising != page))
+        if len(asked):
+            open_page(page, asked)
+    query, place, product = (np.concatenate(x) for x in zip(*found))
+    kept = product >= (top.min(1) - rounding)[query]
+    query, place, product = query[kept], place[kept], product[kept]
+    scores = product.astype(np.int64) if not rounding.any() else np.zeros(len(product), np.int64)
+    for q in np.unique(query) if rounding.any() else ():
+        scores[query == q] = exact_products(vectors[place[query == q]], queries[q])
+    return query, place, scores
 
 
 def exact_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
@@ -120,9 +121,7 @@ def largest_products(rows: DataFrame, is_query: Column, count: int, scale: int =
     def search(queries: np.ndarray, vectors: np.ndarray, structure: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         order, pages, reach = structure
         longest = float((vectors * vectors).sum(1).max())
-        paged, pivots = vectors[order], vectors[pages[:, 4]]
-        found = [search_tree(q, paged, pivots, longest, pages, reach, count + 1) for q in queries]
-        query = np.repeat(np.arange(len(found)), [len(places) for places, _ in found])
-        return query, order[np.concatenate([x for x, _ in found])], np.concatenate([x for _, x in found])
+        query, place, product = search_tree(queries, vectors[order], vectors[pages[:, 4]], longest, pages, reach, count + 1)
+        return query, order[place], product
 
     return search_shards(whole, is_query, build_tree, search, SHARD_VECTORS, count, LongType(), largest=True)

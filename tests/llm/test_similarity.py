@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.llm.hnsw import nearest_neighbours
-from kestrel.llm.mtree import largest_products
+from kestrel.llm.mtree import build_tree, largest_products, search_tree
 from kestrel.llm.vectors import shard_count
 from kestrel.llm.near_duplicates import BAND_ROWS, BANDS, _most_differing, bag_signatures, keep_one_of_each_class, near_duplicate_classes
 
@@ -113,6 +113,18 @@ def test_largest_products_are_exact(spark, monkeypatch, shard):
     assert largest_products(table.limit(0), F.col("id") == 1, 5).count() == 0
 
 
+def test_a_block_of_queries_is_searched_at_once():
+    """Every query finds its own largest products, ties included."""
+    chance = np.random.default_rng(3)
+    vectors = np.unique(chance.integers(-9, 9, (3000, 6)).astype(float), axis=0)
+    order, pages, reach = build_tree(vectors)
+    query, place, product = search_tree(vectors[:40], vectors[order], vectors[pages[:, 4]], float((vectors**2).sum(1).max()), pages, reach, 4)
+    for q in range(40):
+        scores = vectors @ vectors[q]
+        wanted = np.flatnonzero(scores >= np.sort(scores)[-4])
+        assert sorted(order[place[query == q]]) == wanted.tolist() and sorted(product[query == q]) == sorted(scores[wanted])
+
+
 def test_products_beyond_double_precision(spark):
     """Components near one million, many of them alike, so that products differ in their last digits only."""
     chance = np.random.default_rng(6)
