@@ -161,20 +161,15 @@ def identify_language(rows: DataFrame, model: LanguageModel, text: str = "text",
     return map_texts(rows, text, prepare, fields, keep)
 
 
-def learn_least_fit(
-    labelled: DataFrame, model: LanguageModel, text: str = "text", language: str = "lang", order: str = "doc_id", per_language: int = DOCUMENTS_PER_LANGUAGE
-) -> float:
+def learn_least_fit(labelled: DataFrame, model: LanguageModel, text: str = "text", language: str = "lang") -> float:
     """The ``fit`` below which a text is in none of the model's languages.
 
     It lies halfway between what nearly all labelled texts reach and what a
-    text without any known word or sequence gets. About ``per_language`` texts
-    for each language are measured, where possible others than those learned
-    from. Without a labelled text that has letters no text is below it.
+    text without any known word or sequence gets. Every labelled text is
+    measured. Without one that has letters no text is below it.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language"), F.xxhash64(order).alias("place")).dropna()
-    share = per_language * len(model.languages) / max(rows.count(), 1)
-    chosen = rows.where(F.pmod("place", F.lit(1 << 20)) >= (1 - share) * (1 << 20))
-    fits = identify_language(chosen, model, keep=[], with_fit=True).where(F.col("lang_pred") != UNDETERMINED)
+    rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
+    fits = identify_language(rows, model, keep=[], with_fit=True).where(F.col("lang_pred") != UNDETERMINED)
     typical = fits.agg(F.percentile_approx("fit", UNTYPICAL, 10_000)).first()[0]
     if typical is None:
         return -np.inf

@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from kestrel.llm.language import identify_language, learn_languages
+from kestrel.llm.language import LONGEST_SEQUENCE, identify_language, learn_languages, learn_least_fit
 from kestrel.llm.licenses import NOTICES, scan_licenses
 from kestrel.llm.line_dedup import drop_repeated_lines
 from kestrel.llm.toxicity import learn_toxicity, score_toxicity
@@ -141,3 +141,14 @@ def test_repeated_lines_go(spark, odd_documents):
     assert sum((t or "").lower().count("share this page") for t in first.values()) == 1
     assert drop_repeated_lines(odd_documents, 2).count() == odd_documents.count()
     assert drop_repeated_lines(table.limit(0), 2).count() == 0
+
+
+def test_least_fit_is_measured_on_every_labelled_text(spark):
+    """Made-up words; more texts of one language than a model is learned from."""
+    chance = random.Random(8)
+    rows = [(i, " ".join("".join(chance.choices("abcdefgh", k=chance.randint(1, 6))) for _ in range(6)), "en") for i in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = learn_languages(table)
+    fits = sorted(r.fit for r in identify_language(table, model, keep=[], with_fit=True).collect())
+    typical = 2 * learn_least_fit(table, model) - float(model.sequences[LONGEST_SEQUENCE][1].min())
+    assert abs(typical - fits[39]) < 1e-6
