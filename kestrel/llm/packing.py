@@ -22,7 +22,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 from kestrel.llm.texts import gather, map_texts, split_words
 
 #: Distinct words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
+#: Text encoded at once: ids and their copies take many times its size.
+SLICE_BYTES = 2 << 20
 #: A text of its own between words, to tell their ids apart.
 MARK = "\x01"
 #: Words that normalising leaves as they are and splitting leaves whole.
@@ -124,7 +126,7 @@ def pack_documents(
         return compute
 
     kept = [c for c in (rows.columns if keep is None else keep) if c.lower() not in {*piece.names, "doc_tokens", "sequence_id", "offset", "pieces"}]
-    packed = map_texts(rows, text, prepare, [StructField("doc_tokens", LongType()), StructField("pieces", ArrayType(piece))], kept)
+    packed = map_texts(rows, text, prepare, [StructField("doc_tokens", LongType()), StructField("pieces", ArrayType(piece))], kept, SLICE_BYTES)
     return packed.select(*kept, "doc_tokens", F.inline("pieces")).select(
         *kept, "start", "length", "ids_crc32", "doc_tokens", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"), *["ids"] * with_ids
     )
