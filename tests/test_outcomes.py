@@ -49,7 +49,8 @@ def test_misspelled_titles_equal_a_search_of_all_pairs(spark):
     assert {tuple(r) for r in misspelled_titles(table).collect()} == wanted and len(wanted) > 40
 
 
-def test_forms_of_titles_are_not_shuffled(spark):
+def test_forms_of_titles_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr("kestrel.operators.spelling.TITLES_PER_TASK", 1)
     table = spark.createDataFrame([(1, "en", "Main_Page", 90, 1), (2, "en", "Mian_Page", 3, 1)], "line_id long, project_code string, page_title string, page_hits long, page_size long")
     plan = misspelled_titles(table)._jdf.queryExecution().executedPlan().toString()
     dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
