@@ -3,6 +3,8 @@ of the 0/1 blue-win label, whose prediction is read as a win probability."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -16,7 +18,9 @@ from kestrel.schemas import FEATURE_COLUMNS
 NUM_TREES = 20
 MAX_DEPTH = 5
 DEFAULT_SEED = 7
-ROWS_PER_TASK = 20_000
+# Each task of a fit sends statistics of every tree node, so beyond a few tasks
+# their number grows with the root of the rows only.
+ROWS_PER_TASK, FEW_TASKS = 20_000, 4
 
 
 def feature_assembler() -> VectorAssembler:
@@ -39,17 +43,27 @@ def forest_pipeline(seed: int = DEFAULT_SEED, num_trees: int = NUM_TREES,
     return Pipeline(stages=[feature_assembler(), forest])
 
 
-def train_model(features: DataFrame, seed: int = DEFAULT_SEED, num_trees: int = NUM_TREES,
-                max_depth: int = MAX_DEPTH) -> PipelineModel:
-    """Fit assembler and forest on rows of :func:`kestrel.operators.matches.match_features`.
+def deal_rows(features: DataFrame) -> DataFrame:
+    """The rows dealt by match id and put in order, as each task of a fit draws
+    its own samples: one seed then gives one forest, however the input was stored."""
+    tasks = 1 + features.count() // ROWS_PER_TASK
+    dealt = features.repartition(min(tasks, math.ceil((FEW_TASKS * tasks) ** 0.5)), "match_id")
+    return dealt.sortWithinPartitions(*features.columns)
+
+
+def fit_forest(dealt: DataFrame, seed: int = DEFAULT_SEED, num_trees: int = NUM_TREES,
+               max_depth: int = MAX_DEPTH) -> PipelineModel:
+    """Fit assembler and forest on rows of :func:`deal_rows`, or on some of them.
 
     Tree growth is distributed: each task bins its rows and sends split
-    statistics, never the rows, to the driver. Rows are dealt by match id and
-    put in order first, as each task draws its own samples: one seed then gives
-    one forest, however the input was stored."""
-    labelled = features.withColumn("label", F.col("blue_win").cast("double"))
-    dealt = labelled.repartition(1 + features.count() // ROWS_PER_TASK, "match_id")
-    return forest_pipeline(seed, num_trees, max_depth).fit(dealt.sortWithinPartitions(*labelled.columns))
+    statistics, never the rows, to the driver."""
+    return forest_pipeline(seed, num_trees, max_depth).fit(dealt.withColumn("label", F.col("blue_win").cast("double")))
+
+
+def train_model(features: DataFrame, seed: int = DEFAULT_SEED, num_trees: int = NUM_TREES,
+                max_depth: int = MAX_DEPTH) -> PipelineModel:
+    """Fit assembler and forest on rows of :func:`kestrel.operators.matches.match_features`."""
+    return fit_forest(deal_rows(features), seed, num_trees, max_depth)
 
 
 def save_model(model: PipelineModel, path: str) -> str:

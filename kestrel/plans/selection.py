@@ -16,8 +16,9 @@ from kestrel.session import work_path
 # Settings compared: trees and their greatest depth.
 SETTINGS = [(trees, depth) for trees in (20, 50) for depth in (5, 8)]
 FOLDS = 3
-# Forests fitted at the same time, so that small stages share the cluster.
-PARALLEL_FITS = 4
+# Forests fitted at the same time, so that small stages share the cluster. Each
+# fit keeps its binned rows in memory, so large ones take turns.
+PARALLEL_FITS, PARALLEL_TASKS = 4, 32
 
 
 def _errors(scored: DataFrame) -> list:
@@ -34,17 +35,17 @@ def cross_validate(features: DataFrame, settings: list[tuple[int, int]] = SETTIN
 
     A match's rows share a fold, given by a hash of its id and the seed, so all
     settings are judged on the same folds. Smallest error wins, then fewer
-    trees, then less depth."""
-    rows = features.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "match_id"), F.lit(folds))).persist()
+    trees, then less depth. Rows are dealt to tasks once, for all fits."""
+    rows = ml.deal_rows(features).withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "match_id"), F.lit(folds))).persist()
 
     def judge(setting: tuple[int, int]) -> dict:
         trees, depth = setting
-        held_out = [ml.score(ml.train_model(rows.where(F.col("fold") != fold), seed, trees, depth), rows.where(F.col("fold") == fold))
+        held_out = [ml.score(ml.fit_forest(rows.where(F.col("fold") != fold), seed, trees, depth), rows.where(F.col("fold") == fold))
                     for fold in range(folds)]
         scored = reduce(DataFrame.unionByName, held_out)
         return {"trees": trees, "max_depth": depth, **scored.agg(*_errors(scored)).first().asDict()}
 
-    with ThreadPool(PARALLEL_FITS) as pool:
+    with ThreadPool(max(1, min(PARALLEL_FITS, PARALLEL_TASKS // rows.rdd.getNumPartitions()))) as pool:
         judged = pool.map(judge, settings)
     rows.unpersist()
     return sorted(judged, key=lambda s: (s["mae"] if s["mae"] is not None else float("inf"), s["trees"], s["max_depth"]))
