@@ -9,7 +9,9 @@ from the bucket of one length.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,65 +21,68 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
-from kestrel.llm.texts import gather, map_texts, split_words
+from kestrel.llm.texts import map_texts, split_words
 
-#: Distinct words whose ids a worker remembers before it starts anew.
+#: Short words of plain letters whose ids a task remembers, those used last.
 REMEMBERED_WORDS = 200_000
-#: Text encoded at once: ids and their copies take many times its size.
-SLICE_BYTES = 2 << 20
+#: Text encoded at once: the more, the fewer words are looked up again.
+SLICE_BYTES = 4 << 20
 #: A text of its own between words, to tell their ids apart.
 MARK = "\x01"
-#: Words that normalising leaves as they are and splitting leaves whole.
-PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
+#: Letters that lower one by one, that normalising leaves alone and splitting leaves together.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 
 
 class WordIds:
-    """Ids of whitespace-separated words by a byte-level tokenizer that lowers case and drops white space."""
-
-    def __init__(self, tokenizer: str):
-        self.full, self.plain = Tokenizer.from_str(tokenizer), Tokenizer.from_str(tokenizer)
-        self.plain.normalizer = None
-        self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(False, use_regex=False)])
-        self.mark = self._ids(self.full, MARK)
-        tried = self._ids(self.full, "naïve. ") + self.mark + self._ids(self.full, "word")
-        if len(self.mark) != 1 or any(self._ids(self.full, x) != tried for x in (f"Naïve . {MARK}\nword", f"naïve.\t{MARK} word")):
+    """Ids of whitespace-separated words by a byte-level tokenizer that lowers case and drops white space.
+
+    A word's ids are kept as the bytes of 32-bit numbers, so that Arrow joins them as binary values.
+    """
+
+    def __init__(self, tokenizer: str, end_id: int):
+        self.full, self.end = Tokenizer.from_str(tokenizer), array("I", [end_id]).tobytes()
+        merges = self.full.model
+        self.merge = lru_cache(REMEMBERED_WORDS)(lambda word: array("I", [token.id for token in merges.tokenize(word)]).tobytes())
+        byte_level = pre_tokenizers.ByteLevel(False, use_regex=False)
+        self.spelling = {i: byte_level.pre_tokenize_str(chr(i))[0][0] if chr(i).isalpha() else chr(i) for i in range(256)}
+        self.mark = self._ids(MARK)
+        tried = self._ids("naïve. ") + self.mark + self._ids("word")
+        if (
+            len(self.mark) != 1
+            or any(self._ids(x) != tried for x in (f"Naïve . {MARK}\nword", f"naïve.\t{MARK} word"))
+            or self._letter_words(pa.array(["Naïve"])) != [array("I", self._ids("naïve")).tobytes()]
+        ):
             raise ValueError("expected a tokenizer that lowers case, parts words from full stops and drops white space")
-        self._forget()
 
-    def _ids(self, tokenizer: Tokenizer, text: str) -> list[int]:
-        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _ids(self, text: str) -> list[int]:
+        return self.full.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _letter_words(self, words: pa.Array) -> list[bytes]:
+        """Ids of short words of ``LETTERS``, which need no more than the tokenizer's merges."""
+        return list(map(self.merge, " ".join(pc.utf8_lower(words).to_numpy(zero_copy_only=False)).translate(self.spelling).split()))
 
-    def _spell(self, tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words, one after another, and their number for each word."""
-        ids = np.array(self._ids(tokenizer, f" {MARK} ".join([*words, ""])), np.int64)
-        marks = ids == self.mark[0]
-        return ids[~marks], np.diff(np.flatnonzero(marks), prepend=-1) - 1
+    def _other_words(self, words: pa.Array) -> list[bytes]:
+        """Ids of words without ``MARK``, encoded as one text."""
+        ids = np.array(self._ids(f" {MARK} ".join([*words.to_numpy(zero_copy_only=False), ""])), np.uint32)
+        marks = np.flatnonzero(ids == self.mark[0])
+        data = ids.tobytes()
+        return [data[4 * start : 4 * end] for start, end in zip([0, *(marks + 1).tolist()], marks.tolist())]
 
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.bounds = np.zeros(0, np.int64), np.zeros(1, np.int64)
+    def spell(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, and last those of a text's end."""
+        letters, marked = (x.to_numpy(zero_copy_only=False) for x in (pc.match_substring_regex(words, f"^[{LETTERS}]{{1,40}}$"), pc.match_substring(words, MARK)))
+        groups = [np.flatnonzero(x) for x in (letters, ~letters & ~marked, marked)]
+        plain, other, alone = (words.take(pa.array(rows)) for rows in groups)
+        ids = [*self._letter_words(plain), *self._other_words(other), *(array("I", self._ids(x)).tobytes() for x in alone.to_pylist()), self.end]
+        return pa.array(ids, pa.large_binary()).take(pa.array(np.argsort(np.concatenate([*groups, [len(words)]]))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, one after another, and each text's bounds among them."""
+        """Ids of all texts, each closed by the end's, one after another, and each text's bounds among them."""
         # A full stop or comma after a letter is a word of its own.
-        parted = pc.replace_substring_regex(texts, r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,])", r"\1 \2")
+        parted = pc.replace_substring_regex(texts, f"([{LETTERS}])([.,])", r"\1 \2")
         starts, codes, words = split_words(pc.replace_substring(parted, "\n", " "))
-        forms = words.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) + len(forms) > REMEMBERED_WORDS:
-            self._forget()
-        plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False).tolist()
-        groups: tuple[list[str], ...] = ([], [], [])
-        for word, simple in zip(forms, plain):
-            if word not in self.known:
-                groups[0 if simple else 2 if MARK in word else 1].append(word)
-        parts = [self._spell(self.plain, groups[0]), self._spell(self.full, groups[1])]
-        parts += [(np.array(ids, np.int64), np.array([len(ids)])) for ids in (self._ids(self.full, w) for w in groups[2])]
-        self.known.update(zip((w for group in groups for w in group), range(len(self.bounds) - 1, len(self.bounds) + len(forms))))
-        self.ids = np.concatenate([self.ids, *(ids for ids, _ in parts)])
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate([n for _, n in parts]))])
-        rows = np.fromiter(map(self.known.__getitem__, forms), np.int64, len(forms))
-        at, ends = gather(self.bounds, rows[codes])
-        return self.ids[at], np.concatenate([[0], ends])[starts]
+        _, ends, ids = self.spell(words).take(pa.array(np.insert(codes, starts[1:], len(words)))).buffers()
+        return np.frombuffer(ids, np.uint32), np.frombuffer(ends, np.int64)[starts + np.arange(len(starts))] // 4
 
 
 def binary_pieces(count: int, longest: int) -> list[int]:
@@ -103,23 +108,20 @@ def pack_documents(
     piece = StructType([StructField(c, LongType()) for c in ("start", "length", "ids_crc32")] + [StructField("ids", ArrayType(IntegerType()))] * with_ids)
 
     def prepare() -> Callable[[pa.Array], list]:
-        encoder = WordIds(shared.value)
+        encoder = WordIds(shared.value, end_id)
 
         def compute(texts: pa.Array) -> list:
             ids, bounds = encoder.encode(texts)
-            count = len(bounds) - 1
-            ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
-            bounds = bounds + np.arange(count + 1)
             cuts = [binary_pieces(n, longest) for n in np.diff(bounds).tolist()]
             lengths = np.array([n for cut in cuts for n in cut], np.int64)
             ends = np.cumsum(lengths)
             outer = np.concatenate([[0], np.cumsum([len(cut) for cut in cuts])])
             starts = ends - lengths - np.repeat(bounds[:-1], np.diff(outer))
-            data = memoryview(ids.tobytes())
+            data = memoryview(ids.astype("<u4", copy=False)).cast("B")
             sums = [zlib.crc32(data[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), lengths.tolist())]
             columns = [pa.array(starts), pa.array(lengths), pa.array(sums, pa.int64())]
             if with_ids:
-                columns.append(pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(ids.astype(np.int32))))
+                columns.append(pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(ids.view(np.int32))))
             pieces = pa.StructArray.from_arrays(columns, piece.names)
             return [np.diff(bounds), pa.ListArray.from_arrays(outer.astype(np.int32), pieces)]
 

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from kestrel.llm.merges import MergeVocabulary, vocabulary_words
-from kestrel.llm.packing import binary_pieces, pack_documents
+from kestrel.llm.packing import WordIds, binary_pieces, pack_documents
 from kestrel.llm.piece_codec import decode_ids, encode_texts, round_trip_digests
 from kestrel.llm.texts import gather
 from kestrel.llm.token_counts import count_tokens, prefix_token_counts
@@ -74,6 +74,26 @@ def test_packing_holds_each_id_once(spark, odd_documents, word_tokenizer):
         assert ids == wanted * (len(ids) // len(wanted))
 
 
+@settings(max_examples=60, deadline=None)
+@given(texts=st.lists(st.none() | st.text(st.sampled_from("  \n\t.,'’<|>-abSTstßÀÉéÿŸİΣς日12½\x00\x01\u0301\u0338"), max_size=40), max_size=5))
+def test_word_ids_equal_the_library(word_tokenizer, texts):
+    if "words" not in _shared:
+        _shared.update(words=WordIds(word_tokenizer, 1), tokenizer=Tokenizer.from_str(word_tokenizer))
+    ids, bounds = _shared["words"].encode(pa.array(texts, pa.string()))
+    found = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+    assert found == [_shared["tokenizer"].encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
+
+
+def test_words_of_letters_are_encoded_without_normalising(word_tokenizer, monkeypatch):
+    """Normalising and splitting each new word takes most of the time."""
+    wanted = Tokenizer.from_str(word_tokenizer).encode("The Élan of thé brown fox", add_special_tokens=False).ids + [1]
+    encoder, seen = WordIds(word_tokenizer, 1), []
+    encode = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: seen.append(text) or encode(text))
+    assert encoder.encode(pa.array(["The Élan of thé brown fox"]))[0].tolist() == wanted
+    assert "".join(seen).strip() == ""
+
+
 def test_packed_corpus_can_be_read_back(spark, word_tokenizer):
     documents = spark.createDataFrame([(1, "the quick brown fox"), (2, "it jumps")], "doc_id long, text string")
     packed = corpus_pipeline.pack(spark, documents, "").orderBy("doc_id", "start").collect()
